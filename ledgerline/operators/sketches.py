@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.004
+# log2 of the HyperLogLog sketch size: 2^16 buckets, about 0.4% relative standard error.
+DISTINCT_LG_K = 16
 
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, col: str, alias: str) -> DataFrame:
-    """One row: an estimate of the number of distinct non-null values."""
-    return df.agg(F.approx_count_distinct(col, DISTINCT_RSD).cast("double").alias(alias))
+    """One row: an estimate of the number of distinct non-null values.
+
+    Each task builds a HyperLogLog sketch of fixed size; the sketches merge
+    in a final step, so memory does not grow with the data.
+    """
+    sketch = F.hll_sketch_agg(F.col(col), DISTINCT_LG_K)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, col: str, probabilities: list[float]) -> DataFrame:

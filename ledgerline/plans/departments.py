@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import render_record
 from ledgerline.operators.aggregates import last_value_per_key
 from ledgerline.operators.joins import anti_join, lookup_join
+from ledgerline.plans.sql_text import int_sql, split_sql
 from ledgerline.sources.parsers import parse_dept_lines, parse_emp_lines
 from ledgerline.sources.sinks import write_lines, write_quarantine
 from ledgerline.sources.tables import read_table
@@ -103,3 +104,39 @@ def parse_employee_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every employee line with its typed fields (null when invalid) and a validity flag."""
     return parse_emp_lines(_emp(spark, tables_dir)).select(
         "line_id", "name", "sex", "age", "dep_no", "valid")
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+_DEPT_CTE = f"""df AS (SELECT line_id, {split_sql('line', 9)} AS f FROM dept_lines),
+dv AS (SELECT line_id, {int_sql('f[1]', 'INTEGER')} AS dep_no, f[2] AS dep_name, len(f) AS nf FROM df),
+dept AS (SELECT line_id, dep_no, dep_name FROM dv WHERE nf >= 2 AND dep_no IS NOT NULL),
+cur AS (SELECT dep_no, arg_max(dep_name, line_id) AS dep_name, max(line_id) AS line_id FROM dept GROUP BY dep_no)"""
+
+_EMP_CTE = f"""ef AS (SELECT line_id, {split_sql('line', 9)} AS f FROM emp_lines),
+ev AS (SELECT line_id, f[1] AS name, f[2] AS sex, {int_sql('f[3]', 'INTEGER')} AS age,
+              {int_sql('f[4]', 'INTEGER')} AS dep_no, len(f) AS nf FROM ef),
+emp AS (SELECT line_id, name, sex, age, dep_no FROM ev WHERE nf >= 4 AND age IS NOT NULL AND dep_no IS NOT NULL)"""
+
+EMPLOYEE_DEPARTMENT_LOOKUP_SQL = f"""WITH {_DEPT_CTE}, {_EMP_CTE}
+SELECT e.line_id, e.name, e.sex, e.age, e.dep_no, c.dep_name FROM emp e LEFT JOIN cur c USING (dep_no)"""
+
+CURRENT_DEPARTMENT_NAMES_SQL = f"""WITH {_DEPT_CTE} SELECT dep_no, dep_name, line_id FROM cur"""
+
+DEPARTMENT_HEADCOUNT_SQL = f"""WITH {_DEPT_CTE}, {_EMP_CTE}
+SELECT e.dep_no, c.dep_name, count(*) AS employees, avg(e.age) AS avg_age
+FROM emp e LEFT JOIN cur c USING (dep_no) GROUP BY e.dep_no, c.dep_name"""
+
+EMPLOYEES_WITHOUT_DEPARTMENT_SQL = f"""WITH {_DEPT_CTE}, {_EMP_CTE}
+SELECT line_id, name, dep_no FROM emp WHERE dep_no NOT IN (SELECT dep_no FROM dept)"""
+
+DEPARTMENT_KEY_CONFLICTS_SQL = f"""WITH {_DEPT_CTE}
+SELECT dep_no, CAST(count(*) AS INTEGER) AS n_lines, list(dep_name ORDER BY line_id) AS names,
+       arg_max(dep_name, line_id) AS current_name
+FROM dept GROUP BY dep_no HAVING count(*) >= 2"""
+
+PARSE_EMPLOYEE_LINES_SQL = f"""WITH {_EMP_CTE.split(', emp AS')[0]}
+SELECT line_id,
+       CASE WHEN ok THEN name END AS name, CASE WHEN ok THEN sex END AS sex,
+       CASE WHEN ok THEN age END AS age, CASE WHEN ok THEN dep_no END AS dep_no, ok AS valid
+FROM (SELECT *, coalesce(nf >= 4 AND age IS NOT NULL AND dep_no IS NOT NULL, false) AS ok FROM ev)"""

@@ -14,6 +14,7 @@ from ledgerline.operators import graph
 from ledgerline.operators.graph import adjacency, common_friend_pairs, degrees
 from ledgerline.operators.ordering import top_k, top_k_per_group
 from ledgerline.operators.sketches import approx_distinct
+from ledgerline.plans.sql_text import ADJ_CTE, PAIRS_CTE, utc_day_sql
 from ledgerline.sources.sinks import write_lines
 from ledgerline.sources.tables import read_table
 
@@ -216,3 +217,88 @@ def approx_distinct_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = _links(spark, tables_dir)
     ids = links.select(F.explode(F.array("src", "dst")).alias("id"))
     return approx_distinct(ids, "id", "distinct_people")
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+FRIEND_RECOMMENDATION_SQL = f"""WITH {PAIRS_CTE}
+SELECT person, candidate FROM pairs"""
+
+FRIEND_RECOMMENDATION_HUB_CAPPED_SQL = f"""WITH {PAIRS_CTE},
+small AS (SELECT person FROM adj GROUP BY person HAVING count(*) <= 1000)
+SELECT person, candidate FROM pairs WHERE via IN (SELECT person FROM small)"""
+
+MUTUAL_FRIEND_COUNTS_SQL = f"""WITH {PAIRS_CTE}
+SELECT person, candidate, count(*) AS n_common FROM pairs GROUP BY person, candidate"""
+
+SHARED_FRIEND_LISTS_SQL = f"""WITH {PAIRS_CTE}
+SELECT person, candidate, list_sort(list(via)) AS common FROM pairs GROUP BY person, candidate"""
+
+FRIEND_SUGGESTIONS_TOP_10_SQL = f"""WITH {PAIRS_CTE},
+m AS (SELECT person, candidate, count(*) AS n_common FROM pairs GROUP BY person, candidate),
+f AS (SELECT m.* FROM m ANTI JOIN adj ON adj.person = m.person AND adj.friend = m.candidate),
+r AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY n_common DESC, candidate) AS rn FROM f)
+SELECT person, CAST(rn AS INTEGER) AS rank, candidate, n_common FROM r WHERE rn <= 10"""
+
+SIMILAR_PEOPLE_TOP_10_SQL = f"""WITH {PAIRS_CTE},
+d AS (SELECT person, count(*) AS d FROM adj GROUP BY person),
+m AS (SELECT person, candidate, count(*) AS n FROM pairs GROUP BY person, candidate),
+j AS (SELECT m.person, m.candidate, CAST(m.n AS DOUBLE) / (dp.d + dc.d - m.n) AS jaccard
+      FROM m JOIN d dp ON dp.person = m.person JOIN d dc ON dc.person = m.candidate),
+r AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY jaccard DESC, candidate) AS rn FROM j)
+SELECT person, CAST(rn AS INTEGER) AS rank, candidate, jaccard FROM r WHERE rn <= 10"""
+
+APPROX_FRIEND_SIMILARITY_SQL = f"""WITH {PAIRS_CTE},
+d AS (SELECT person, count(*) AS d FROM adj GROUP BY person),
+m AS (SELECT person, candidate, count(*) AS n FROM pairs GROUP BY person, candidate)
+SELECT m.person, m.candidate, CAST(m.n AS DOUBLE) / (dp.d + dc.d - m.n) AS jaccard
+FROM m JOIN d dp ON dp.person = m.person JOIN d dc ON dc.person = m.candidate"""
+
+FRIEND_ADJACENCY_SETS_SQL = f"""WITH {ADJ_CTE}
+SELECT person, list_sort(list(friend)) AS friends, CAST(count(*) AS INTEGER) AS n_friends
+FROM adj GROUP BY person"""
+
+PEOPLE_WITH_TWO_PLUS_FRIENDS_SQL = f"""WITH {ADJ_CTE}
+SELECT person, CAST(count(*) AS INTEGER) AS n_friends FROM adj GROUP BY person HAVING count(*) >= 2"""
+
+FRIEND_DEGREE_DISTRIBUTION_SQL = f"""WITH {ADJ_CTE},
+d AS (SELECT person, CAST(count(*) AS INTEGER) AS degree FROM adj GROUP BY person)
+SELECT degree, count(*) AS n_people FROM d GROUP BY degree"""
+
+TOP_100_CONNECTED_PEOPLE_SQL = f"""WITH {ADJ_CTE},
+d AS (SELECT person, CAST(count(*) AS INTEGER) AS degree FROM adj GROUP BY person)
+SELECT CAST(row_number() OVER (ORDER BY degree DESC, person) AS INTEGER) AS rank, person, degree
+FROM d ORDER BY degree DESC, person LIMIT 100"""
+
+FRIEND_GRAPH_SUMMARY_SQL = f"""WITH {ADJ_CTE},
+d AS (SELECT person, count(*) AS d FROM adj GROUP BY person)
+SELECT (SELECT count(*) FROM d) AS n_people,
+       (SELECT count(*) FROM adj WHERE person < friend) AS n_friendships,
+       (SELECT count(*) FROM adj WHERE person = friend) AS n_self_links,
+       (SELECT max(d) FROM d) AS max_degree,
+       (SELECT CAST(coalesce(sum(d * (d - 1)), 0) AS BIGINT) FROM d) AS candidate_rows"""
+
+UNDIRECTED_LINK_LIST_SQL = """WITH used AS (SELECT src, dst FROM friend_links WHERE src IS NOT NULL AND dst IS NOT NULL)
+SELECT src, dst FROM used UNION ALL SELECT dst, src FROM used"""
+
+FRIEND_TRIANGLE_COUNTS_SQL = f"""WITH {ADJ_CTE},
+e AS (SELECT person AS a, friend AS b FROM adj WHERE person < friend),
+t AS (SELECT e1.a, e1.b, e2.b AS c FROM e e1
+      JOIN e e2 ON e1.a = e2.a AND e1.b < e2.b
+      JOIN e e3 ON e3.a = e1.b AND e3.b = e2.b)
+SELECT person, count(*) AS triangles
+FROM (SELECT a AS person FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t)
+GROUP BY person"""
+
+FRIEND_LINK_QUARANTINE_SQL = """SELECT * FROM (
+  SELECT src, dst, added_at,
+         CASE WHEN src IS NULL OR dst IS NULL THEN 'null_id'
+              WHEN NOT regexp_full_match(src, '[0-9]+') OR NOT regexp_full_match(dst, '[0-9]+') THEN 'malformed_id'
+              WHEN src = dst THEN 'self_link' END AS reason
+  FROM friend_links) WHERE reason IS NOT NULL"""
+
+NEW_FRIENDSHIPS_PER_DAY_SQL = f"""WITH u AS (
+  SELECT least(src, dst) AS a, greatest(src, dst) AS b, min(added_at) AS first_seen
+  FROM friend_links WHERE src IS NOT NULL AND dst IS NOT NULL AND added_at IS NOT NULL
+  GROUP BY 1, 2)
+SELECT {utc_day_sql('first_seen')} AS day, count(*) AS new_friendships FROM u GROUP BY 1"""

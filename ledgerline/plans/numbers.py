@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.aggregates import agg_max
 from ledgerline.operators.ordering import top_n_distinct
 from ledgerline.operators.sketches import approx_quantiles
+from ledgerline.plans.sql_text import int_sql, trim_sql
 from ledgerline.sources.parsers import parse_number_lines as parse_lines
 from ledgerline.sources.parsers import valid_numbers
 from ledgerline.sources.sinks import write_quarantine, write_values
@@ -68,3 +69,21 @@ def number_jobs(lines: DataFrame, output_dir: str, n: int = 100) -> None:
                  "max_value", f"{output_dir}/max", mode="overwrite")
     top = top_n_distinct(valid, "value", n, rank="rank").coalesce(1).sortWithinPartitions("rank")
     write_values(top, "value", f"{output_dir}/top", mode="overwrite")
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+_PARSED_CTE = f"""p AS (SELECT line_id, {int_sql(trim_sql('value'), 'BIGINT')} AS v FROM number_lines)"""
+
+MAX_VALUE_SQL = f"""WITH {_PARSED_CTE} SELECT max(v) AS max_value FROM p"""
+
+TOP_100_DISTINCT_VALUES_SQL = f"""WITH {_PARSED_CTE},
+d AS (SELECT DISTINCT v AS value FROM p WHERE v IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY value DESC) AS INTEGER) AS rank, value
+FROM d ORDER BY value DESC LIMIT 100"""
+
+PARSE_NUMBER_LINES_SQL = f"""WITH {_PARSED_CTE} SELECT line_id, v AS value, v IS NOT NULL AS valid FROM p"""
+
+NUMBER_FILE_PROFILE_SQL = f"""WITH {_PARSED_CTE}
+SELECT count(*) AS n_lines, count(v) AS n_valid, count(*) - count(v) AS n_invalid,
+       count(DISTINCT v) AS n_distinct, min(v) AS min_value, max(v) AS max_value FROM p"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.keys import bucket_of, compare_pairs
 from ledgerline.operators.aggregates import group_sorted_values
 from ledgerline.operators.ordering import top_k_per_group, with_position
+from ledgerline.plans.sql_text import int_sql
 from ledgerline.sources.parsers import parse_pair_lines as parse_lines
 from ledgerline.sources.parsers import valid_pairs
 from ledgerline.sources.sinks import write_lines, write_quarantine, write_sorted_buckets
@@ -98,3 +99,40 @@ def pair_order_check(spark: SparkSession, tables_dir: str,
         "line_id", prev_id.alias("prev_line_id"),
         compare_pairs(["first", "second"], [prev_first, prev_second]).cast("int").alias("cmp"))
     return out.where(F.col("prev_line_id").isNotNull())
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+_PAIRS_CTE = f"""tok AS (SELECT line_id, line, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS t FROM pair_lines),
+p AS (SELECT line_id, line, t[1] AS t1, t[2] AS t2,
+             {int_sql('t[1]', 'INTEGER')} AS p1, {int_sql('t[2]', 'INTEGER')} AS p2 FROM tok),
+v AS (SELECT line_id, coalesce(line IS NOT NULL AND (t1 IS NULL OR p1 IS NOT NULL)
+                                AND (t2 IS NULL OR p2 IS NOT NULL), false) AS valid,
+             coalesce(p1, 0) AS first, coalesce(p2, 0) AS second FROM p),
+ok AS (SELECT line_id, first, second FROM v WHERE valid)"""
+
+SECONDARY_SORT_PAIRS_SQL = f"""WITH {_PAIRS_CTE}
+SELECT row_number() OVER (ORDER BY first, second) AS pos, first, second FROM ok"""
+
+PAIR_BUCKET_EXPORT_SQL = f"""WITH {_PAIRS_CTE}
+SELECT CAST(abs((((CAST(first AS BIGINT) * 127 + 2147483648) % 4294967296) + 4294967296) % 4294967296
+                - 2147483648) % 3 AS INTEGER) AS bucket, first, second FROM ok"""
+
+PAIR_VALUE_GROUPS_SQL = f"""WITH {_PAIRS_CTE}
+SELECT first, list_sort(list(second)) AS seconds, count(*) AS n FROM ok GROUP BY first"""
+
+PAIR_TOP_3_PER_FIRST_SQL = f"""WITH {_PAIRS_CTE},
+r AS (SELECT first, second, row_number() OVER (PARTITION BY first ORDER BY second DESC) AS rn FROM ok)
+SELECT first, CAST(rn AS INTEGER) AS rank, second FROM r WHERE rn <= 3"""
+
+PAIR_ORDER_CHECK_SQL = f"""WITH {_PAIRS_CTE},
+l AS (SELECT line_id, first, second,
+             lag(line_id) OVER (ORDER BY line_id) AS prev_line_id,
+             lag(first) OVER (ORDER BY line_id) AS pf, lag(second) OVER (ORDER BY line_id) AS ps FROM ok)
+SELECT line_id, prev_line_id,
+       CAST(CASE WHEN first < pf OR (first = pf AND second < ps) THEN -1
+                 WHEN first = pf AND second = ps THEN 0 ELSE 1 END AS INTEGER) AS cmp
+FROM l WHERE prev_line_id IS NOT NULL"""
+
+PARSE_PAIR_LINES_SQL = f"""WITH {_PAIRS_CTE}
+SELECT line_id, CASE WHEN valid THEN first END AS first, CASE WHEN valid THEN second END AS second, valid FROM v"""

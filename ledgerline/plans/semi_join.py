@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import field, split_fields
 from ledgerline.operators.joins import bounded_broadcast, inner_join, semi_join
+from ledgerline.plans.sql_text import split_sql
 from ledgerline.sources.parsers import leading_key, route_by_path, route_semi_join_lines, SEMI_JOIN_RULES
 from ledgerline.sources.sinks import write_lines, write_quarantine
 from ledgerline.sources.tables import read_table
@@ -77,11 +79,14 @@ def semi_join_job(csv_lines: DataFrame, output_dir: str) -> None:
 
 
 def _keyed(csv_lines: DataFrame) -> DataFrame:
-    """Non-empty routed lines with the text before their first comma as key."""
+    """Non-empty routed lines with the text before their first comma as key,
+    and fields 2 and 3 after dropping trailing empty fields."""
     side = route_by_path(F.col("path"), SEMI_JOIN_RULES)
+    fields = split_fields(F.col("line"), ",")
     return (csv_lines.where(side.isNotNull() & (F.col("line") != ""))
-            .select("path", "line_no", "line", side.alias("side"),
-                    leading_key(F.col("line"), ",").alias("key")))
+            .select("path", "line_no", side.alias("side"),
+                    leading_key(F.col("line"), ",").alias("key"),
+                    field(fields, 2).alias("b1"), field(fields, 3).alias("b2")))
 
 
 def small_side_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,14 +97,10 @@ def small_side_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def big_side_semi_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Big-side lines whose key occurs on the small side, each once, without a join product."""
-    lines = _lines(spark, tables_dir)
-    keyed = _keyed(lines)
+    keyed = _keyed(_lines(spark, tables_dir))
     small = keyed.where(F.col("side") == "small")
     big = keyed.where(F.col("side") == "big")
-    kept = semi_join(big, small, "key")
-    parsed = route_semi_join_lines(lines).select("path", "line_no", F.col("f2").alias("b1"),
-                                                 F.col("f3").alias("b2"))
-    return kept.select("path", "line_no", "key").join(parsed, ["path", "line_no"], "left")
+    return semi_join(big, small, "key").select("path", "line_no", "key", "b1", "b2")
 
 
 def unmatched_small_side_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,3 +110,28 @@ def unmatched_small_side_keys(spark: SparkSession, tables_dir: str) -> DataFrame
     usable_big_keys = big.where(F.col("n_fields") >= 3).select("key").distinct()
     missing = usable_small.join(usable_big_keys, "key", "left_anti")
     return missing.groupBy("key").agg(F.count(F.lit(1)).alias("small_lines"))
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+_SIDES_CTE = f"""s AS (SELECT path, line_no, line,
+             CASE WHEN contains(path, 'a.txt') THEN 'small' WHEN contains(path, 'b.txt') THEN 'big' END AS side,
+             {split_sql('line', 44)} AS f FROM csv_lines),
+r AS (SELECT path, line_no, side, CAST(len(f) AS INTEGER) AS n_fields, f[1] AS key, f[2] AS f2, f[3] AS f3,
+             split_part(line, ',', 1) AS lead_key
+      FROM s WHERE side IS NOT NULL AND line <> ''),
+sm AS (SELECT key AS k, f2 AS a1, f3 AS a2 FROM r WHERE side = 'small' AND n_fields >= 3),
+bg AS (SELECT key AS k, f2 AS b1, f3 AS b2 FROM r WHERE side = 'big' AND n_fields >= 3)"""
+
+SEMI_JOIN_REDUCED_SQL = f"""WITH {_SIDES_CTE} SELECT k, a1, a2, b1, b2 FROM sm JOIN bg USING (k)"""
+
+PARSE_SEMI_JOIN_LINES_SQL = f"""WITH {_SIDES_CTE} SELECT path, line_no, side, n_fields, key, f2, f3 FROM r"""
+
+SMALL_SIDE_KEYS_SQL = f"""WITH {_SIDES_CTE} SELECT DISTINCT lead_key AS key FROM r WHERE side = 'small'"""
+
+BIG_SIDE_SEMI_FILTER_SQL = f"""WITH {_SIDES_CTE}
+SELECT path, line_no, lead_key AS key, f2 AS b1, f3 AS b2 FROM r
+WHERE side = 'big' AND lead_key IN (SELECT lead_key FROM r WHERE side = 'small')"""
+
+UNMATCHED_SMALL_SIDE_KEYS_SQL = f"""WITH {_SIDES_CTE}
+SELECT k AS key, count(*) AS small_lines FROM sm WHERE k NOT IN (SELECT k FROM bg) GROUP BY k"""

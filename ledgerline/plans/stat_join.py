@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import parse_integer, trim_control
 from ledgerline.operators.joins import inner_join, union_tagged
 from ledgerline.operators.ordering import top_k
+from ledgerline.plans.sql_text import int_sql, split_sql, trim_sql
 from ledgerline.sources.parsers import route_stat_lines
 from ledgerline.sources.sinks import write_lines
 from ledgerline.sources.tables import read_table
@@ -96,3 +97,43 @@ def file_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("line") == "", 1)).alias("empty_lines"),
         F.count(F.when(blank, 1)).alias("blank_lines"),
         F.max("line_no").alias("max_line_no"))
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+_ROUTED_CTE = f"""s AS (SELECT path, line_no, line,
+             CASE WHEN contains(path, 'tb_b') THEN 'b' WHEN contains(path, 'tb_a') THEN 'a' END AS side,
+             {split_sql('line', 9)} AS f FROM stat_lines),
+r AS (SELECT path, line_no, side, f[1] AS id,
+             CASE WHEN side = 'a' THEN f[2] END AS name,
+             CASE WHEN side = 'b' THEN f[2] END AS statyear,
+             CASE WHEN side = 'b' THEN f[3] END AS num
+      FROM s WHERE side IS NOT NULL AND line <> '' AND len(f) >= CASE WHEN side = 'a' THEN 2 ELSE 3 END),
+a AS (SELECT id, name FROM r WHERE side = 'a'),
+b AS (SELECT id, statyear, num FROM r WHERE side = 'b'),
+j AS (SELECT a.id, a.name, b.statyear, b.num FROM a JOIN b USING (id))"""
+
+REDUCE_SIDE_JOIN_SQL = f"""WITH {_ROUTED_CTE} SELECT id, name, statyear, num FROM j"""
+
+ROUTE_STAT_FILES_SQL = f"""WITH {_ROUTED_CTE} SELECT path, line_no, side, id, name, statyear, num FROM r"""
+
+TAGGED_STAT_UNION_SQL = f"""WITH {_ROUTED_CTE}
+SELECT id, side AS source, CASE WHEN side = 'a' THEN name ELSE statyear || ' ' || num END AS payload FROM r"""
+
+YEARLY_TOTALS_BY_NAME_SQL = f"""WITH {_ROUTED_CTE},
+n AS (SELECT id, name, statyear, {int_sql('num', 'BIGINT')} AS v FROM j)
+SELECT id, name, statyear, CAST(sum(v) AS BIGINT) AS total, count(*) AS n_lines
+FROM n WHERE v IS NOT NULL GROUP BY id, name, statyear"""
+
+JOIN_KEY_SKEW_REPORT_SQL = f"""WITH {_ROUTED_CTE},
+ca AS (SELECT id, count(*) AS a_lines FROM a GROUP BY id),
+cb AS (SELECT id, count(*) AS b_lines FROM b GROUP BY id),
+c AS (SELECT id, a_lines, b_lines, a_lines * b_lines AS output_rows FROM ca JOIN cb USING (id))
+SELECT CAST(row_number() OVER (ORDER BY output_rows DESC, id) AS INTEGER) AS rank, id, a_lines, b_lines, output_rows
+FROM c ORDER BY output_rows DESC, id LIMIT 20"""
+
+FILE_LINE_COUNTS_SQL = f"""SELECT path, count(*) AS lines,
+       count(*) FILTER (WHERE line = '') AS empty_lines,
+       count(*) FILTER (WHERE line <> '' AND {trim_sql('line')} = '') AS blank_lines,
+       max(line_no) AS max_line_no
+FROM stat_lines GROUP BY path"""

@@ -12,17 +12,23 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerline.functions.keys import utc_day
 from ledgerline.operators.aggregates import term_counts
 from ledgerline.operators.ordering import top_k, top_k_per_group, with_position
 from ledgerline.operators.sketches import approx_distinct, frequent_items
+from ledgerline.plans.sql_text import trim_sql, utc_day_sql
 from ledgerline.session import run_folder
 from ledgerline.sources.parsers import term_of
 from ledgerline.sources.sinks import is_committed, write_lines
 from ledgerline.sources.tables import read_table
 
-BY_COUNT = [F.desc("n"), F.asc("term")]
+
+
+def by_count() -> list:
+    """Most lines first, ties by term in UTF-8 byte order."""
+    return [F.desc("n"), F.asc("term")]
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,13 +54,13 @@ def trimmed_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct term with its count and its rank by count (ties by term)."""
-    ranked = with_position(counts(_lines(spark, tables_dir)), BY_COUNT, "rank")
+    ranked = with_position(counts(_lines(spark, tables_dir)), by_count(), "rank")
     return ranked.select("rank", "term", "n")
 
 
 def top_10_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent terms; the cut may fall inside a tie."""
-    return top_k(counts(_lines(spark, tables_dir)), BY_COUNT, 10)
+    return top_k(counts(_lines(spark, tables_dir)), by_count(), 10)
 
 
 def bottom_10_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def daily_top_5_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_day = (lines.select(utc_day("logged_at").alias("day"), term_of("value").alias("term"))
                .where(F.col("term") != "")
                .groupBy("day", "term").agg(F.count(F.lit(1)).alias("n")))
-    return top_k_per_group(per_day, ["day"], BY_COUNT, 5).select("day", "rank", "term", "n")
+    return top_k_per_group(per_day, ["day"], by_count(), 5).select("day", "rank", "term", "n")
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +95,7 @@ _INNER_SPACE = "[\\x00-\\x20]+"
 _ASCII_ONLY = "\\A[\\x00-\\x7f]*\\z"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfkc_lower(texts: pd.Series) -> pd.Series:
     """Unicode NFKC normalisation, then the default lower-case mapping."""
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFKC", t).lower())
@@ -115,7 +121,7 @@ def normalized_counts(lines: DataFrame) -> DataFrame:
 
 def top_10_terms_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most frequent terms when case, Unicode form and spacing are ignored."""
-    return top_k(normalized_counts(_lines(spark, tables_dir)), BY_COUNT, 10)
+    return top_k(normalized_counts(_lines(spark, tables_dir)), by_count(), 10)
 
 
 # ------------------------------------------------------------ two-stage job
@@ -137,7 +143,7 @@ def top_terms_job(spark: SparkSession, lines: DataFrame, work_dir: str, k: int =
     saved = spark.read.parquet(counts_path)
     if not is_committed(spark, tsv_path):
         write_lines(saved, ["term", "n"], tsv_path, mode="overwrite")
-    ranked = top_k(saved, BY_COUNT, k)
+    ranked = top_k(saved, by_count(), k)
     write_lines(ranked.orderBy("rank"), ["term", "n"], top_path, mode="overwrite")
     return ranked
 
@@ -147,3 +153,30 @@ def top_10_terms_resume(spark: SparkSession, tables_dir: str, work_dir: str | No
     (by default a fresh folder under the session's checkpoint folder)."""
     return top_terms_job(spark, _lines(spark, tables_dir), work_dir or run_folder(spark, "top-terms"), 10)
 
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+_TERM_COUNTS_CTE = f"""t AS (SELECT {trim_sql('value')} AS term FROM term_lines WHERE value IS NOT NULL),
+c AS (SELECT term, count(*) AS n FROM t GROUP BY term)"""
+
+TOP_10_TERMS_SQL = f"""WITH {_TERM_COUNTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY n DESC, term) AS INTEGER) AS rank, term, n
+FROM c ORDER BY n DESC, term LIMIT 10"""
+
+BOTTOM_10_TERMS_SQL = f"""WITH {_TERM_COUNTS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY n, term) AS INTEGER) AS rank, term, n
+FROM c ORDER BY n, term LIMIT 10"""
+
+TERM_FREQUENCY_TABLE_SQL = f"""WITH {_TERM_COUNTS_CTE}
+SELECT row_number() OVER (ORDER BY n DESC, term) AS rank, term, n FROM c"""
+
+TRIMMED_TERMS_SQL = f"""SELECT line_id, {trim_sql('value')} AS term, {trim_sql('value')} = '' AS blank
+FROM term_lines WHERE value IS NOT NULL"""
+
+DAILY_TOP_5_TERMS_SQL = f"""WITH t AS (
+  SELECT {utc_day_sql('logged_at')} AS day, {trim_sql('value')} AS term
+  FROM term_lines WHERE value IS NOT NULL AND logged_at IS NOT NULL),
+c AS (SELECT day, term, count(*) AS n FROM t WHERE term <> '' GROUP BY day, term),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, term) AS rn FROM c)
+SELECT day, CAST(rn AS INTEGER) AS rank, term, n FROM r WHERE rn <= 5"""

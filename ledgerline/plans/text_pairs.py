@@ -38,3 +38,12 @@ def text_pairs_job(pairs: DataFrame, output: str, descending: bool = False) -> N
     """Write ``first<TAB>second`` lines in order (part files in order)."""
     ordered = pairs.orderBy(*text_pair_order("first", "second", descending))
     write_lines(ordered, ["first", "second"], output, mode="overwrite")
+
+
+# ------------------------------------------------------------ DuckDB statements of the results
+
+TEXT_PAIRS_ASCENDING_SQL = """SELECT row_number() OVER (ORDER BY first, second NULLS LAST) AS pos, first, second
+FROM word_pairs"""
+
+TEXT_PAIRS_DESCENDING_SQL = """SELECT row_number() OVER (ORDER BY first DESC, second DESC NULLS LAST) AS pos, first, second
+FROM word_pairs"""
