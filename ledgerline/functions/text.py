@@ -51,18 +51,19 @@ def parse_integer(c: Column | str, dtype: str = "bigint") -> Column:
 
 
 def split_fields(c: Column | str, sep: str) -> Column:
-    """Split on a literal separator and drop trailing empty fields.
+    """Split on a literal one-character separator and drop trailing empty fields.
 
     An empty line is one empty field; a line made only of separators has no
     fields; inner empty fields are kept. A null line gives a null array.
     """
+    if len(sep) != 1:
+        raise ValueError("separator must be one character")
     c = _col(c)
-    sep_re = re.escape(sep)
-    stripped = F.regexp_replace(c, F.lit(f"(?:{sep_re})+\\z"), F.lit(""))
+    stripped = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, sep_re, -1))
+        .otherwise(F.split(stripped, re.escape(sep), -1))
     )
 
 

@@ -62,14 +62,19 @@ def neighbor_sets(adj: DataFrame) -> DataFrame:
 
 
 def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_PER_SALT,
-                        hot_k: int = 1000, with_degrees: bool = False) -> DataFrame:
-    """``(via, person, candidate)`` for every ordered pair of different friends of ``via``.
-
-    A person ``via`` with ``d`` friends yields ``d * (d - 1)`` rows. Groups
-    larger than ``rows_per_salt`` are split into salt groups: each salt holds
-    a slice of the ``person`` side and a full copy of the ``candidate`` side.
-    With ``with_degrees`` the rows also carry ``person_degree`` and
-    ``candidate_degree``.
+                        hot_k: int = 1000, with_degrees: bool = False,
+                        ordered: bool = True) -> DataFrame:
+    """``(via, person, candidate)`` for pairs of different friends of ``via``.
+
+    With ``ordered`` every ordered pair is a row, so a person ``via`` with
+    ``d`` friends yields ``d * (d - 1)`` rows; otherwise only the pairs with
+    ``person < candidate`` are built (half the rows), for callers that
+    aggregate first and mirror afterwards.
+
+    Groups larger than ``rows_per_salt`` are split into salt groups: each salt
+    holds a slice of the ``person`` side and a full copy of the ``candidate``
+    side, so one hub's pairs are built by many tasks. With ``with_degrees``
+    the rows also carry ``person_degree`` and ``candidate_degree``.
     """
     by_via = adj.select(F.col("person").alias("via"), F.col("friend"))
     if with_degrees:
@@ -83,14 +88,34 @@ def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_P
                          spread_salt(["friend"]).alias("_salt"))
     right = salted.select("via", F.col("friend").alias("candidate"), *extra_r,
                           replicate_salts().alias("_salt"))
-    pairs = left.join(right, ["via", "_salt"]).where(F.col("person") != F.col("candidate"))
-    return pairs.drop("_salt")
+    if ordered:
+        keep = F.col("person") != F.col("candidate")
+    else:
+        keep = F.col("person") < F.col("candidate")
+    return left.join(right, ["via", "_salt"]).where(keep).drop("_salt")
+
+
+def mirrored(pairs: DataFrame, a: str = "person", b: str = "candidate") -> DataFrame:
+    """Rows ``(a, b, ...)`` together with the same rows as ``(b, a, ...)``."""
+    swapped = {a: b, b: a}
+    fwd = F.struct(*[F.col(c).alias(c) for c in pairs.columns])
+    rev = F.struct(*[F.col(swapped.get(c, c)).alias(c) for c in pairs.columns])
+    return pairs.select(F.inline(F.array(fwd, rev)))
+
+
+def friend_pairs(adj: DataFrame, **kw) -> DataFrame:
+    """``(person, candidate)`` once per shared friend, built half and mirrored."""
+    return mirrored(common_friend_pairs(adj, ordered=False, **kw).select("person", "candidate"))
 
 
 def mutual_friend_counts(adj: DataFrame, **kw) -> DataFrame:
-    """``(person, candidate, n_common)`` for every pair with a friend in common."""
-    return (common_friend_pairs(adj, **kw).groupBy("person", "candidate")
+    """``(person, candidate, n_common)`` for every pair with a friend in common.
+
+    Counted once per unordered pair, then mirrored: the count is symmetric.
+    """
+    half = (common_friend_pairs(adj, ordered=False, **kw).groupBy("person", "candidate")
             .agg(F.count(F.lit(1)).alias("n_common")))
+    return mirrored(half)
 
 
 def pair_jaccard(adj: DataFrame, **kw) -> DataFrame:
@@ -98,15 +123,16 @@ def pair_jaccard(adj: DataFrame, **kw) -> DataFrame:
 
     The union size is ``|N(p)| + |N(c)| - n_common``, so the exact Jaccard
     index follows from the shared count and the two degrees without
-    materialising any friend set.
+    materialising any friend set. Computed per unordered pair, then mirrored.
     """
-    pairs = common_friend_pairs(adj, with_degrees=True, **kw)
+    pairs = common_friend_pairs(adj, with_degrees=True, ordered=False, **kw)
     agg = pairs.groupBy("person", "candidate").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.first("person_degree").alias("dp"), F.first("candidate_degree").alias("dc"))
-    return agg.select(
+    half = agg.select(
         "person", "candidate", "n_common",
         (F.col("n_common") / (F.col("dp") + F.col("dc") - F.col("n_common"))).alias("jaccard"))
+    return mirrored(half)
 
 
 def triangle_counts(adj: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def recommend(links: DataFrame, cap: int | None = None) -> DataFrame:
     if cap is not None:
         small = degrees(adj).where(F.col("degree") <= cap).select("person")
         adj = adj.join(small, "person", "left_semi")
-    return common_friend_pairs(adj).select("person", "candidate")
+    return graph.friend_pairs(adj)
 
 
 def friend_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,16 +75,20 @@ def mutual_friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_friend_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each ordered pair sharing a friend, the sorted list of shared friends."""
-    pairs = common_friend_pairs(_adj(spark, tables_dir))
-    return pairs.groupBy("person", "candidate").agg(
+    pairs = common_friend_pairs(_adj(spark, tables_dir), ordered=False)
+    half = pairs.groupBy("person", "candidate").agg(
         F.sort_array(F.collect_list("via")).alias("common"))
+    return graph.mirrored(half)
 
 
 def suggestions(adj: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` non-friends per person, by shared friends, then id."""
-    counts = graph.mutual_friend_counts(adj)
-    fresh = counts.join(adj.select("person", F.col("friend").alias("candidate")),
-                        ["person", "candidate"], "left_anti")
+    half = (common_friend_pairs(adj, ordered=False).groupBy("person", "candidate")
+            .agg(F.count(F.lit(1)).alias("n_common")))
+    # Friendship is symmetric, so removing friends before mirroring is enough.
+    fresh_half = half.join(adj.select("person", F.col("friend").alias("candidate")),
+                           ["person", "candidate"], "left_anti")
+    fresh = graph.mirrored(fresh_half)
     ranked = top_k_per_group(fresh, ["person"], [F.desc("n_common"), F.asc("candidate")], k)
     return ranked.select("person", "rank", "candidate", "n_common")
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerline.functions.keys import utc_day
+from ledgerline.functions.keys import utc_day, utc_hour
 from ledgerline.operators.aggregates import term_counts
 from ledgerline.operators.ordering import top_k, top_k_per_group, with_position
 from ledgerline.operators.sketches import approx_distinct, frequent_items
@@ -124,6 +124,41 @@ def top_10_terms_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(normalized_counts(_lines(spark, tables_dir)), by_count(), 10)
 
 
+# ------------------------------------------------------------ lateness
+
+# Line ids per chunk when computing the running maximum of logged_at.
+LATENESS_CHUNK = 1_000_000
+
+
+def late_arrivals(lines: DataFrame, behind_hours: int = 1, chunk: int = LATENESS_CHUNK) -> DataFrame:
+    """Per UTC hour of ``logged_at``: rows, and rows that arrived more than
+    ``behind_hours`` behind the latest ``logged_at`` of all earlier lines.
+
+    "Earlier" is line_id order (arrival order). The running maximum is a
+    chunked prefix scan: a window inside each chunk of ``chunk`` line ids,
+    plus the maximum of all earlier chunks taken from a table of one row per
+    chunk. No step needs the whole log in one task.
+    """
+    rows = (lines.where(F.col("logged_at").isNotNull())
+            .select("line_id", "logged_at", F.floor(F.col("line_id") / F.lit(chunk)).alias("_chunk")))
+    before = Window.partitionBy("_chunk").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    inner = rows.withColumn("_high", F.max("logged_at").over(before))
+    per_chunk = rows.groupBy("_chunk").agg(F.max("logged_at").alias("_cmax"))
+    carry = per_chunk.select("_chunk", F.max("_cmax").over(
+        Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+    high = F.greatest("_high", "_carry")
+    late = F.col("logged_at") < high - F.make_interval(hours=F.lit(behind_hours))
+    flagged = inner.join(carry, "_chunk", "left").select(
+        utc_hour("logged_at").alias("window_start"), F.coalesce(late, F.lit(False)).alias("_late"))
+    return flagged.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_late"), 1)).alias("late_lines"))
+
+
+def streaming_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of logging time, lines and lines arriving over an hour behind the stream's progress."""
+    return late_arrivals(_lines(spark, tables_dir))
+
+
 # ------------------------------------------------------------ two-stage job
 
 def top_terms_job(spark: SparkSession, lines: DataFrame, work_dir: str, k: int = 10) -> DataFrame:
@@ -180,3 +215,18 @@ DAILY_TOP_5_TERMS_SQL = f"""WITH t AS (
 c AS (SELECT day, term, count(*) AS n FROM t WHERE term <> '' GROUP BY day, term),
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, term) AS rn FROM c)
 SELECT day, CAST(rn AS INTEGER) AS rank, term, n FROM r WHERE rn <= 5"""
+
+STREAMING_LATE_ARRIVALS_SQL = """WITH r AS (
+  SELECT logged_at, max(logged_at) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM term_lines WHERE logged_at IS NOT NULL)
+SELECT make_timestamp(CAST(floor(epoch_us(logged_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+       count(*) AS lines, count(*) FILTER (WHERE logged_at < high - INTERVAL 1 HOUR) AS late_lines
+FROM r GROUP BY 1"""
+
+STREAMING_TERM_COUNTS_SQL = f"""WITH {_TERM_COUNTS_CTE} SELECT term, n FROM c"""
+
+STREAMING_HOURLY_TERM_COUNTS_SQL = f"""WITH t AS (
+  SELECT make_timestamp(CAST(floor(epoch_us(logged_at) / 3600000000) AS BIGINT) * 3600000000) AS window_start,
+         {trim_sql('value')} AS term
+  FROM term_lines WHERE value IS NOT NULL AND logged_at IS NOT NULL)
+SELECT window_start, term, count(*) AS n FROM t WHERE term <> '' GROUP BY window_start, term"""
