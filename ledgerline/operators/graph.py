@@ -63,7 +63,7 @@ def neighbor_sets(adj: DataFrame) -> DataFrame:
 
 def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_PER_SALT,
                         hot_k: int = 1000, with_degrees: bool = False,
-                        ordered: bool = True) -> DataFrame:
+                        ordered: bool = True, via_cols: tuple[str, ...] = ()) -> DataFrame:
     """``(via, person, candidate)`` for pairs of different friends of ``via``.
 
     With ``ordered`` every ordered pair is a row, so a person ``via`` with
@@ -74,9 +74,11 @@ def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_P
     Groups larger than ``rows_per_salt`` are split into salt groups: each salt
     holds a slice of the ``person`` side and a full copy of the ``candidate``
     side, so one hub's pairs are built by many tasks. With ``with_degrees``
-    the rows also carry ``person_degree`` and ``candidate_degree``.
+    the rows also carry ``person_degree`` and ``candidate_degree``;
+    ``via_cols`` are further columns of ``adj`` describing ``via`` (equal on all
+    its rows) that the output carries.
     """
-    by_via = adj.select(F.col("person").alias("via"), F.col("friend"))
+    by_via = adj.select(F.col("person").alias("via"), F.col("friend"), *via_cols)
     if with_degrees:
         deg = degrees(adj).select(F.col("person").alias("friend"), F.col("degree"))
         by_via = by_via.join(deg, "friend")
@@ -84,7 +86,7 @@ def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_P
     salted = with_salts(by_via, plan, "via")
     extra_l = [F.col("degree").alias("person_degree")] if with_degrees else []
     extra_r = [F.col("degree").alias("candidate_degree")] if with_degrees else []
-    left = salted.select("via", F.col("friend").alias("person"), *extra_l,
+    left = salted.select("via", *via_cols, F.col("friend").alias("person"), *extra_l,
                          spread_salt(["friend"]).alias("_salt"))
     right = salted.select("via", F.col("friend").alias("candidate"), *extra_r,
                           replicate_salts().alias("_salt"))

@@ -125,6 +125,97 @@ def approx_friend_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.pair_jaccard(_adj(spark, tables_dir)).select("person", "candidate", "jaccard")
 
 
+# ------------------------------------------------------------ link prediction
+
+# Links added before this instant (UTC) form the training graph; later links are the future.
+TRAINING_CUTOFF = "2026-03-22 00:00:00"
+
+
+def pair_features(links: DataFrame) -> DataFrame:
+    """Features of the not-yet-linked pairs sharing a friend in the graph of ``links``.
+
+    ``(person, candidate, n_common, ra_mean, pa, jaccard)`` with ``person <
+    candidate``: shared-friend count, mean of 1/degree over the shared friends,
+    log-degree sum (preferential attachment) and Jaccard overlap.
+    """
+    adj = adjacency(links)
+    deg = degrees(adj)
+    weighted = adj.join(deg.select("person", (F.lit(1.0) / F.col("degree")).alias("via_weight")), "person")
+    pairs = common_friend_pairs(weighted, ordered=False, with_degrees=True, via_cols=("via_weight",))
+    half = pairs.groupBy("person", "candidate").agg(
+        F.count(F.lit(1)).alias("n_common"), F.sum("via_weight").alias("ra"),
+        F.first("person_degree").alias("dp"), F.first("candidate_degree").alias("dc"))
+    half = half.join(adj.select("person", F.col("friend").alias("candidate")),
+                     ["person", "candidate"], "left_anti")
+    return half.select(
+        "person", "candidate", "n_common",
+        (F.col("ra") / F.col("n_common")).alias("ra_mean"),
+        (F.log(F.col("dp")) + F.log(F.col("dc"))).alias("pa"),
+        (F.col("n_common") / (F.col("dp") + F.col("dc") - F.col("n_common"))).alias("jaccard"))
+
+
+FEATURES = ["n_common", "ra_mean", "pa", "jaccard"]
+
+
+def _labelled(features: DataFrame, later: DataFrame) -> DataFrame:
+    """Attach label 1 to feature rows whose pair is linked in ``later``."""
+    truth = (graph.unordered_pairs(later).select("person_a", "person_b").distinct()
+             .select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"),
+                     F.lit(1.0).alias("label")))
+    return features.join(truth, ["person", "candidate"], "left").withColumn(
+        "label", F.coalesce(F.col("label"), F.lit(0.0)))
+
+
+def link_scores(links: DataFrame, cutoff: str = TRAINING_CUTOFF, inner_days: int = 7) -> DataFrame:
+    """``(person, candidate, n_common, score, label)`` for pairs to predict.
+
+    Pairs are the ordered pairs of different people who share a friend in the
+    training graph (rows with ``added_at`` before ``cutoff``) and are not
+    linked in it. The model is learned from the training graph alone: features
+    from links before ``cutoff - inner_days``, labels from the links between
+    that instant and ``cutoff``. A logistic regression over the pair features
+    gives ``score`` (the probability of a link). ``label`` (1 when linked
+    after ``cutoff``) is attached only after scoring.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    used = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("added_at").isNotNull())
+    at = F.to_utc_timestamp(F.lit(cutoff).cast("timestamp_ntz"), "UTC")
+    inner_at = at - F.make_interval(days=F.lit(inner_days))
+    train_rows = used.where(F.col("added_at") < at)
+    inner = _labelled(pair_features(train_rows.where(F.col("added_at") < inner_at)),
+                      train_rows.where(F.col("added_at") >= inner_at))
+    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50).fit(assemble.transform(inner))
+    current = pair_features(train_rows)
+    scored = model.transform(assemble.transform(current)).select(
+        "person", "candidate", "n_common", vector_to_array("probability")[1].alias("score"))
+    return _labelled(graph.mirrored(scored), used.where(F.col("added_at") >= at))
+
+
+def friend_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores for not-yet-linked pairs sharing a friend; higher means more likely to link."""
+    return link_scores(_links(spark, tables_dir)).select("person", "candidate", "score")
+
+
+def link_prediction_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: ROC AUC of the score and of the plain shared-friend count against the label.
+
+    Computed by Spark ML's evaluator over every distinct score (no binning),
+    where tied scores count as half.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scored = link_scores(_links(spark, tables_dir)).select(
+        "score", F.col("n_common").cast("double").alias("n_common"), F.col("label").cast("double").alias("label"))
+    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC", numBins=0)
+    model = evaluator.setRawPredictionCol("score").evaluate(scored)
+    base = evaluator.setRawPredictionCol("n_common").evaluate(scored)
+    return spark.createDataFrame([(float(model), float(base))], "model_auc double, shared_friend_auc double")
+
+
 # ------------------------------------------------------------ degrees and sets
 
 def friend_adjacency_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
