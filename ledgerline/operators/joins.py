@@ -57,9 +57,15 @@ def semi_join(big: DataFrame, small: DataFrame, on: str,
     return big.join(bounded_broadcast(keys, max_broadcast_rows), on, "left_semi")
 
 
-def anti_join(big: DataFrame, small: DataFrame, on: str) -> DataFrame:
-    """Rows of ``big`` whose key does not occur in ``small``."""
-    return big.join(small.select(on).distinct(), on, "left_anti")
+def anti_join(big: DataFrame, small: DataFrame, on: str,
+              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose key does not occur in ``small`` (a null key never occurs).
+
+    The distinct keys of ``small`` are broadcast when their checked count
+    allows, so a hot key of ``big`` never needs a shuffle.
+    """
+    keys = small.select(on).where(F.col(on).isNotNull()).distinct()
+    return big.join(bounded_broadcast(keys, max_broadcast_rows), on, "left_anti")
 
 
 def semi_join_reduced(small: DataFrame, big: DataFrame, on: str,

@@ -16,8 +16,15 @@ _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index a
 
 
 def with_position(df: DataFrame, order: list[Column], pos: str = "pos") -> DataFrame:
-    """Sort by ``order`` and add the 1-based position of every row in that order."""
-    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    """Sort by ``order`` and add the 1-based position of every row in that order.
+
+    A per-row id taken at the scan is the last sort key, so rows that tie on
+    ``order`` (one very common key, or many copies of one row) can still be
+    split across range partitions instead of landing in one task.
+    """
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = tagged.orderBy(*order, F.asc("_tie")).drop("_tie")
+    ranked = ranked.withColumn("_mid", F.monotonically_increasing_id())
     ranked = ranked.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per sorted partition: small by construction, so broadcasting it is safe.
@@ -55,12 +62,26 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
             .where(F.col(rank) <= k))
 
 
-def top_n_distinct(df: DataFrame, col: str, n: int = 100, rank: str | None = None) -> DataFrame:
-    """The ``n`` largest distinct values of a column, largest first."""
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+def top_n_distinct(df: DataFrame, col: str, n: int = 100, rank: str | None = None,
+                   rows_per_task: int | None = None) -> DataFrame:
+    """The ``n`` largest distinct values of a column, largest first.
+
+    First the ``rows_per_task`` largest rows (duplicates included; default
+    ``10 * n``) are taken with an ordered limit, so each task sends at most
+    that many rows. Those rows hold a prefix of the distinct values in
+    descending order; when it has at least ``n`` of them it is the exact
+    answer. Only when heavy duplication leaves fewer does the query fall back
+    to a full distinct, which Spark combines inside each task before shuffling.
+    """
+    m = rows_per_task or 10 * n
+    values = df.select(col).where(F.col(col).isNotNull())
+    head = values.orderBy(F.desc(col)).limit(m)
+    if head.distinct().count() >= n:
+        values = head
+    distinct = values.distinct()
     if rank is None:
-        return values.orderBy(F.desc(col)).limit(n)
-    return top_k(values, [F.desc(col)], n, rank)
+        return distinct.orderBy(F.desc(col)).limit(n)
+    return top_k(distinct, [F.desc(col)], n, rank)
 
 
 def sort_by_count_desc(counts: DataFrame, n: str = "n", term: str = "term") -> DataFrame:

@@ -66,7 +66,7 @@ def employee_lookup_job(emp_lines: DataFrame, dept_lines: DataFrame, output_dir:
     write_quarantine(bad, f"{output_dir}/quarantine")
     rows = enrich(emp_lines, dept_lines)
     text = render_record("EmpJoinDep", {"Name": "name", "Sex": "sex", "Age": "age", "DepName": "dep_name"})
-    write_lines(rows.orderBy("line_id"), [text], f"{output_dir}/joined", mode="overwrite")
+    write_lines(rows.orderBy("line_id"), [text], f"{output_dir}/joined")
 
 
 def current_department_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerline.operators.graph import adjacency, common_friend_pairs, degrees
 from ledgerline.operators.ordering import top_k, top_k_per_group
 from ledgerline.operators.sketches import approx_distinct
 from ledgerline.plans.sql_text import ADJ_CTE, PAIRS_CTE, utc_day_sql
+from ledgerline.sources import attempts
 from ledgerline.sources.sinks import write_lines
 from ledgerline.sources.tables import read_table
 
@@ -56,14 +57,25 @@ def friend_recommendation_hub_capped(spark: SparkSession, tables_dir: str,
 
 
 def recommend_friends_job(links: DataFrame, output: str, replace: bool = True,
-                          cap: int | None = None) -> None:
-    """Write ``person<TAB>candidate`` lines.
+                          cap: int | None = None) -> str:
+    """Write ``person<TAB>candidate`` lines and return the folder holding them.
 
-    With ``replace`` an existing output folder is replaced; without it the job
-    fails before writing anything and leaves the existing folder untouched.
+    Each run writes a fresh ``attempt=...`` folder below ``output``; with
+    ``replace`` it supersedes earlier runs (``recommendations_folder`` finds
+    the newest complete one, nothing is deleted). Without ``replace`` the job
+    fails before writing anything when ``output`` already exists.
     """
-    pairs = recommend(links, cap)
-    write_lines(pairs, ["person", "candidate"], output, mode="overwrite" if replace else "errorifexists")
+    spark = links.sparkSession
+    if not replace and attempts.exists(spark, output):
+        raise FileExistsError(f"output folder already exists: {output}")
+    target = attempts.fresh_attempt(output)
+    write_lines(recommend(links, cap), ["person", "candidate"], target)
+    return target
+
+
+def recommendations_folder(spark: SparkSession, output: str) -> str | None:
+    """The newest completely written run of ``recommend_friends_job`` below ``output``."""
+    return attempts.latest_complete(spark, output)
 
 
 # ------------------------------------------------------------ pair statistics

@@ -66,9 +66,9 @@ def number_jobs(lines: DataFrame, output_dir: str, n: int = 100) -> None:
     write_quarantine(parsed.where(~F.col("valid")).select("line_id", "raw"), f"{output_dir}/quarantine")
     valid = parsed.where(F.col("valid")).select("value")
     write_values(agg_max(valid, "value", "max_value").where(F.col("max_value").isNotNull()),
-                 "max_value", f"{output_dir}/max", mode="overwrite")
+                 "max_value", f"{output_dir}/max")
     top = top_n_distinct(valid, "value", n, rank="rank").coalesce(1).sortWithinPartitions("rank")
-    write_values(top, "value", f"{output_dir}/top", mode="overwrite")
+    write_values(top, "value", f"{output_dir}/top")
 
 
 # ------------------------------------------------------------ DuckDB statements of the results

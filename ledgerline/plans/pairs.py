@@ -44,7 +44,7 @@ def secondary_sort_job(lines: DataFrame, output_dir: str) -> None:
     parsed = parse_lines(lines)
     write_quarantine(parsed.where(~F.col("valid")).select("line_id", "raw"), f"{output_dir}/quarantine")
     ordered = parsed.where(F.col("valid")).select("first", "second").orderBy("first", "second")
-    write_lines(ordered, ["first", "second"], f"{output_dir}/sorted", mode="overwrite")
+    write_lines(ordered, ["first", "second"], f"{output_dir}/sorted")
 
 
 def pair_bucket_export(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
@@ -55,7 +55,7 @@ def pair_bucket_export(spark: SparkSession, tables_dir: str, n: int = 3) -> Data
 
 def pair_bucket_job(lines: DataFrame, output: str, n: int = 3) -> None:
     """Write valid pairs into ``n`` bucket folders, each file ordered by (first, second)."""
-    write_sorted_buckets(valid_pairs(lines), "first", "second", n, output, mode="overwrite")
+    write_sorted_buckets(valid_pairs(lines), "first", "second", n, output)
 
 
 def pair_value_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def semi_join_job(csv_lines: DataFrame, output_dir: str) -> None:
     short_small = small.where(F.col("n_fields") < 3).join(keys, "key", "left_semi").select(
         "path", "line_no", "key")
     write_quarantine(short_big.unionByName(short_small), f"{output_dir}/quarantine")
-    write_lines(rows, ["k", "a1", "a2", "b1", "b2"], f"{output_dir}/joined", mode="overwrite")
+    write_lines(rows, ["k", "a1", "a2", "b1", "b2"], f"{output_dir}/joined")
 
 
 def _keyed(csv_lines: DataFrame) -> DataFrame:

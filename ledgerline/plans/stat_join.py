@@ -52,7 +52,7 @@ def reduce_side_join_job(stat_lines: DataFrame, output: str) -> None:
     """Write ``id<TAB> name statyear num`` lines (the value starts with a space)."""
     rows = joined(stat_lines)
     value = F.concat(F.lit(" "), F.concat_ws(" ", "name", "statyear", "num"))
-    write_lines(rows, ["id", value], output, mode="overwrite")
+    write_lines(rows, ["id", value], output)
 
 
 def tagged_stat_union(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,12 +67,21 @@ def tagged_stat_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_totals_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sum of the joined rows' integer numbers per (id, name, statyear)."""
-    rows = joined(_lines(spark, tables_dir))
+    """Sum of the joined rows' integer numbers per (id, name, statyear).
+
+    Equal to summing over the many-to-many join, but computed without it:
+    side a is counted per (id, name), side b summed and counted per
+    (id, statyear), and only those aggregates are joined, so a hot id's
+    product is never built.
+    """
+    a, b = sides(_lines(spark, tables_dir))
     num = parse_integer(F.col("num"), "bigint")
-    return (rows.where(num.isNotNull()).withColumn("_num", num)
-            .groupBy("id", "name", "statyear")
-            .agg(F.sum("_num").alias("total"), F.count(F.lit(1)).alias("n_lines")))
+    names = a.groupBy("id", "name").agg(F.count(F.lit(1)).alias("_a"))
+    years = (b.where(num.isNotNull()).withColumn("_num", num).groupBy("id", "statyear")
+             .agg(F.sum("_num").alias("_sum"), F.count(F.lit(1)).alias("_b")))
+    return names.join(years, "id").select(
+        "id", "name", "statyear",
+        (F.col("_a") * F.col("_sum")).alias("total"), (F.col("_a") * F.col("_b")).alias("n_lines"))
 
 
 def join_key_skew_report(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -21,7 +21,8 @@ from ledgerline.operators.sketches import approx_distinct, frequent_items
 from ledgerline.plans.sql_text import trim_sql, utc_day_sql
 from ledgerline.session import run_folder
 from ledgerline.sources.parsers import term_of
-from ledgerline.sources.sinks import is_committed, write_lines
+from ledgerline.sources import attempts
+from ledgerline.sources.sinks import stage_table, write_lines
 from ledgerline.sources.tables import read_table
 
 
@@ -166,20 +167,20 @@ def top_terms_job(spark: SparkSession, lines: DataFrame, work_dir: str, k: int =
 
     Layout under ``work_dir``: ``counts`` (the full count table, Parquet),
     ``counts_tsv`` (the same as ``term<TAB>count`` lines) and ``top`` (the
-    ranked lines). The job can be stopped at any point and rerun with the same
-    arguments: a count table with its commit marker is reused, a partial one is
-    rebuilt, and the final output is always replaced, never appended to.
+    ranked lines), each written as attempt folders. The job can be stopped at
+    any point and rerun with the same arguments: a completely written count
+    table is reused, a partial one is written again beside it, and the final
+    output is a fresh complete attempt that supersedes partial ones; nothing
+    is appended twice and nothing is deleted.
     Returns the final ranked rows, read back from the committed count table.
     """
     counts_path, tsv_path, top_path = (f"{work_dir}/counts", f"{work_dir}/counts_tsv",
                                        f"{work_dir}/top")
-    if not is_committed(spark, counts_path):
-        counts(lines).write.mode("overwrite").parquet(counts_path)
-    saved = spark.read.parquet(counts_path)
-    if not is_committed(spark, tsv_path):
-        write_lines(saved, ["term", "n"], tsv_path, mode="overwrite")
+    saved = stage_table(spark, counts(lines), counts_path)
+    if attempts.latest_complete(spark, tsv_path) is None:
+        write_lines(saved, ["term", "n"], attempts.fresh_attempt(tsv_path))
     ranked = top_k(saved, by_count(), k)
-    write_lines(ranked.orderBy("rank"), ["term", "n"], top_path, mode="overwrite")
+    write_lines(ranked.orderBy("rank"), ["term", "n"], attempts.fresh_attempt(top_path))
     return ranked
 
 

@@ -37,7 +37,7 @@ def text_pairs_by_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_pairs_job(pairs: DataFrame, output: str, descending: bool = False) -> None:
     """Write ``first<TAB>second`` lines in order (part files in order)."""
     ordered = pairs.orderBy(*text_pair_order("first", "second", descending))
-    write_lines(ordered, ["first", "second"], output, mode="overwrite")
+    write_lines(ordered, ["first", "second"], output)
 
 
 # ------------------------------------------------------------ DuckDB statements of the results

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import bucket_of
+from ledgerline.sources import attempts
 
 
 def _text(c: Column | str) -> Column:
@@ -17,8 +18,9 @@ def write_lines(df: DataFrame, cols: list[Column | str], path: str, sep: str = "
                 mode: str = "errorifexists") -> None:
     """Write one text line per row: the columns joined by ``sep``; null prints as ``null``.
 
-    ``mode`` is Spark's save mode: ``errorifexists`` (the default) fails before
-    writing when the folder exists; ``overwrite`` replaces it.
+    ``mode`` is Spark's save mode; the default ``errorifexists`` fails before
+    writing anything when the folder exists. Jobs that replace earlier output
+    write a fresh attempt folder instead (see ``attempts``).
     """
     df.select(F.concat_ws(sep, *[_text(c) for c in cols]).alias("value")).write.mode(mode).text(path)
 
@@ -48,19 +50,30 @@ def write_sorted_buckets(df: DataFrame, first: str, second: str, n: int, path: s
      .write.mode(mode).partitionBy("bucket").text(path))
 
 
-def write_quarantine(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_quarantine(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rejected rows, with their ids and raw text, as Parquet."""
     rows.write.mode(mode).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return attempts.exists(spark, path)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a completely written Spark output (its _SUCCESS marker)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return attempts.is_complete(spark, path)
+
+
+def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Save an intermediate table below ``path`` and continue from the saved copy, which is kept.
+
+    A completely written copy is reused as is, so a rerun after a stop skips
+    the work that produced it; after a partial write a fresh attempt is written
+    beside the partial one, which is ignored.
+    """
+    done = attempts.latest_complete(spark, path)
+    if done is None:
+        done = attempts.fresh_attempt(path)
+        df.write.parquet(done)
+    return spark.read.parquet(done)

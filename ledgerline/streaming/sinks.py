@@ -8,16 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.sources.sinks import path_exists
+from ledgerline.sources import attempts
 
 
-def batch_folder(output: str, batch_id: int) -> str:
+def batch_folder(output: str, batch_id: int | str) -> str:
     return f"{output.rstrip('/')}/batch={batch_id}"
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+    """Write one micro-batch's rows to a fresh attempt folder of that batch.
+
+    A batch replayed after a failure writes another attempt; readers take the
+    newest complete attempt of each batch, so its rows count once.
+    """
+    df.write.parquet(attempts.fresh_attempt(batch_folder(output, batch_id)))
+
+
+def complete_batch_paths(spark: SparkSession, output: str) -> list[str]:
+    """The newest complete attempt of every batch written below ``output``."""
+    paths = []
+    for name in attempts.subfolders(spark, output, "batch="):
+        done = attempts.latest_complete(spark, f"{output.rstrip('/')}/{name}")
+        if done is not None:
+            paths.append(done)
+    return paths
 
 
 def start(df: DataFrame, checkpoint: str, output_mode: str,
@@ -38,10 +52,13 @@ def start(df: DataFrame, checkpoint: str, output_mode: str,
 
 
 def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """All micro-batch rows written so far, with their ``batch`` number."""
-    if not path_exists(spark, output):
+    """All rows of the complete micro-batches so far, with their ``batch`` number."""
+    paths = complete_batch_paths(spark, output)
+    if not paths:
         return spark.createDataFrame([], f"{schema}, batch int")
-    return spark.read.schema(f"{schema}, batch int").parquet(output)
+    rows = spark.read.schema(schema).parquet(*paths)
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1).cast("int")
+    return rows.withColumn("batch", batch)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -119,30 +119,36 @@ def test_text_pairs_golden(spark):
 def test_no_clobber_refuses_existing_output(spark, scratch):
     links = spark.createDataFrame([("a", "b"), ("a", "c")], "src string, dst string")
     out = os.path.join(scratch, "rec")
-    friends.recommend_friends_job(links, out, replace=False)
-    before = sorted(read_lines(out))
-    assert before == ["b\tc", "c\tb"]
+    first = friends.recommend_friends_job(links, out, replace=False)
+    assert sorted(read_lines(first)) == ["b\tc", "c\tb"]
     more = spark.createDataFrame([("a", "d")], "src string, dst string").unionByName(links)
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         friends.recommend_friends_job(more, out, replace=False)
-    assert sorted(read_lines(out)) == before
-    friends.recommend_friends_job(more, out, replace=True)
-    assert len(read_lines(out)) == 6
+    assert os.listdir(out) == [os.path.basename(first)]
+    second = friends.recommend_friends_job(more, out, replace=True)
+    assert friends.recommendations_folder(spark, out) == second
+    assert len(read_lines(second)) == 6
+    assert sorted(read_lines(first)) == ["b\tc", "c\tb"]
 
 
 def test_resume_reuses_complete_count_table_and_rebuilds_partial(spark, scratch):
+    from ledgerline.sources import attempts
+
     lines = lines_df(spark, ["x", "y", "x", " z "], col="value")
     work = os.path.join(scratch, "resume")
-    # A stop during the first stage: a count folder without its commit marker.
-    os.makedirs(os.path.join(work, "counts"))
-    with open(os.path.join(work, "counts", "part-00000-partial.parquet"), "wb") as fh:
+    # A stop during the first stage: a count attempt without its commit marker.
+    partial = os.path.join(work, "counts", "attempt=00000000000000000001-partial")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000.parquet"), "wb") as fh:
         fh.write(b"not a finished file")
     first = [tuple(r) for r in terms.top_terms_job(spark, lines, work, 2).orderBy("rank").collect()]
     assert first == [(1, "x", 2), (2, "y", 1)]
     # A rerun after completion reuses the saved counts even if the input changed.
     again = [tuple(r) for r in terms.top_terms_job(spark, lines.limit(1), work, 2).orderBy("rank").collect()]
     assert again == first
-    assert read_lines(os.path.join(work, "top")) == ["x\t2", "y\t1"]
+    assert read_lines(attempts.latest_complete(spark, os.path.join(work, "top"))) == ["x\t2", "y\t1"]
+    assert sorted(read_lines(attempts.latest_complete(spark, os.path.join(work, "counts_tsv")))) == \
+        ["x\t2", "y\t1", "z\t1"]
 
 
 def test_salted_join_equals_plain_join(spark):
@@ -174,3 +180,31 @@ def test_position_matches_brute_force(spark):
     got = [(r.pos, r.k, r.s) for r in with_position(df, [F.asc("k"), F.asc("s")]).orderBy("pos").collect()]
     want = [(i + 1, k, s) for i, (k, s) in enumerate(sorted(data))]
     assert got == want
+
+
+def test_top_n_distinct_with_heavy_duplicates_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    data = [(9,)] * 400 + [(rnd.randint(-50, 50),) for _ in range(300)] + [(None,)]
+    df = spark.createDataFrame(data, "v long").repartition(5)
+    want = sorted({v for (v,) in data if v is not None}, reverse=True)[:20]
+    got = [r.v for r in top_n_distinct(df, "v", 20).collect()]
+    assert got == want
+    few = [r.v for r in top_n_distinct(df, "v", 20, rows_per_task=30).collect()]
+    assert few == want
+
+
+def test_line_filters_and_projection(spark):
+    from ledgerline.functions.text import split_fields
+    from ledgerline.operators.columns import concat_columns, filter_blank_lines, filter_short_records, project_fields
+
+    df = spark.createDataFrame([("a\t2",), ("",), ("  ",), (None,), ("b\t\t",), ("c\t3\tx",)], "line string")
+    kept = filter_blank_lines(df, "line")
+    assert [r.line for r in kept.collect()] == ["a\t2", "  ", "b\t\t", "c\t3\tx"]
+    fields = kept.select(split_fields("line", "\t").alias("f"))
+    long_enough = filter_short_records(fields, "f", 2)
+    swapped = project_fields(long_enough, "f", {"n": 2, "term": 1})
+    assert [tuple(r) for r in swapped.collect()] == [("2", "a"), ("3", "c")]
+    line = swapped.select(concat_columns(["term", F.lit(None), F.lit(5)], "\t").alias("v"))
+    assert [r.v for r in line.collect()] == ["a\tnull\t5", "c\tnull\t5"]

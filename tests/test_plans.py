@@ -47,3 +47,16 @@ def test_top_terms_takes_ordered_limit(spark):
 def test_stat_join_reads_only_needed_columns(spark):
     plan = plan_of(stat_join.reduce_side_join(spark, tables()))
     assert "ReadSchema: struct<path:string,line:string>" in plan
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark):
+    from ledgerline.plans import pairs
+
+    plan = plan_of(pairs.pair_top_3_per_first(spark, tables()))
+    before_exchange = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in before_exchange and "Partial" in before_exchange
+
+
+def test_yearly_totals_joins_aggregates_not_lines(spark):
+    plan = plan_of(stat_join.yearly_totals_by_name(spark, tables()))
+    assert plan.count("HashAggregate") >= 4
