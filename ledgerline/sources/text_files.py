@@ -83,9 +83,10 @@ def scan_int_pairs(spark: SparkSession, path: str, on_bad: str = "fail") -> Data
 def scan_tagged_files(spark: SparkSession, path: str, rules: list[tuple[str, str]]) -> DataFrame:
     """``[source, file_path, value]``: lines of a mixed folder, tagged by path substring.
 
-    The first rule whose substring occurs anywhere in the file path wins;
-    lines of files matching no rule are dropped.
+    Files are found in every sub-folder. The first rule whose substring occurs
+    anywhere in the file path wins; lines of files matching no rule are dropped.
     """
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"))
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select("value", F.col("_metadata.file_path").alias("file_path")))
     tagged = lines.select(route_by_path(F.col("file_path"), rules).alias("source"), "file_path", "value")
     return tagged.where(F.col("source").isNotNull())
