@@ -15,28 +15,38 @@ from pyspark.sql import functions as F
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def with_position(df: DataFrame, order: list[Column], pos: str = "pos") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], pos: str = "pos",
+                  partitions: int | None = None) -> DataFrame:
     """Sort by ``order`` and add the 1-based position of every row in that order.
 
-    A per-row id taken at the scan is the last sort key, so rows that tie on
-    ``order`` (one very common key, or many copies of one row) can still be
-    split across range partitions instead of landing in one task.
+    Rows are range-partitioned into a fixed number of partitions (the
+    session's shuffle partitions unless given; a fixed count is never
+    coalesced, so partition numbers are stable) and sorted inside each. The
+    rows per partition are counted from the same range shuffle without
+    sorting, turned into offsets on a table of one row per partition, and
+    added to each row's index inside its partition.
+
+    A per-row id taken before the shuffle is the last sort key, so rows that
+    tie on ``order`` (one very common key, or many copies of one row) can be
+    split across partitions instead of landing in one task, and a recomputed
+    partition numbers its rows the same way.
     """
-    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = tagged.orderBy(*order, F.asc("_tie")).drop("_tie")
-    ranked = ranked.withColumn("_mid", F.monotonically_increasing_id())
-    ranked = ranked.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per sorted partition: small by construction, so broadcasting it is safe.
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(order) + [F.asc("_tie")]
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n, *keys)
+    sizes = (ranged.select(F.spark_partition_id().cast("bigint").alias("_part"))
+             .groupBy("_part").agg(F.count(F.lit(1)).alias("_size")))
+    # One row per range partition: small by construction, so broadcasting it is safe.
     offsets = sizes.select(
         "_part",
-        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"),
-    )
+        (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    ordered = ranged.sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
-    out = ranked.join(F.broadcast(offsets), "_part").withColumn(
+    out = ordered.join(F.broadcast(offsets), "_part").withColumn(
         pos, (F.col("_offset") + local + 1).cast("bigint"))
-    cols = [pos] + [c for c in df.columns]
-    return out.select(*cols)
+    return out.select(pos, *df.columns)
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
