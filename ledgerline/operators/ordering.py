@@ -76,22 +76,23 @@ def top_n_distinct(df: DataFrame, col: str, n: int = 100, rank: str | None = Non
                    rows_per_task: int | None = None) -> DataFrame:
     """The ``n`` largest distinct values of a column, largest first.
 
-    First the ``rows_per_task`` largest rows (duplicates included; default
+    The ``rows_per_task`` largest rows (duplicates included; default
     ``10 * n``) are taken with an ordered limit, so each task sends at most
-    that many rows. Those rows hold a prefix of the distinct values in
-    descending order; when it has at least ``n`` of them it is the exact
-    answer. Only when heavy duplication leaves fewer does the query fall back
-    to a full distinct, which Spark combines inside each task before shuffling.
+    that many rows. Those rows hold the largest distinct values in order; when
+    there are at least ``n`` of them, their smallest value is a threshold
+    that no answer lies below. The threshold is a scalar subquery, so the
+    distinct runs only on rows at or above it -- or on every row when heavy
+    duplication left fewer than ``n`` distinct values in the head.
     """
     m = rows_per_task or 10 * n
     values = df.select(col).where(F.col(col).isNotNull())
     head = values.orderBy(F.desc(col)).limit(m)
-    if head.distinct().count() >= n:
-        values = head
-    distinct = values.distinct()
+    threshold = head.agg(
+        F.when(F.count_distinct(col) >= n, F.min(col)).alias("_t")).scalar()
+    kept = values.where(F.col(col) >= F.coalesce(threshold, F.col(col))).distinct()
     if rank is None:
-        return distinct.orderBy(F.desc(col)).limit(n)
-    return top_k(distinct, [F.desc(col)], n, rank)
+        return kept.orderBy(F.desc(col)).limit(n)
+    return top_k(kept, [F.desc(col)], n, rank)
 
 
 def sort_by_count_desc(counts: DataFrame, n: str = "n", term: str = "term") -> DataFrame:
