@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -131,14 +131,17 @@ def top_10_terms_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 LATENESS_CHUNK = 1_000_000
 
 
-def late_arrivals(lines: DataFrame, behind_hours: int = 1, chunk: int = LATENESS_CHUNK) -> DataFrame:
+def late_arrivals(lines: DataFrame, behind_hours: int = 1, chunk: int = LATENESS_CHUNK,
+                  earlier_high: Column | None = None) -> DataFrame:
     """Per UTC hour of ``logged_at``: rows, and rows that arrived more than
     ``behind_hours`` behind the latest ``logged_at`` of all earlier lines.
 
     "Earlier" is line_id order (arrival order). The running maximum is a
     chunked prefix scan: a window inside each chunk of ``chunk`` line ids,
     plus the maximum of all earlier chunks taken from a table of one row per
-    chunk. No step needs the whole log in one task.
+    chunk. No step needs the whole log in one task. ``earlier_high`` is the
+    largest ``logged_at`` of lines before these ones (for a stream, of the
+    earlier micro-batches).
     """
     rows = (lines.where(F.col("logged_at").isNotNull())
             .select("line_id", "logged_at", F.floor(F.col("line_id") / F.lit(chunk)).alias("_chunk")))
@@ -147,7 +150,7 @@ def late_arrivals(lines: DataFrame, behind_hours: int = 1, chunk: int = LATENESS
     per_chunk = rows.groupBy("_chunk").agg(F.max("logged_at").alias("_cmax"))
     carry = per_chunk.select("_chunk", F.max("_cmax").over(
         Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    high = F.greatest("_high", "_carry")
+    high = F.greatest("_high", "_carry", earlier_high) if earlier_high is not None else F.greatest("_high", "_carry")
     late = F.col("logged_at") < high - F.make_interval(hours=F.lit(behind_hours))
     flagged = inner.join(carry, "_chunk", "left").select(
         utc_hour("logged_at").alias("window_start"), F.coalesce(late, F.lit(False)).alias("_late"))

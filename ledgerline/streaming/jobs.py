@@ -17,6 +17,7 @@ from ledgerline.operators.graph import symmetrize
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.ordering import top_k_per_group
 from ledgerline.plans.departments import current_names
+from ledgerline.plans.terms import late_arrivals
 from ledgerline.sources.parsers import (
     parse_emp_lines,
     parse_number_lines,
@@ -124,6 +125,34 @@ def hourly_top_terms_state(spark: SparkSession, output: str) -> DataFrame:
     return rows.drop("batch")
 
 
+def late_arrivals_stream(lines: DataFrame, output: str, checkpoint: str, behind_hours: int = 1,
+                         **trigger) -> StreamingQuery:
+    """Per UTC hour: lines, and lines more than ``behind_hours`` behind the
+    largest ``logged_at`` of every earlier line, over a stream read in arrival order.
+
+    Each micro-batch writes its per-hour counts and its own largest
+    ``logged_at``; the next batch reads the largest of those as a scalar
+    subquery and continues the running maximum from there.
+    """
+    spark = lines.sparkSession
+    counts_out, highs_out = f"{output.rstrip('/')}/counts", f"{output.rstrip('/')}/highs"
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(spark, highs_out, "high timestamp").where(F.col("batch") < batch_id)
+        earlier_high = earlier.agg(F.max("high")).scalar()
+        write_batch(late_arrivals(df, behind_hours, earlier_high=earlier_high), counts_out, batch_id)
+        write_batch(df.agg(F.max("logged_at").alias("high")), highs_out, batch_id)
+
+    return start(lines, checkpoint, "append", handle, **trigger)
+
+
+def late_arrivals_state(spark: SparkSession, output: str) -> DataFrame:
+    """``[window_start, lines, late_lines]`` over every batch so far."""
+    rows = read_batches(spark, f"{output.rstrip('/')}/counts",
+                        "window_start timestamp, lines bigint, late_lines bigint")
+    return rows.groupBy("window_start").agg(F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"))
+
+
 # ------------------------------------------------------------ numbers
 
 def max_value_stream(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
