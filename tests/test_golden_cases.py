@@ -208,3 +208,25 @@ def test_line_filters_and_projection(spark):
     assert [tuple(r) for r in swapped.collect()] == [("2", "a"), ("3", "c")]
     line = swapped.select(concat_columns(["term", F.lit(None), F.lit(5)], "\t").alias("v"))
     assert [r.v for r in line.collect()] == ["a\tnull\t5", "c\tnull\t5"]
+
+
+def test_lookup_and_semi_joins_fall_back_to_shuffle_beyond_the_size_check(spark):
+    from ledgerline.operators.joins import lookup_join, semi_join
+
+    fact = spark.createDataFrame([(i, i % 4) for i in range(40)], "id int, k int")
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k int, name string")
+    small = lookup_join(fact, dim, "k")
+    shuffled = lookup_join(fact, dim, "k", max_broadcast_rows=1)
+    assert "BroadcastExchange" not in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert shuffled.count() == fact.count()
+    assert sorted(r.id for r in semi_join(fact, dim, "k", max_broadcast_rows=1).collect()) == \
+        sorted(i for i in range(40) if i % 4 != 3)
+
+
+def test_salted_join_spreads_copies_of_one_hot_row(spark):
+    # A third of the right side is copies of one row with the hot key.
+    right = spark.createDataFrame([("h", "x")] * 60 + [(f"k{i}", "y") for i in range(120)], "id string, v string")
+    left = spark.createDataFrame([("h", "n1"), ("h", "n2"), ("k1", "m")], "id string, name string")
+    salted = inner_join(left, right.repartition(6), "id", rows_per_salt=10)
+    assert salted.count() == 2 * 60 + 1
