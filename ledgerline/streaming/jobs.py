@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.functions.keys import utc_hour
 from ledgerline.operators.graph import symmetrize
 from ledgerline.operators.joins import bounded_broadcast
 from ledgerline.operators.ordering import top_k_per_group
