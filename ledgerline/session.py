@@ -7,16 +7,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "ledgerline") -> SparkSession:
     """A session with the settings the jobs are written for.
 
-    Adaptive execution coalesces small shuffle partitions and splits skewed
-    join partitions at run time; the session time zone is pinned to UTC so
-    that day and hour boundaries never depend on the machine.
+    ``master`` is left to spark-submit or the cluster unless given (for
+    example ``"local[8]"`` on one machine). Adaptive execution coalesces small
+    shuffle partitions and splits skewed join partitions at run time; the
+    session time zone is pinned to UTC so that day and hour boundaries never
+    depend on the machine.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of_spark
+from compare import data_root, rows_of_spark
 from ledgerline.operators.ordering import top_n_distinct
 from ledgerline.plans import departments, friends, numbers, pairs, semi_join, stat_join, terms
 from ledgerline.sources.parsers import valid_numbers

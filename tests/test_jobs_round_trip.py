@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from compare import data_root
 from ledgerline.plans import friends, numbers, pairs, semi_join, text_pairs
 from ledgerline.sources.tables import read_table
 

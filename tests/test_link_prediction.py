@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root, duckdb_over
+from compare import data_root, duckdb_over
 from ledgerline.plans import friends
 
 PAIRS_SQL = """WITH used AS (SELECT src, dst FROM friend_links

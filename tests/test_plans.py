@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_root
+from compare import data_root
 from ledgerline.plans import friends, numbers, semi_join, stat_join, terms
 
 

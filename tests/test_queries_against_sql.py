@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duckdb_over, rows_of_duckdb, rows_of_spark
+from compare import data_root, duckdb_over, rows_of_duckdb, rows_of_spark
 from ledgerline.plans import departments, friends, numbers, pairs, semi_join, stat_join, terms, text_pairs
 
 CASES = {

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict, deque
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from compare import data_root
 from ledgerline.plans import friends, numbers, terms, text_pairs
 
 CONTROL = "".join(chr(c) for c in range(0x21))
