@@ -178,24 +178,27 @@ def unordered_pairs(links: DataFrame, src: str = "src", dst: str = "dst") -> Dat
 def connected_components(adj: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(person, component)``: the smallest id in each person's connected group.
 
-    Labels start as each person's own id and repeatedly take the smallest
-    label among the person and their friends, until a round changes nothing.
-    Each round's labels are checkpointed to the session's checkpoint folder,
-    so lineage stays one round long and a lost executor costs one round.
+    Every person starts with the smallest id among themselves and their
+    friends. Then only the people whose label changed in the last round send
+    it to their friends; a friend takes it when it is smaller than their own.
+    The rounds stop when no label changes, so late rounds touch only the part
+    of the graph still settling. Labels are checkpointed to the session's
+    checkpoint folder every round, keeping lineage one round long.
     """
     labels = adj.groupBy("person").agg(
         F.least(F.first("person"), F.min("friend")).alias("component")).checkpoint()
+    changed = labels.where(F.col("component") != F.col("person"))
     for _ in range(max_rounds):
-        via_friends = adj.join(
-            labels.select(F.col("person").alias("friend"), F.col("component").alias("c")), "friend"
-        ).select("person", F.col("c").alias("component"))
-        new = (via_friends.unionByName(labels).groupBy("person")
-               .agg(F.min("component").alias("component"))).checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "person")
-                   .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = new
-        if changed == 0:
+        offers = (changed.join(adj, "person")
+                  .select(F.col("friend").alias("person"), F.col("component").alias("offer"))
+                  .groupBy("person").agg(F.min("offer").alias("offer")))
+        better = (offers.join(labels, "person").where(F.col("offer") < F.col("component"))
+                  .select("person", F.col("offer").alias("component"))).checkpoint()
+        if better.limit(1).count() == 0:
             break
+        labels = (labels.join(better.withColumnRenamed("component", "_new"), "person", "left")
+                  .select("person", F.coalesce("_new", "component").alias("component"))).checkpoint()
+        changed = better
     return labels
 
 
