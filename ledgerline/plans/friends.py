@@ -262,13 +262,11 @@ def friend_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("person") < F.col("friend"), 1)).alias("up"))
     return per_person.agg(
         F.count(F.lit(1)).alias("n_people"),
-        F.sum("up").alias("n_friendships"),
-        F.sum("self").alias("n_self_links"),
+        F.coalesce(F.sum("up"), F.lit(0)).cast("bigint").alias("n_friendships"),
+        F.coalesce(F.sum("self"), F.lit(0)).cast("bigint").alias("n_self_links"),
         F.max("d").cast("bigint").alias("max_degree"),
-        F.sum(F.col("d") * (F.col("d") - 1)).alias("candidate_rows"),
-    ).select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) if c != "max_degree"
-               else F.col(c) for c in
-               ["n_people", "n_friendships", "n_self_links", "max_degree", "candidate_rows"]])
+        F.coalesce(F.sum(F.col("d") * (F.col("d") - 1)), F.lit(0)).cast("bigint").alias("candidate_rows"),
+    )
 
 
 def undirected_link_list(spark: SparkSession, tables_dir: str) -> DataFrame:
