@@ -16,7 +16,7 @@ from ledgerline.functions.text import render_record
 from ledgerline.operators.aggregates import last_value_per_key
 from ledgerline.operators.joins import anti_join, lookup_join
 from ledgerline.plans.sql_text import int_sql, split_sql
-from ledgerline.sources.parsers import parse_dept_lines, parse_emp_lines
+from ledgerline.sources.parsers import parse_dept_lines, parse_emp_lines, valid_dept_lines, valid_emp_lines
 from ledgerline.sources.sinks import write_lines, write_quarantine
 from ledgerline.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def _dept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_departments(dept_lines: DataFrame) -> DataFrame:
     """``[line_id, dep_no, dep_name]`` of the valid department lines."""
-    return parse_dept_lines(dept_lines).where("valid").select("line_id", "dep_no", "dep_name")
+    return valid_dept_lines(dept_lines)
 
 
 def current_names(dept_lines: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def current_names(dept_lines: DataFrame) -> DataFrame:
 
 def valid_employees(emp_lines: DataFrame) -> DataFrame:
     """``[line_id, name, sex, age, dep_no]`` of the valid employee lines."""
-    return parse_emp_lines(emp_lines).where("valid").select("line_id", "name", "sex", "age", "dep_no")
+    return valid_emp_lines(emp_lines)
 
 
 def enrich(emp_lines: DataFrame, dept_lines: DataFrame) -> DataFrame:

@@ -19,6 +19,19 @@ from ledgerline.functions.text import (
 )
 
 
+def keep_parsed(df: DataFrame, value: Column, parse, keep, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose parsed value passes ``keep``, with the parsed struct's fields as columns.
+
+    ``parse`` maps the bound value to a struct and ``keep`` maps that struct to
+    a condition. A filter over a parsing projection would be rewritten by the
+    optimizer to parse every line once for the filter and again for the
+    projection; binding the value in a lambda and expanding the kept element
+    parses each line exactly once.
+    """
+    kept = F.filter(F.transform(F.array(value), parse), keep)
+    return df.select(*carry, F.inline(kept))
+
+
 # ---------------------------------------------------------------- numbers
 
 def parse_number_lines(lines: DataFrame, value: str = "value", line_id: str = "line_id") -> DataFrame:
@@ -37,8 +50,10 @@ def parse_number_lines(lines: DataFrame, value: str = "value", line_id: str = "l
 
 def valid_numbers(lines: DataFrame, value: str = "value") -> DataFrame:
     """Only the valid values of a number file, as one ``value`` column."""
-    parsed = parse_integer(trim_control(F.col(value)), "bigint")
-    return lines.select(parsed.alias("value")).where(F.col("value").isNotNull())
+    return keep_parsed(
+        lines, F.col(value),
+        lambda v: F.struct(parse_integer(trim_control(v), "bigint").alias("value")),
+        lambda s: s["value"].isNotNull())
 
 
 # ---------------------------------------------------------------- integer pairs
@@ -74,13 +89,12 @@ def parse_pair_lines(lines: DataFrame, line: str = "line", line_id: str = "line_
 
 def valid_pairs(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """The valid (first, second) pairs of a pair file, plus any ``keep`` columns."""
-    first, second, valid = _pair_columns(F.col(line))
-    return (
-        lines.select(*keep, first.cast("int").alias("first"), second.cast("int").alias("second"),
-                     valid.alias("_valid"))
-        .where(F.col("_valid"))
-        .drop("_valid")
-    )
+    def parse(v: Column) -> Column:
+        first, second, valid = _pair_columns(v)
+        return F.struct(first.cast("int").alias("first"), second.cast("int").alias("second"),
+                        F.coalesce(valid, F.lit(False)).alias("_valid"))
+
+    return keep_parsed(lines, F.col(line), parse, lambda s: s["_valid"], keep).drop("_valid")
 
 
 # ---------------------------------------------------------------- departments and employees
@@ -103,6 +117,33 @@ def parse_dept_lines(lines: DataFrame, line: str = "line", line_id: str = "line_
     )
 
 
+def valid_dept_lines(lines: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
+    """``[line_id, dep_no, dep_name]`` of the valid department lines, each parsed once."""
+    def parse(v: Column) -> Column:
+        fields = split_fields(v, "\t")
+        return F.struct(parse_integer(field(fields, 1), "int").alias("dep_no"),
+                        field(fields, 2).alias("dep_name"), F.size(fields).alias("_n"))
+
+    rows = keep_parsed(lines.withColumnRenamed(line_id, "line_id"), F.col(line), parse,
+                       lambda s: (s["_n"] >= 2) & s["dep_no"].isNotNull(), ("line_id",))
+    return rows.select("line_id", "dep_no", "dep_name")
+
+
+def valid_emp_lines(lines: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
+    """``[line_id, name, sex, age, dep_no]`` of the valid employee lines, each parsed once."""
+    def parse(v: Column) -> Column:
+        fields = split_fields(v, "\t")
+        return F.struct(field(fields, 1).alias("name"), field(fields, 2).alias("sex"),
+                        parse_integer(field(fields, 3), "int").alias("age"),
+                        parse_integer(field(fields, 4), "int").alias("dep_no"),
+                        F.size(fields).alias("_n"))
+
+    rows = keep_parsed(lines.withColumnRenamed(line_id, "line_id"), F.col(line), parse,
+                       lambda s: (s["_n"] >= 4) & s["age"].isNotNull() & s["dep_no"].isNotNull(),
+                       ("line_id",))
+    return rows.select("line_id", "name", "sex", "age", "dep_no")
+
+
 def parse_emp_lines(lines: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
     """``name<TAB>sex<TAB>age<TAB>dep_no`` lines; extra fields are ignored.
 
@@ -149,20 +190,21 @@ def route_stat_lines(lines: DataFrame, path: str = "path", line_no: str = "line_
     Output: path, line_no, side, id, name, statyear, num.
     """
     side = route_by_path(F.col(path), STAT_RULES)
-    fields = split_fields(F.col(line), "\t")
-    needed = F.when(side == "a", F.lit(2)).otherwise(F.lit(3))
-    routed = lines.select(
-        F.col(path).alias("path"), F.col(line_no).alias("line_no"), side.alias("side"),
-        fields.alias("_f"), F.col(line).alias("_line"), needed.alias("_need"),
-    )
-    return routed.where(
-        F.col("side").isNotNull() & (F.col("_line") != "") & (F.size("_f") >= F.col("_need"))
-    ).select(
-        "path", "line_no", "side",
-        field("_f", 1).alias("id"),
-        F.when(F.col("side") == "a", field("_f", 2)).alias("name"),
-        F.when(F.col("side") == "b", field("_f", 2)).alias("statyear"),
-        F.when(F.col("side") == "b", field("_f", 3)).alias("num"),
+    routed = (lines.where(side.isNotNull() & (F.col(line) != ""))
+              .select(F.col(path).alias("path"), F.col(line_no).alias("line_no"), side.alias("side"),
+                      F.col(line).alias("_line")))
+
+    def parse(v: Column) -> Column:
+        fields = split_fields(v, "\t")
+        return F.struct(F.size(fields).alias("_n"), field(fields, 1).alias("id"),
+                        field(fields, 2).alias("_f2"), field(fields, 3).alias("_f3"))
+
+    kept = keep_parsed(routed, F.col("_line"), parse, lambda s: s["_n"] >= 2, ("path", "line_no", "side"))
+    return kept.where(F.col("_n") >= F.when(F.col("side") == "a", 2).otherwise(3)).select(
+        "path", "line_no", "side", "id",
+        F.when(F.col("side") == "a", F.col("_f2")).alias("name"),
+        F.when(F.col("side") == "b", F.col("_f2")).alias("statyear"),
+        F.when(F.col("side") == "b", F.col("_f3")).alias("num"),
     )
 
 
