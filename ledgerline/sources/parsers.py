@@ -22,8 +22,10 @@ from ledgerline.functions.text import (
 def keep_parsed(df: DataFrame, value: Column, parse, keep, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose parsed value passes ``keep``, with the parsed struct's fields as columns.
 
-    ``parse`` maps the bound value to a struct and ``keep`` maps that struct to
-    a condition. A filter over a parsing projection would be rewritten by the
+    ``value`` is the expensive part of parsing (a token or field array, a
+    trimmed text); ``parse`` maps it to a struct and ``keep`` maps that struct
+    to a condition. Lambda bodies are evaluated without common-subexpression
+    elimination, so they should only do cheap work on the bound value. A filter over a parsing projection would be rewritten by the
     optimizer to parse every line once for the filter and again for the
     projection; binding the value in a lambda and expanding the kept element
     parses each line exactly once.
@@ -51,8 +53,8 @@ def parse_number_lines(lines: DataFrame, value: str = "value", line_id: str = "l
 def valid_numbers(lines: DataFrame, value: str = "value") -> DataFrame:
     """Only the valid values of a number file, as one ``value`` column."""
     return keep_parsed(
-        lines, F.col(value),
-        lambda v: F.struct(parse_integer(trim_control(v), "bigint").alias("value")),
+        lines, trim_control(F.col(value)),
+        lambda v: F.struct(parse_integer(v, "bigint").alias("value")),
         lambda s: s["value"].isNotNull())
 
 
@@ -89,12 +91,15 @@ def parse_pair_lines(lines: DataFrame, line: str = "line", line_id: str = "line_
 
 def valid_pairs(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """The valid (first, second) pairs of a pair file, plus any ``keep`` columns."""
-    def parse(v: Column) -> Column:
-        first, second, valid = _pair_columns(v)
-        return F.struct(first.cast("int").alias("first"), second.cast("int").alias("second"),
-                        F.coalesce(valid, F.lit(False)).alias("_valid"))
+    def parse(tokens: Column) -> Column:
+        t1, t2 = F.get(tokens, 0), F.get(tokens, 1)
+        p1, p2 = parse_integer(t1, "int"), parse_integer(t2, "int")
+        ok = (t1.isNull() | p1.isNotNull()) & (t2.isNull() | p2.isNotNull())
+        return F.struct(F.coalesce(p1, F.lit(0)).alias("first"), F.coalesce(p2, F.lit(0)).alias("second"),
+                        ok.alias("_valid"))
 
-    return keep_parsed(lines, F.col(line), parse, lambda s: s["_valid"], keep).drop("_valid")
+    present = lines.where(F.col(line).isNotNull())
+    return keep_parsed(present, whitespace_tokens(F.col(line)), parse, lambda s: s["_valid"], keep).drop("_valid")
 
 
 # ---------------------------------------------------------------- departments and employees
@@ -119,26 +124,24 @@ def parse_dept_lines(lines: DataFrame, line: str = "line", line_id: str = "line_
 
 def valid_dept_lines(lines: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
     """``[line_id, dep_no, dep_name]`` of the valid department lines, each parsed once."""
-    def parse(v: Column) -> Column:
-        fields = split_fields(v, "\t")
+    def parse(fields: Column) -> Column:
         return F.struct(parse_integer(field(fields, 1), "int").alias("dep_no"),
                         field(fields, 2).alias("dep_name"), F.size(fields).alias("_n"))
 
-    rows = keep_parsed(lines.withColumnRenamed(line_id, "line_id"), F.col(line), parse,
+    rows = keep_parsed(lines.withColumnRenamed(line_id, "line_id"), split_fields(F.col(line), "\t"), parse,
                        lambda s: (s["_n"] >= 2) & s["dep_no"].isNotNull(), ("line_id",))
     return rows.select("line_id", "dep_no", "dep_name")
 
 
 def valid_emp_lines(lines: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
     """``[line_id, name, sex, age, dep_no]`` of the valid employee lines, each parsed once."""
-    def parse(v: Column) -> Column:
-        fields = split_fields(v, "\t")
+    def parse(fields: Column) -> Column:
         return F.struct(field(fields, 1).alias("name"), field(fields, 2).alias("sex"),
                         parse_integer(field(fields, 3), "int").alias("age"),
                         parse_integer(field(fields, 4), "int").alias("dep_no"),
                         F.size(fields).alias("_n"))
 
-    rows = keep_parsed(lines.withColumnRenamed(line_id, "line_id"), F.col(line), parse,
+    rows = keep_parsed(lines.withColumnRenamed(line_id, "line_id"), split_fields(F.col(line), "\t"), parse,
                        lambda s: (s["_n"] >= 4) & s["age"].isNotNull() & s["dep_no"].isNotNull(),
                        ("line_id",))
     return rows.select("line_id", "name", "sex", "age", "dep_no")
@@ -194,12 +197,11 @@ def route_stat_lines(lines: DataFrame, path: str = "path", line_no: str = "line_
               .select(F.col(path).alias("path"), F.col(line_no).alias("line_no"), side.alias("side"),
                       F.col(line).alias("_line")))
 
-    def parse(v: Column) -> Column:
-        fields = split_fields(v, "\t")
+    def parse(fields: Column) -> Column:
         return F.struct(F.size(fields).alias("_n"), field(fields, 1).alias("id"),
                         field(fields, 2).alias("_f2"), field(fields, 3).alias("_f3"))
 
-    kept = keep_parsed(routed, F.col("_line"), parse, lambda s: s["_n"] >= 2, ("path", "line_no", "side"))
+    kept = keep_parsed(routed, split_fields(F.col("_line"), "\t"), parse, lambda s: s["_n"] >= 2, ("path", "line_no", "side"))
     return kept.where(F.col("_n") >= F.when(F.col("side") == "a", 2).otherwise(3)).select(
         "path", "line_no", "side", "id",
         F.when(F.col("side") == "a", F.col("_f2")).alias("name"),
