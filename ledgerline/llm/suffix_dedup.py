@@ -220,21 +220,20 @@ class SuffixLevels:
 
     @staticmethod
     def _array(suffixes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(suffixes, kind="stable")
-        suffixes = suffixes[order]
         first = np.flatnonzero(np.append(True, suffixes[1:] != suffixes[:-1]))
-        return suffixes[first], np.minimum.reduceat(ids[order], first)
+        return suffixes[first], np.minimum.reduceat(ids, first)
 
     def add(self, suffixes: np.ndarray, ids: np.ndarray) -> None:
-        """Give a batch its suffix array, then merge levels until each is over twice the next."""
+        """Add a batch in suffix order, then merge levels until each is over twice the next."""
         if len(suffixes):
             self.levels.append(self._array(suffixes, ids))
         while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
-            newest, older = self.levels.pop(), self.levels.pop()
-            self.levels.append(self._array(*(np.concatenate(x) for x in zip(older, newest))))
+            suffixes, ids = (np.concatenate(x) for x in zip(self.levels.pop(), self.levels.pop()))
+            order = np.argsort(suffixes, kind="stable")  # merges the two ordered halves
+            self.levels.append(self._array(suffixes[order], ids[order]))
 
     def earliest(self, suffixes: np.ndarray) -> np.ndarray:
-        """The smallest id of a document with each suffix."""
+        """The smallest id of a document with each suffix; suffixes in order are found fastest."""
         least = np.full(len(suffixes), _NO_ID)
         for known, ids in self.levels:
             place = np.minimum(np.searchsorted(known, suffixes), len(known) - 1)
@@ -242,36 +241,49 @@ class SuffixLevels:
         return least
 
 
+# In a bucket, a suffix's place is its row's number above these bits and its place in the part below.
+_PLACE_BITS = 40
+
+
+def _suffixes(number: int, row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(fingerprints, document ids, places)`` of the suffixes in one row's stretches."""
+    sizes = _unpack(row["sizes"], np.int32).astype(np.int64)
+    counts = sizes - LENGTH + 1
+    steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return (_hashes(_unpack(row["text"], np.uint8), LENGTH)[np.repeat(np.cumsum(sizes) - sizes, counts) + steps],
+            np.repeat(_unpack(row["ids"], np.int64), counts),
+            np.repeat(_unpack(row["starts"], np.int64) + (number << _PLACE_BITS), counts) + steps)
+
+
+def _suffix_batches(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The suffixes of a bucket in batches, each in the order of its fingerprints."""
+    waiting, size = [], 0
+    for number in range(group.num_rows):
+        waiting.append(_suffixes(number, group.slice(number, 1).to_pylist()[0]))
+        size += len(waiting[-1][0])
+        if size >= BATCH_SUFFIXES or number == group.num_rows - 1:
+            columns = [np.concatenate(x) for x in zip(*waiting)]
+            order = np.argsort(columns[0])
+            yield tuple(column[order] for column in columns)
+            waiting, size = [], 0
+
+
 def _repeated_passages(shared: DataFrame) -> DataFrame:
     """``(part, first, last)``: where passages start that an earlier document has, as ranges of places."""
-    def suffixes(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        text, sizes = _unpack(row["text"], np.uint8), _unpack(row["sizes"], np.int32).astype(np.int64)
-        begin = np.cumsum(sizes) - sizes
-        counts = sizes - LENGTH + 1
-        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        places = np.repeat(_unpack(row["starts"], np.int64), counts) + steps
-        return (_hashes(text, LENGTH)[np.repeat(begin, counts) + steps],
-                np.repeat(_unpack(row["ids"], np.int64), counts), places)
-
     def per_bucket(group: pa.Table) -> pa.Table:
-        index, waiting = SuffixLevels(), []
-        for batch in group.to_batches(max_chunksize=1):
-            waiting.append(suffixes(batch.to_pylist()[0])[:2])
-            if sum(len(x[0]) for x in waiting) >= BATCH_SUFFIXES:
-                index.add(*(np.concatenate(x) for x in zip(*waiting)))
-                waiting = []
-        if waiting:
-            index.add(*(np.concatenate(x) for x in zip(*waiting)))
-        parts, firsts, lasts = [], [], []
-        for batch in group.to_batches(max_chunksize=1):
-            row = batch.to_pylist()[0]
-            names, ids, places = suffixes(row)
-            places = np.sort(places[index.earliest(names) < ids])
-            if len(places):
-                breaks = np.flatnonzero(np.diff(places) != 1)
-                first, last = _pack(places[np.append(0, breaks + 1)], places[np.append(breaks, len(places) - 1)])
-                parts.append(row["part"]), firsts.append(first), lasts.append(last)
-        return pa.table({"part": pa.array(parts, pa.int64()), "first": pa.array(firsts, pa.binary()), "last": pa.array(lasts, pa.binary())})
+        index, batches = SuffixLevels(), []
+        for batch in _suffix_batches(group):
+            index.add(*batch[:2])
+            batches.append(batch)
+        places = np.sort(np.concatenate([where[index.earliest(names) < ids] for names, ids, where in batches]))
+        breaks = np.flatnonzero(np.diff(places, prepend=-2, append=-2) != 1)
+        first, last = places[breaks[:-1]], places[breaks[1:] - 1]
+        parts, ranges = group.column("part").to_pylist(), []
+        for number, own in _by_bucket(first >> _PLACE_BITS):
+            below = (1 << _PLACE_BITS) - 1
+            ranges.append((parts[number], *_pack(first[own] & below, last[own] & below)))
+        schema = pa.schema([("part", pa.int64()), ("first", pa.binary()), ("last", pa.binary())])
+        return pa.Table.from_batches([_batch(ranges, schema)] if ranges else [], schema)
 
     return shared.groupBy("bucket").applyInArrow(per_bucket, "part long, first binary, last binary")
 
