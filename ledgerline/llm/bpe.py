@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.packed import text_parts
@@ -170,6 +170,15 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHA
     return short.union(_encode_long(rows.where(is_long), ranks, chunk_chars, overlap_chars))
 
 
+def token_count(ranks: bytes, text: str = "text") -> Column:
+    """The number of tokens in a text column, null for a null text."""
+    def count(texts: pa.Array) -> pa.Array:
+        encoding = _encoding(ranks)
+        return pa.array([None if text is None else len(encoding.encode_ordinary(text)) for text in map(pa.Scalar.as_py, texts)], pa.int64())
+
+    return F.arrow_udf(count, "long")(F.col(text))
+
+
 def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """``(doc_id, text)``: the bytes that each row's ``ids`` stand for, end to end.
 

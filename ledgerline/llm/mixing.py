@@ -31,9 +31,16 @@ SLICE_BITS = 10
 
 def _queued(docs: DataFrame) -> list:
     """What a document's place in the queue depends on, as columns of ``docs``."""
+    ticket = F.xxhash64(docs["doc_id"], docs["text"])
     return [F.coalesce(F.concat(F.lit("="), docs["source"].cast("string")), F.lit("")).alias("queue"),
-            F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(docs["doc_id"], docs["text"]).alias("ticket")]
+            F.shiftright(ticket, 64 - SLICE_BITS).alias("slice"), ticket.alias("ticket"),
+            F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("long").alias("size")]
+
+
+def _for_each_slice(sources: DataFrame) -> DataFrame:
+    """A row for every slice of a source, so that joins deal a large source's documents to many tasks."""
+    half = 1 << SLICE_BITS - 1
+    return sources.withColumn("slice", F.explode(F.sequence(F.lit(-half).cast("long"), F.lit(half - 1).cast("long"))))
 
 
 def _before_slice(rows: DataFrame, queue: list[str], place: str) -> DataFrame:
@@ -83,10 +90,9 @@ def source_cutoffs(queued: DataFrame, max_copies: int = MAX_COPIES, **targets) -
     ``cutoffs[i]``; null takes none.
     """
     sources = source_targets(queued, max_copies=max_copies, **targets).checkpoint()
-    served = _running_words(queued.where(F.col("size") > 0).withColumn("slice", F.shiftright("ticket", 64 - SLICE_BITS)),
-                            ["queue"], "slice", "ticket")
+    served = _running_words(queued.where(F.col("size") > 0), ["queue"], "slice", "ticket")
     passes = F.explode(F.sequence(F.lit(0), F.lit(max_copies - 1)))
-    copies = (served.join(sources.where(F.col("target") > 0), "queue").withColumn("pass", passes)
+    copies = (served.join(_for_each_slice(sources.where(F.col("target") > 0)), ["queue", "slice"]).withColumn("pass", passes)
               .withColumn("finish", (F.col("upto") + F.col("pass") * F.col("source_size")) / F.col("target"))
               .select("queue", "pass", "ticket", "size", "finish", "budget",
                       F.floor(F.least("finish", F.lit(2.0)) * 2 ** SLICE_BITS).alias("moment")).checkpoint())
@@ -114,7 +120,8 @@ def mixture(docs: DataFrame, max_copies: int = MAX_COPIES, **targets) -> DataFra
     equal in ``doc_id`` and ``text`` are taken or left together.
     """
     queued = docs.select("doc_id", *_queued(docs)).checkpoint()
-    return queued.join(source_cutoffs(queued, max_copies, **targets), "queue").select(
+    cutoffs = _for_each_slice(source_cutoffs(queued, max_copies, **targets))
+    return queued.join(cutoffs, ["queue", "slice"]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * _copies(max_copies)).alias("taken"))
 
 
@@ -124,8 +131,8 @@ def mixed_documents(docs: DataFrame, max_copies: int = MAX_COPIES, **targets) ->
     Documents without a word add nothing to a mix and are left out.
     """
     marked = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), *_queued(docs))
-    cutoffs = source_cutoffs(marked.drop("document").checkpoint(), max_copies, **targets)
-    return (marked.where(F.col("size") > 0).join(cutoffs, "queue")
+    cutoffs = _for_each_slice(source_cutoffs(marked.drop("document").checkpoint(), max_copies, **targets))
+    return (marked.where(F.col("size") > 0).join(cutoffs, ["queue", "slice"])
             .select("document", F.explode(F.array_repeat(F.lit(0), _copies(max_copies).cast("int"))))
             .select("document.*"))
 

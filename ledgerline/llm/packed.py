@@ -44,3 +44,51 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     at = np.frombuffer(offsets, width)[column.offset:column.offset + len(column) + 1].astype(np.int64)
     flat = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return flat[at[0]:at[-1]], at - at[0]
+
+
+#: For each byte, whether it is ASCII white space.
+SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+_CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, 256, np.uint64)
+
+
+def word_spans(data: np.ndarray, at: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(starts, ends, counts)``: the words of all texts in order, and how many each text has.
+
+    ``gaps[byte]`` tells which bytes separate words; a word also ends with its text.
+    """
+    inside = ~gaps[data]
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    edges = at[:-1][np.diff(at) > 0]
+    starts[edges] = inside[edges]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:]
+    ends[edges[1:] - 1] = inside[edges[1:] - 1]
+    first = np.flatnonzero(starts)
+    return first, np.flatnonzero(ends) + 1, np.diff(np.searchsorted(first, at))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of each span's bytes, wherever it stands; A-Z count as a-z with ``fold_case``."""
+    codes = _CODES
+    if fold_case:
+        codes = _CODES.copy()
+        codes[65:91] = codes[97:123]
+    upto = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * _powers(_BASE, len(data)), out=upto[1:])
+    mixed = (upto[ends] - upto[starts]) * _powers(_BASE_INVERSE, len(data))[starts]
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    known = _POWERS.get(int(base))
+    if known is None or len(known) < count:
+        known = np.full(max(count, PART_BYTES), base)
+        known[0] = 1
+        _POWERS[int(base)] = known = np.multiply.accumulate(known)
+    return known[:count]
