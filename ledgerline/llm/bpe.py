@@ -174,7 +174,7 @@ def token_count(ranks: bytes, text: str = "text") -> Column:
     """The number of tokens in a text column, null for a null text."""
     def count(texts: pa.Array) -> pa.Array:
         encoding = _encoding(ranks)
-        return pa.array([None if text is None else len(encoding.encode_ordinary(text)) for text in map(pa.Scalar.as_py, texts)], pa.int64())
+        return pa.array([None if text is None else len(encoding.encode_ordinary(text)) for text in texts.to_pylist()], pa.int64())
 
     return F.arrow_udf(count, "long")(F.col(text))
 
