@@ -345,8 +345,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for packed, found in zip(batch.column("rows").to_pylist(), batch.column("found").to_pylist()):
                 rows, data, at, keep = _kept(packed, found)
-                texts = [None if text is None else data[a:b][keep[a:b]].tobytes().decode(errors="ignore")
-                         for text, a, b in zip(rows.column("text"), at, at[1:])]
+                texts = [None if null else data[a:b][keep[a:b]].tobytes().decode(errors="ignore")
+                         for null, a, b in zip(rows.column("text").is_null().to_pylist(), at, at[1:])]
                 place = rows.schema.get_field_index("text")
                 done = rows.set_column(place, rows.schema.field(place), pa.array(texts, rows.schema.field(place).type))
                 yield done.filter(pa.array([bool(t) or a == b for t, a, b in zip(texts, at, at[1:])]))
