@@ -95,7 +95,7 @@ def source_cutoffs(queued: DataFrame, max_copies: int = MAX_COPIES, **targets) -
     copies = (served.join(_for_each_slice(sources.where(F.col("target") > 0)), ["queue", "slice"]).withColumn("pass", passes)
               .withColumn("finish", (F.col("upto") + F.col("pass") * F.col("source_size")) / F.col("target"))
               .select("queue", "pass", "ticket", "size", "finish", "budget",
-                      F.floor(F.least("finish", F.lit(2.0)) * 2 ** SLICE_BITS).alias("moment")).checkpoint())
+                      F.floor(F.col("finish") * 2 ** SLICE_BITS).alias("moment")).checkpoint())
     within = _running_words(copies, [], "moment", "finish").where(F.col("upto") <= F.col("budget"))
     last = within.agg(F.max("finish").alias("closing"))
     taken = (copies.join(F.broadcast(last), F.col("finish") <= F.col("closing"))  # one row

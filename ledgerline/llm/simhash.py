@@ -28,6 +28,8 @@ from ledgerline.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
+# Text whose shingle hashes are in memory at a time.
+PART_BYTES = 1 << 19
 # Fingerprints of one bucket that are compared in one task at a time.
 BLOCK_ROWS = 1024
 # Unrelated fingerprints that may share a bucket on average before more blocks are used.
@@ -71,7 +73,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     kept one for one, repeated rows and null ids included.
     """
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches, "text"):
+        for part in text_parts(batches, "text", PART_BYTES):
             texts = part.column("text").cast(pa.binary()).to_pylist()
             votes = _majority_bits([_shingle_hashes(t or b"", shingle_words) for t in texts])
             yield pa.RecordBatch.from_arrays(

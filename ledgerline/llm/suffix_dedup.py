@@ -33,7 +33,7 @@ LENGTH = 50
 # Bytes of the substrings whose smallest hash names a passage.
 NAME_BYTES = 24
 # Text bytes for each of the buckets that names are dealt to.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 # Suffixes that are gathered before they get a suffix array.
 BATCH_SUFFIXES = 1 << 18
 
