@@ -14,9 +14,12 @@ which bounds every vertex's out-list by the square root of the edge count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import component_stars
 from ledgerline.operators.skew import replicate_salts, salt_plan, spread_salt, with_salts
 
 # Neighbours per salt group when expanding a hub's friend pairs.
@@ -62,7 +65,7 @@ def neighbor_sets(adj: DataFrame) -> DataFrame:
 
 
 def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_PER_SALT,
-                        hot_k: int = 1000, with_degrees: bool = False,
+                        with_degrees: bool = False,
                         ordered: bool = True, via_cols: tuple[str, ...] = ()) -> DataFrame:
     """``(via, person, candidate)`` for pairs of different friends of ``via``.
 
@@ -82,7 +85,7 @@ def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_P
     if with_degrees:
         deg = degrees(adj).select(F.col("person").alias("friend"), F.col("degree"))
         by_via = by_via.join(deg, "friend")
-    plan = salt_plan(by_via, "via", rows_per_salt, hot_k)
+    plan = salt_plan(by_via, "via", rows_per_salt)
     salted = with_salts(by_via, plan, "via")
     extra_l = [F.col("degree").alias("person_degree")] if with_degrees else []
     extra_r = [F.col("degree").alias("candidate_degree")] if with_degrees else []
@@ -175,47 +178,40 @@ def unordered_pairs(links: DataFrame, src: str = "src", dst: str = "dst") -> Dat
     })
 
 
-def connected_components(adj: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(adj: DataFrame) -> DataFrame:
     """``(person, component)``: the smallest id in each person's connected group.
 
-    Every person starts with the smallest id among themselves and their
-    friends. Then only the people whose label changed in the last round send
-    it to their friends; a friend takes it when it is smaller than their own.
-    The rounds stop when no label changes, so late rounds touch only the part
-    of the graph still settling. Labels are checkpointed to the session's
-    checkpoint folder every round, keeping lineage one round long.
+    The friend list is stored once; see ``component_stars`` for the rounds.
     """
-    labels = adj.groupBy("person").agg(
-        F.least(F.first("person"), F.min("friend")).alias("component")).checkpoint()
-    changed = labels.where(F.col("component") != F.col("person"))
-    for _ in range(max_rounds):
-        offers = (changed.join(adj, "person")
-                  .select(F.col("friend").alias("person"), F.col("component").alias("offer"))
-                  .groupBy("person").agg(F.min("offer").alias("offer")))
-        better = (offers.join(labels, "person").where(F.col("offer") < F.col("component"))
-                  .select("person", F.col("offer").alias("component"))).checkpoint()
-        if better.limit(1).count() == 0:
-            break
-        labels = (labels.join(better.withColumnRenamed("component", "_new"), "person", "left")
-                  .select("person", F.coalesce("_new", "component").alias("component"))).checkpoint()
-        changed = better
-    return labels
-
-
-def hops_from(adj: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+    known = adj.checkpoint()
+    people = known.select("person").distinct()
+    stars = component_stars(known, "person", "friend").withColumnRenamed("node", "person")
+    return people.join(stars, "person", "left").select(
+        "person", F.coalesce("component", "person").alias("component"))
+
+
+# Breadth-first levels that are kept apart before they are stored as one table.
+_LEVELS_APART = 50
+
+
+def hops_from(adj: DataFrame, source: str) -> DataFrame:
     """``(person, hops)``: breadth-first distance from ``source`` to everyone reachable.
 
-    Empty when ``source`` is in no used row. Every frontier is checkpointed.
+    Empty when ``source`` is in no used row. The friend list is stored once and
+    every level writes only the people it adds: friends of one level are in that
+    level, the one before or the next.
     """
-    visited = (adj.where(F.col("person") == F.lit(source)).select("person").distinct()
-               .withColumn("hops", F.lit(0))).checkpoint()
-    frontier = visited
-    for h in range(1, max_rounds + 1):
-        nxt = (frontier.select("person").join(adj, "person").select(F.col("friend").alias("person"))
-               .distinct().join(visited.select("person"), "person", "left_anti")
-               .withColumn("hops", F.lit(h))).checkpoint()
-        if nxt.limit(1).count() == 0:
-            break
-        visited = visited.unionByName(nxt).checkpoint()
-        frontier = nxt
-    return visited.select("person", F.col("hops").cast("int").alias("hops"))
+    known = adj.checkpoint()
+    level = (known.where(F.col("person") == F.lit(source)).select("person").distinct()
+             .withColumn("hops", F.lit(0))).checkpoint()
+    before, levels, hops = level.limit(0), [level], 0
+    while level.limit(1).count():
+        hops += 1
+        near = level.select("person").union(before.select("person"))
+        before, level = level, (
+            level.select("person").join(known, "person").select(F.col("friend").alias("person")).distinct()
+            .join(near, "person", "left_anti").withColumn("hops", F.lit(hops))).checkpoint()
+        levels.append(level)
+        if len(levels) > _LEVELS_APART:
+            levels = [reduce(DataFrame.union, levels).checkpoint()]
+    return reduce(DataFrame.union, levels).select("person", F.col("hops").cast("int").alias("hops"))

@@ -22,18 +22,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str, rows_per_salt: int = 200_000,
-               hot_k: int = 1000) -> DataFrame:
+def inner_join(left: DataFrame, right: DataFrame, on: str, rows_per_salt: int = 200_000) -> DataFrame:
     """Many-to-many inner equi-join; a key with m and n rows gives m * n rows.
 
-    Keys whose ``right`` rows exceed ``rows_per_salt`` (at most ``hot_k`` of
-    them) are salted: their right rows spread over several join groups and
+    Keys whose ``right`` rows exceed ``rows_per_salt`` are salted: their right rows spread over several join groups and
     their left rows are copied to each group, so one key's product is
     computed by many tasks. Null keys never match.
     """
     left = left.where(F.col(on).isNotNull())
     right = right.where(F.col(on).isNotNull())
-    plan = salt_plan(right, on, rows_per_salt, hot_k)
+    plan = salt_plan(right, on, rows_per_salt)
     r = with_salts(right, plan, on)
     r = r.withColumn("_salt", spread_salt(right.columns)).drop("_salts")
     lft = with_salts(left, plan, on).withColumn("_salt", replicate_salts()).drop("_salts")
@@ -69,7 +67,7 @@ def anti_join(big: DataFrame, small: DataFrame, on: str,
 
 
 def semi_join_reduced(small: DataFrame, big: DataFrame, on: str,
-                      rows_per_salt: int = 200_000, hot_k: int = 1000) -> DataFrame:
+                      rows_per_salt: int = 200_000) -> DataFrame:
     """Inner join after cutting the big side down to the small side's keys.
 
     Only the small side's distinct keys are broadcast; the big side is filtered
@@ -77,7 +75,7 @@ def semi_join_reduced(small: DataFrame, big: DataFrame, on: str,
     many-to-many inner join.
     """
     reduced = semi_join(big, small, on)
-    return inner_join(small, reduced, on, rows_per_salt, hot_k)
+    return inner_join(small, reduced, on, rows_per_salt)
 
 
 def union_tagged(tables: dict[str, DataFrame], key: str, payload: dict[str, object]) -> DataFrame:

@@ -20,11 +20,11 @@ def with_position(df: DataFrame, order: list[Column], pos: str = "pos",
     """Sort by ``order`` and add the 1-based position of every row in that order.
 
     Rows are range-partitioned into a fixed number of partitions (the
-    session's shuffle partitions unless given; a fixed count is never
-    coalesced, so partition numbers are stable) and sorted inside each. The
-    rows per partition are counted from the same range shuffle without
-    sorting, turned into offsets on a table of one row per partition, and
-    added to each row's index inside its partition.
+    session's shuffle partitions unless given) and sorted inside each, and the
+    sorted rows are stored in the session's checkpoint folder. Both the rows
+    per partition and each row's index inside its partition come from that one
+    copy, so they always belong together. The counts become offsets on a table
+    of one row per partition.
 
     A per-row id taken before the shuffle is the last sort key, so rows that
     tie on ``order`` (one very common key, or many copies of one row) can be
@@ -35,14 +35,13 @@ def with_position(df: DataFrame, order: list[Column], pos: str = "pos",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(order) + [F.asc("_tie")]
     ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n, *keys)
-    sizes = (ranged.select(F.spark_partition_id().cast("bigint").alias("_part"))
-             .groupBy("_part").agg(F.count(F.lit(1)).alias("_size")))
+    ordered = ranged.sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id()).drop("_tie").checkpoint()
+    ordered = ordered.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per range partition: small by construction, so broadcasting it is safe.
     offsets = sizes.select(
         "_part",
         (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
-    ordered = ranged.sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_mid", _PARTITION_SHIFT))
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _PARTITION_SHIFT)
     out = ordered.join(F.broadcast(offsets), "_part").withColumn(
         pos, (F.col("_offset") + local + 1).cast("bigint"))

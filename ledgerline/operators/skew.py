@@ -1,14 +1,14 @@
 """Hot-key handling shared by the joins and the pair expansion.
 
 A key that holds a large share of the rows would otherwise put all of them,
-and everything they produce, into one task. ``salt_plan`` finds the heaviest
-keys -- at most ``hot_k`` of them, so the plan is a table of bounded size that
-is safe to broadcast -- and gives each a number of salts proportional to its
-row count. Rows of a hot key are then spread over that many join groups on the
-big side while the other side is copied once per salt.
-
-Salts come from a hash of the row and of its input partition, never from a
-random number, so a retried task puts every row in the same group again.
+and everything they produce, into one task. ``salt_plan`` finds every key above
+a row count and gives it a number of salts proportional to its rows. Rows of a
+hot key are then spread over that many join groups on the big side while the
+other side is copied once per salt.
+
+The plan is stored before it is used, so both sides of a join see the same
+salts. Salts come from a hash of the row and of its input partition, never from
+a random number, so a retried task puts every row in the same group again.
 """
 
 from __future__ import annotations
@@ -16,29 +16,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_K = 1000
-DEFAULT_MAX_SALTS = 512
+# Hot keys whose salts are sent to every task; longer plans are joined by shuffle.
+BROADCAST_KEYS = 100_000
 
 
-def salt_plan(df: DataFrame, key: str | list[str], rows_per_salt: int,
-              hot_k: int = DEFAULT_HOT_K, max_salts: int = DEFAULT_MAX_SALTS) -> DataFrame:
-    """Keys with more than ``rows_per_salt`` rows, with their salt count ``_salts``.
-
-    At most ``hot_k`` keys are returned (the heaviest), so the result is
-    bounded no matter how large ``df`` grows. Keys outside it get one salt.
-    """
+def salt_plan(df: DataFrame, key: str | list[str], rows_per_salt: int) -> DataFrame:
+    """Every key with more than ``rows_per_salt`` rows, with its salt count ``_salts``."""
     keys = [key] if isinstance(key, str) else list(key)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    heaviest = counts.where(F.col("_rows") > rows_per_salt).orderBy(F.desc("_rows")).limit(hot_k)
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_salt)), F.lit(max_salts)).cast("int")
-    return heaviest.select(*keys, salts.alias("_salts"))
+    salts = F.ceil(F.col("_rows") / F.lit(rows_per_salt)).cast("int")
+    plan = counts.where(F.col("_rows") > rows_per_salt).select(*keys, salts.alias("_salts")).checkpoint()
+    return F.broadcast(plan) if plan.count() <= BROADCAST_KEYS else plan
 
 
 def with_salts(df: DataFrame, plan: DataFrame, key: str | list[str]) -> DataFrame:
-    """Attach ``_salts`` (1 for keys outside the bounded plan) to every row."""
+    """Attach ``_salts`` (1 for keys outside the plan) to every row."""
     keys = [key] if isinstance(key, str) else list(key)
-    return df.join(F.broadcast(plan), keys, "left").withColumn(
-        "_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    return df.join(plan, keys, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
 
 
 def spread_salt(cols: list[Column | str]) -> Column:

@@ -186,8 +186,9 @@ def link_scores(links: DataFrame, cutoff: str = TRAINING_CUTOFF, inner_days: int
     linked in it. The model is learned from the training graph alone: features
     from links before ``cutoff - inner_days``, labels from the links between
     that instant and ``cutoff``. A logistic regression over the pair features
-    gives ``score`` (the probability of a link). ``label`` (1 when linked
-    after ``cutoff``) is attached only after scoring.
+    gives ``score`` (the probability of a link). If the earlier links hold no pair
+    to learn from, ``score`` rises with the number of shared friends. ``label``
+    (1 when linked after ``cutoff``) is attached only after scoring.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -200,11 +201,14 @@ def link_scores(links: DataFrame, cutoff: str = TRAINING_CUTOFF, inner_days: int
     inner = _labelled(pair_features(train_rows.where(F.col("added_at") < inner_at)),
                       train_rows.where(F.col("added_at") >= inner_at))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    current, later = pair_features(train_rows), used.where(F.col("added_at") >= at)
+    if inner.isEmpty():
+        shared = F.col("n_common") / (F.col("n_common") + 1)
+        return _labelled(graph.mirrored(current.select("person", "candidate", "n_common", shared.alias("score"))), later)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50).fit(assemble.transform(inner))
-    current = pair_features(train_rows)
     scored = model.transform(assemble.transform(current)).select(
         "person", "candidate", "n_common", vector_to_array("probability")[1].alias("score"))
-    return _labelled(graph.mirrored(scored), used.where(F.col("added_at") >= at))
+    return _labelled(graph.mirrored(scored), later)
 
 
 def friend_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,26 +72,26 @@ def top_terms_state(spark: SparkSession, output: str) -> DataFrame:
     return last_batch(read_batches(spark, output, "rank int, term string, n bigint"))
 
 
-def hourly_term_counts_stream(lines: DataFrame, output: str, checkpoint: str,
-                              lateness: str = "3 days", **trigger) -> StreamingQuery:
+def hourly_term_counts_stream(lines: DataFrame, output: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Line count per UTC hour of ``logged_at`` and term, late rows counted in their hour.
 
-    Window state is kept until the watermark (latest time seen minus
-    ``lateness``) passes the hour, so rows up to ``lateness`` late still count.
+    Every micro-batch writes its own counts and readers add them up, so no row is
+    ever too late and the stream keeps no state.
     """
     rows = (lines.where(F.col("value").isNotNull() & F.col("logged_at").isNotNull())
-            .withWatermark("logged_at", lateness)
-            .select(F.window("logged_at", "1 hour").alias("w"), term_of("value").alias("term"))
+            .select(F.window("logged_at", "1 hour")["start"].alias("window_start"), term_of("value").alias("term"))
             .where(F.col("term") != ""))
-    counts = rows.groupBy("w", "term").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("window_start"), "term", "n")
-    return start(counts, checkpoint, "update", lambda df, b: write_batch(df, output, b), **trigger)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.groupBy("window_start", "term").agg(F.count(F.lit(1)).alias("n")), output, batch_id)
+
+    return start(rows, checkpoint, "append", handle, **trigger)
 
 
 def hourly_term_counts_state(spark: SparkSession, output: str) -> DataFrame:
     """``[window_start, term, n]``: current count per hour and term."""
     rows = read_batches(spark, output, "window_start timestamp, term string, n bigint")
-    return latest_per_key(rows, ["window_start", "term"], ["n"])
+    return rows.groupBy("window_start", "term").agg(F.sum("n").alias("n"))
 
 
 def hourly_top_terms_stream(lines: DataFrame, output: str, checkpoint: str, k: int = 10,
