@@ -1,19 +1 @@
 """Column expressions used by the line parsers and renderers."""
-
-from ledgerline.functions.text import (
-    CONTROL_AND_SPACE,
-    field,
-    is_integer_text,
-    parse_integer,
-    render_record,
-    split_fields,
-    trim_control,
-    whitespace_tokens,
-)
-from ledgerline.functions.keys import bucket_of, compare_pairs, utc_day, utc_hour
-
-__all__ = [
-    "CONTROL_AND_SPACE", "field", "is_integer_text", "parse_integer", "render_record",
-    "split_fields", "trim_control", "whitespace_tokens", "bucket_of", "compare_pairs",
-    "utc_day", "utc_hour",
-]

@@ -7,8 +7,8 @@ in which a self-link makes a person their own friend.
 
 The friend-of-friend expansion is quadratic in a person's degree, and a few
 hub accounts can hold a large share of all links. ``common_friend_pairs``
-therefore salts hub groups (see ``skew``), so that one hub's pairs are built
-by many tasks, and triangle counting orients edges from lower to higher degree,
+therefore cuts a hub's friends into blocks (see ``skew``) and pairs block with
+block, so that no task's work grows with the hub, and triangle counting orients edges from lower to higher degree,
 which bounds every vertex's out-list by the square root of the edge count.
 """
 
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import component_stars
-from ledgerline.operators.skew import replicate_salts, salt_plan, spread_salt, with_salts
+from ledgerline.operators.skew import BLOCKS, block_plan, in_blocks
 
-# Neighbours per salt group when expanding a hub's friend pairs.
-DEFAULT_PAIR_ROWS_PER_SALT = 5_000
+# Friends in each of the blocks a hub's friend pairs are built from.
+DEFAULT_PAIR_ROWS_PER_BLOCK = 5_000
 
 
 def usable_links(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -64,7 +64,7 @@ def neighbor_sets(adj: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_friends"))
 
 
-def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_PER_SALT,
+def common_friend_pairs(adj: DataFrame, rows_per_block: int = DEFAULT_PAIR_ROWS_PER_BLOCK,
                         with_degrees: bool = False,
                         ordered: bool = True, via_cols: tuple[str, ...] = ()) -> DataFrame:
     """``(via, person, candidate)`` for pairs of different friends of ``via``.
@@ -74,9 +74,8 @@ def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_P
     ``person < candidate`` are built (half the rows), for callers that
     aggregate first and mirror afterwards.
 
-    Groups larger than ``rows_per_salt`` are split into salt groups: each salt
-    holds a slice of the ``person`` side and a full copy of the ``candidate``
-    side, so one hub's pairs are built by many tasks. With ``with_degrees``
+    Friend lists longer than ``rows_per_block`` are cut into blocks of that size and
+    every pair of blocks is a join group of its own. With ``with_degrees``
     the rows also carry ``person_degree`` and ``candidate_degree``;
     ``via_cols`` are further columns of ``adj`` describing ``via`` (equal on all
     its rows) that the output carries.
@@ -85,19 +84,18 @@ def common_friend_pairs(adj: DataFrame, rows_per_salt: int = DEFAULT_PAIR_ROWS_P
     if with_degrees:
         deg = degrees(adj).select(F.col("person").alias("friend"), F.col("degree"))
         by_via = by_via.join(deg, "friend")
-    plan = salt_plan(by_via, "via", rows_per_salt)
-    salted = with_salts(by_via, plan, "via")
     extra_l = [F.col("degree").alias("person_degree")] if with_degrees else []
     extra_r = [F.col("degree").alias("candidate_degree")] if with_degrees else []
-    left = salted.select("via", *via_cols, F.col("friend").alias("person"), *extra_l,
-                         spread_salt(["friend"]).alias("_salt"))
-    right = salted.select("via", F.col("friend").alias("candidate"), *extra_r,
-                          replicate_salts().alias("_salt"))
+    sizes = by_via.groupBy("via").agg(F.count(F.lit(1)).alias("_left")).withColumn("_right", F.col("_left"))
+    left, right = in_blocks(
+        by_via.select("via", *via_cols, F.col("friend").alias("person"), *extra_l),
+        by_via.select("via", F.col("friend").alias("candidate"), *extra_r),
+        block_plan(sizes, "via", rows_per_block), "via")
     if ordered:
         keep = F.col("person") != F.col("candidate")
     else:
         keep = F.col("person") < F.col("candidate")
-    return left.join(right, ["via", "_salt"]).where(keep).drop("_salt")
+    return left.join(right, ["via", *BLOCKS]).where(keep).drop(*BLOCKS)
 
 
 def mirrored(pairs: DataFrame, a: str = "person", b: str = "candidate") -> DataFrame:

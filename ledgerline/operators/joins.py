@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.skew import replicate_salts, salt_plan, spread_salt, with_salts
+from ledgerline.operators.skew import BLOCKS, block_plan, in_blocks
 
 # Largest table broadcast to every task after a size check.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Rows of one key that meet as many of the other side in one join group.
+DEFAULT_ROWS_PER_BLOCK = 20_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
@@ -22,20 +25,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str, rows_per_salt: int = 200_000) -> DataFrame:
+def inner_join(left: DataFrame, right: DataFrame, on: str,
+               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Many-to-many inner equi-join; a key with m and n rows gives m * n rows.
 
-    Keys whose ``right`` rows exceed ``rows_per_salt`` are salted: their right rows spread over several join groups and
-    their left rows are copied to each group, so one key's product is
-    computed by many tasks. Null keys never match.
+    A key with more than ``rows_per_block`` rows on either side is cut into blocks
+    on both, and each pair of blocks is a join group of its own: no task gets
+    more than ``rows_per_block`` squared rows of one key to write at a time. Null
+    keys never match.
     """
-    left = left.where(F.col(on).isNotNull())
-    right = right.where(F.col(on).isNotNull())
-    plan = salt_plan(right, on, rows_per_salt)
-    r = with_salts(right, plan, on)
-    r = r.withColumn("_salt", spread_salt(right.columns)).drop("_salts")
-    lft = with_salts(left, plan, on).withColumn("_salt", replicate_salts()).drop("_salts")
-    return lft.join(r, [on, "_salt"], "inner").drop("_salt")
+    left, right = (side.where(F.col(on).isNotNull()) for side in (left, right))
+    sizes = (left.select(on, F.lit(1).alias("_left"), F.lit(0).alias("_right"))
+             .union(right.select(on, F.lit(0), F.lit(1)))
+             .groupBy(on).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right")))
+    left, right = in_blocks(left, right, block_plan(sizes, on, rows_per_block), on)
+    return left.join(right, [on, *BLOCKS]).drop(*BLOCKS)
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str,
@@ -67,15 +71,15 @@ def anti_join(big: DataFrame, small: DataFrame, on: str,
 
 
 def semi_join_reduced(small: DataFrame, big: DataFrame, on: str,
-                      rows_per_salt: int = 200_000) -> DataFrame:
+                      rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Inner join after cutting the big side down to the small side's keys.
 
     Only the small side's distinct keys are broadcast; the big side is filtered
-    in the scan stage, before its shuffle, and the join itself is the salted
+    in the scan stage, before its shuffle, and the join itself is the blocked
     many-to-many inner join.
     """
     reduced = semi_join(big, small, on)
-    return inner_join(small, reduced, on, rows_per_salt)
+    return inner_join(small, reduced, on, rows_per_block)
 
 
 def union_tagged(tables: dict[str, DataFrame], key: str, payload: dict[str, object]) -> DataFrame:

@@ -1,14 +1,16 @@
 """Hot-key handling shared by the joins and the pair expansion.
 
 A key that holds a large share of the rows would otherwise put all of them,
-and everything they produce, into one task. ``salt_plan`` finds every key above
-a row count and gives it a number of salts proportional to its rows. Rows of a
-hot key are then spread over that many join groups on the big side while the
-other side is copied once per salt.
+and everything they produce, into one task. ``block_plan`` finds every key above
+a row count on either side of a join and cuts both sides' rows of that key into
+blocks of about that many rows. Each left block then meets each right block in a
+join group of its own, so one group never holds more than two blocks, however
+large the key grows.
 
 The plan is stored before it is used, so both sides of a join see the same
-salts. Salts come from a hash of the row and of its input partition, never from
-a random number, so a retried task puts every row in the same group again.
+blocks. A row's block comes from a hash of the row and of its input partition,
+never from a random number, so a retried task puts every row in the same block
+again.
 """
 
 from __future__ import annotations
@@ -16,31 +18,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys whose salts are sent to every task; longer plans are joined by shuffle.
+# Hot keys whose block counts are sent to every task; longer plans are joined by shuffle.
 BROADCAST_KEYS = 100_000
 
+BLOCKS = ["_left_block", "_right_block"]
 
-def salt_plan(df: DataFrame, key: str | list[str], rows_per_salt: int) -> DataFrame:
-    """Every key with more than ``rows_per_salt`` rows, with its salt count ``_salts``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    salts = F.ceil(F.col("_rows") / F.lit(rows_per_salt)).cast("int")
-    plan = counts.where(F.col("_rows") > rows_per_salt).select(*keys, salts.alias("_salts")).checkpoint()
-    return F.broadcast(plan) if plan.count() <= BROADCAST_KEYS else plan
 
+def block_plan(sizes: DataFrame, key: str, rows_per_block: int) -> DataFrame:
+    """``(key, _left_blocks, _right_blocks)`` of every key that needs splitting.
+
+    ``sizes`` has one row per key with its rows on each side, ``_left`` and ``_right``.
+    """
+    def blocks(rows: str) -> Column:
+        return F.greatest(F.ceil(F.col(rows) / F.lit(rows_per_block)), F.lit(1)).cast("int").alias(f"{rows}_blocks")
 
-def with_salts(df: DataFrame, plan: DataFrame, key: str | list[str]) -> DataFrame:
-    """Attach ``_salts`` (1 for keys outside the plan) to every row."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.join(plan, keys, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
+    hot = sizes.where(F.greatest("_left", "_right") > rows_per_block)
+    plan = hot.select(key, blocks("_left"), blocks("_right")).checkpoint()
+    return F.broadcast(plan) if plan.count() <= BROADCAST_KEYS else plan
 
 
-def spread_salt(cols: list[Column | str]) -> Column:
-    """A deterministic salt in [0, _salts) from the given columns and input partition."""
-    parts = [F.col(c) if isinstance(c, str) else c for c in cols]
-    return F.pmod(F.xxhash64(*parts, F.spark_partition_id()), F.col("_salts")).cast("int")
+def in_blocks(left: DataFrame, right: DataFrame, plan: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the ``BLOCKS`` columns to join on beside ``key``.
 
+    Every row lies in one block of its own side and is copied to each block of the other.
+    """
+    def placed(df: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.coalesce(F.col(f"{side}_blocks"), F.lit(1)) for side in (own, other))
+        block = F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), own_blocks).cast("int")
+        return df.join(plan, key, "left").select(
+            *df.columns, block.alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"))
 
-def replicate_salts() -> Column:
-    """One row per salt value 0 .. _salts-1."""
-    return F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return placed(left, "_left", "_right"), placed(right, "_right", "_left")

@@ -16,9 +16,11 @@ from ledgerline.functions.text import render_record
 from ledgerline.operators.aggregates import last_value_per_key
 from ledgerline.operators.joins import anti_join, lookup_join
 from ledgerline.plans.sql_text import int_sql, split_sql
+from ledgerline.sources import attempts
 from ledgerline.sources.parsers import parse_dept_lines, parse_emp_lines, valid_dept_lines, valid_emp_lines
 from ledgerline.sources.sinks import write_lines, write_quarantine
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.text_files import scan_ordered_lines
 
 
 def _emp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +60,10 @@ def employee_department_lookup(spark: SparkSession, tables_dir: str) -> DataFram
 
 def employee_lookup_job(emp_lines: DataFrame, dept_lines: DataFrame, output_dir: str) -> None:
     """Write ``EmpJoinDep [Name=, Sex=, Age=, DepName=]`` lines and quarantine
-    the invalid lines of both files with their file and line_id."""
+    the invalid lines of both files with their file and line_id. An
+    ``output_dir`` that exists is left alone and fails the job."""
+    if attempts.exists(emp_lines.sparkSession, output_dir):
+        raise FileExistsError(f"output folder already exists: {output_dir}")
     emp = parse_emp_lines(emp_lines)
     dept = parse_dept_lines(dept_lines)
     bad = (emp.where(~F.col("valid")).select(F.lit("emp_lines").alias("file"), "line_id", "raw")
@@ -69,6 +74,11 @@ def employee_lookup_job(emp_lines: DataFrame, dept_lines: DataFrame, output_dir:
     write_lines(rows.orderBy("line_id"), [text], f"{output_dir}/joined")
 
 
+def employee_lookup_text_job(spark: SparkSession, employees: str, departments: str, output_dir: str) -> None:
+    """``employee_lookup_job`` from text files; the last line of a department in its file gives the name."""
+    employee_lookup_job(scan_ordered_lines(spark, employees), scan_ordered_lines(spark, departments), output_dir)
+
+
 def current_department_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current name per department number: the last valid line wins."""
     return current_names(_dept(spark, tables_dir))

@@ -18,6 +18,7 @@ from ledgerline.plans.sql_text import ADJ_CTE, PAIRS_CTE, utc_day_sql
 from ledgerline.sources import attempts
 from ledgerline.sources.sinks import write_lines
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.text_files import scan_delimited
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +74,15 @@ def recommend_friends_job(links: DataFrame, output: str, replace: bool = True,
     return target
 
 
+def recommend_friends_text_job(spark: SparkSession, source: str, output: str, replace: bool = True) -> str:
+    """``recommend_friends_job`` over tab-separated text files with two ids a line.
+
+    Later fields are ignored, as are lines with fewer than two; ids are not trimmed.
+    """
+    links = scan_delimited(spark, source, [("src", "string"), ("dst", "string")], on_bad="drop")
+    return recommend_friends_job(links, output, replace)
+
+
 def recommendations_folder(spark: SparkSession, output: str) -> str | None:
     """The newest completely written run of ``recommend_friends_job`` below ``output``."""
     return attempts.latest_complete(spark, output)
@@ -110,6 +120,27 @@ def friend_suggestions_top_10(spark: SparkSession, tables_dir: str) -> DataFrame
     return suggestions(_adj(spark, tables_dir), 10)
 
 
+def suggestion_backtest(links: DataFrame, cut: str, k: int = 10) -> DataFrame:
+    """``(rank, suggestions, hits, hit_rate)``: how often suggested people were linked later.
+
+    Suggestions come only from rows added before ``cut`` (UTC); a hit is a
+    suggestion whose two people a later row links, in either direction.
+    """
+    used = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("added_at").isNotNull())
+    at = F.to_utc_timestamp(F.lit(cut).cast("timestamp_ntz"), "UTC")
+    later = (adjacency(used.where(F.col("added_at") >= at))
+             .select("person", F.col("friend").alias("candidate"), F.lit(1).alias("_hit")))
+    ranked = suggestions(adjacency(used.where(F.col("added_at") < at)), k)
+    per_rank = ranked.join(later, ["person", "candidate"], "left").groupBy("rank").agg(
+        F.count(F.lit(1)).alias("suggestions"), F.count("_hit").alias("hits"))
+    return per_rank.withColumn("hit_rate", F.col("hits") / F.col("suggestions"))
+
+
+def friend_suggestion_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often suggested friends really became friends later, by rank of the suggestion."""
+    return suggestion_backtest(_links(spark, tables_dir), TRAINING_CUTOFF)
+
+
 def friend_suggestions_job(links: DataFrame, output: str, k: int = 10) -> None:
     """Write ``person<TAB>candidate`` suggestion lines in rank order per person."""
     ranked = suggestions(adjacency(links), k)
@@ -411,3 +442,17 @@ NEW_FRIENDSHIPS_PER_DAY_SQL = f"""WITH u AS (
   FROM friend_links WHERE src IS NOT NULL AND dst IS NOT NULL AND added_at IS NOT NULL
   GROUP BY 1, 2)
 SELECT {utc_day_sql('first_seen')} AS day, count(*) AS new_friendships FROM u GROUP BY 1"""
+
+FRIEND_SUGGESTION_BACKTEST_SQL = f"""WITH used AS (
+  SELECT src, dst, epoch_us(added_at) < epoch_us(TIMESTAMP '{TRAINING_CUTOFF}') AS known
+  FROM friend_links WHERE src IS NOT NULL AND dst IS NOT NULL AND added_at IS NOT NULL),
+adj AS (SELECT src AS person, dst AS friend FROM used WHERE known UNION SELECT dst, src FROM used WHERE known),
+later AS (SELECT src AS person, dst AS friend FROM used WHERE NOT known UNION SELECT dst, src FROM used WHERE NOT known),
+common AS (SELECT a.friend AS person, b.friend AS candidate, count(*) AS n_common
+           FROM adj a JOIN adj b USING (person) WHERE a.friend <> b.friend GROUP BY 1, 2),
+ranked AS (SELECT person, candidate, row_number() OVER (PARTITION BY person ORDER BY n_common DESC, candidate) AS rank
+           FROM common WHERE NOT EXISTS (FROM adj WHERE adj.person = common.person AND adj.friend = common.candidate))
+SELECT CAST(rank AS INTEGER) AS rank, count(*) AS suggestions, count(later.person) AS hits,
+       count(later.person) / count(*) AS hit_rate
+FROM ranked LEFT JOIN later ON later.person = ranked.person AND later.friend = ranked.candidate
+WHERE rank <= 10 GROUP BY rank"""

@@ -14,10 +14,12 @@ from ledgerline.operators.aggregates import agg_max
 from ledgerline.operators.ordering import top_n_distinct
 from ledgerline.operators.sketches import approx_quantiles
 from ledgerline.plans.sql_text import int_sql, trim_sql
+from ledgerline.sources import attempts
 from ledgerline.sources.parsers import parse_number_lines as parse_lines
 from ledgerline.sources.parsers import valid_numbers
 from ledgerline.sources.sinks import write_quarantine, write_values
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.text_files import scan_longs
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -71,6 +73,21 @@ def number_jobs(lines: DataFrame, output_dir: str, n: int = 100) -> None:
     write_values(top, "value", f"{output_dir}/top")
 
 
+def top_values_text_job(spark: SparkSession, source: str, output: str, n: int = 100, on_bad: str = "fail") -> None:
+    """Write the ``n`` largest distinct numbers of text files to one text file, largest first.
+
+    ``on_bad`` says what an unreadable line does: ``fail`` stops the job before it
+    writes, ``drop`` and ``null`` leave the line out. An ``output`` that exists is
+    left alone and fails the job.
+    """
+    if attempts.exists(spark, output):
+        raise FileExistsError(f"output folder already exists: {output}")
+    # Stored first, so that every line has been read before anything is written.
+    values = scan_longs(spark, source, on_bad).checkpoint()
+    top = top_n_distinct(values, "value", n, rank="rank").coalesce(1).sortWithinPartitions("rank")
+    write_values(top, "value", output)
+
+
 # ------------------------------------------------------------ DuckDB statements of the results
 
 _PARSED_CTE = f"""p AS (SELECT line_id, {int_sql(trim_sql('value'), 'BIGINT')} AS v FROM number_lines)"""

@@ -90,9 +90,9 @@ def _keyed(csv_lines: DataFrame) -> DataFrame:
 
 
 def small_side_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct keys of the small side's non-empty lines."""
-    keyed = _keyed(_lines(spark, tables_dir))
-    return keyed.where(F.col("side") == "small").select("key").distinct()
+    """The distinct first fields of the small side's lines; a line of commas only has none."""
+    small, _ = _sides(_lines(spark, tables_dir))
+    return small.where(F.col("key").isNotNull()).select("key").distinct()
 
 
 def big_side_semi_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ SEMI_JOIN_REDUCED_SQL = f"""WITH {_SIDES_CTE} SELECT k, a1, a2, b1, b2 FROM sm J
 
 PARSE_SEMI_JOIN_LINES_SQL = f"""WITH {_SIDES_CTE} SELECT path, line_no, side, n_fields, key, f2, f3 FROM r"""
 
-SMALL_SIDE_KEYS_SQL = f"""WITH {_SIDES_CTE} SELECT DISTINCT lead_key AS key FROM r WHERE side = 'small'"""
+SMALL_SIDE_KEYS_SQL = f"""WITH {_SIDES_CTE} SELECT DISTINCT key FROM r WHERE side = 'small' AND n_fields > 0"""
 
 BIG_SIDE_SEMI_FILTER_SQL = f"""WITH {_SIDES_CTE}
 SELECT path, line_no, lead_key AS key, f2 AS b1, f3 AS b2 FROM r

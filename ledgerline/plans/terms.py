@@ -79,6 +79,25 @@ def daily_top_5_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_per_group(per_day, ["day"], by_count(), 5).select("day", "rank", "term", "n")
 
 
+def daily_rising_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` non-empty terms of each UTC day that gained the most lines over the day before.
+
+    A term without lines on the day before counts as 0 there; only terms that
+    gained are ranked, ties by term. The day before is found in the term's own
+    days, so a term's rows meet once however many lines it has.
+    """
+    lines = _lines(spark, tables_dir).where(F.col("value").isNotNull() & F.col("logged_at").isNotNull())
+    per_day = (lines.select(utc_day("logged_at").alias("day"), term_of("value").alias("term"))
+               .where(F.col("term") != "")
+               .groupBy("day", "term").agg(F.count(F.lit(1)).alias("n")))
+    earlier = Window.partitionBy("term").orderBy("day")
+    follows = F.lag("day").over(earlier) == F.date_sub("day", 1)
+    rising = (per_day.withColumn("n_before", F.when(follows, F.lag("n").over(earlier)).otherwise(0))
+              .where(F.col("n") > F.col("n_before")))
+    ranked = top_k_per_group(rising, ["day"], [F.desc(F.col("n") - F.col("n_before")), F.asc("term")], k)
+    return ranked.select("day", "rank", "term", "n", "n_before")
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate of the number of distinct terms (HyperLogLog++)."""
     return approx_distinct(terms(_lines(spark, tables_dir)), "term", "distinct_terms")
@@ -125,6 +144,52 @@ def top_10_terms_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k(normalized_counts(_lines(spark, tables_dir)), by_count(), 10)
 
 
+def _edit_keys(term: Column) -> Column:
+    """What a term shares with every term one typing error away, as ``(edit, key)`` structs.
+
+    Terms that differ in one replaced character have that character's place and
+    the texts before and after it in common (``edit`` 0). A term with one character
+    more has the shorter term among its texts with one character removed
+    (``edit`` 1 for the term itself, 2 for those texts). Texts go by two 64-bit hashes.
+    """
+    def hashed(text: Column) -> list[Column]:
+        return [F.xxhash64(text), F.xxhash64(text, F.lit(1))]
+
+    def around(place: Column) -> Column:
+        before, after = F.substring(term, F.lit(1), place - 1), F.substring(term, place + 1, F.char_length(term))
+        return F.array(
+            F.struct(F.lit(0).alias("edit"), F.array(*hashed(before), *hashed(after), place.cast("long")).alias("key")),
+            F.struct(F.lit(2).alias("edit"), F.array(*hashed(F.concat(before, after))).alias("key")))
+
+    itself = F.array(F.struct(F.lit(1).alias("edit"), F.array(*hashed(term)).alias("key")))
+    return F.concat(itself, F.flatten(F.transform(F.sequence(F.lit(1), F.char_length(term)), around)))
+
+
+def spelling_suggestions(counts: DataFrame) -> DataFrame:
+    """``(term, n, suggestion, suggestion_n)``: the most frequent term one typing error away.
+
+    ``counts`` is ``(term, n)``. A typing error is one inserted, removed or replaced
+    code point. Only terms with more lines are suggested, ties go to the smallest
+    term. Terms are ranked once, so the best of all terms that share an edit is
+    their smallest rank, and no pairs are built.
+    """
+    ranked = with_position(counts, by_count(), "place").checkpoint()
+    keyed = ranked.select("place", F.inline(_edit_keys(F.col("term"))))
+    sharing = Window.partitionBy("key")
+    best = {edit: F.min(F.when(F.col("edit") == edit, F.col("place"))).over(sharing) for edit in range(3)}
+    other = F.when(F.col("edit") == 0, best[0]).when(F.col("edit") == 1, best[2]).otherwise(best[1])
+    nearest = (keyed.select("place", other.alias("better")).where(F.col("better") < F.col("place"))
+               .groupBy("place").agg(F.min("better").alias("better")))
+    suggested = ranked.select(F.col("place").alias("better"), F.col("term").alias("suggestion"), F.col("n").alias("suggestion_n"))
+    return (ranked.join(nearest, "place").join(suggested, "better").where(F.col("suggestion_n") > F.col("n"))
+            .select("term", "n", "suggestion", "suggestion_n"))
+
+
+def term_spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A "did you mean" table over normalised terms."""
+    return spelling_suggestions(normalized_counts(_lines(spark, tables_dir)))
+
+
 # ------------------------------------------------------------ lateness
 
 # Line ids per chunk when computing the running maximum of logged_at.
@@ -220,6 +285,15 @@ c AS (SELECT day, term, count(*) AS n FROM t WHERE term <> '' GROUP BY day, term
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, term) AS rn FROM c)
 SELECT day, CAST(rn AS INTEGER) AS rank, term, n FROM r WHERE rn <= 5"""
 
+DAILY_RISING_TERMS_SQL = f"""WITH t AS (
+  SELECT {utc_day_sql('logged_at')} AS day, {trim_sql('value')} AS term
+  FROM term_lines WHERE value IS NOT NULL AND logged_at IS NOT NULL),
+c AS (SELECT day, term, count(*) AS n FROM t WHERE term <> '' GROUP BY day, term),
+b AS (SELECT c.day, c.term, c.n, coalesce(p.n, 0) AS n_before
+      FROM c LEFT JOIN c AS p ON p.term = c.term AND p.day = c.day - 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n - n_before DESC, term) AS rn FROM b WHERE n > n_before)
+SELECT day, CAST(rn AS INTEGER) AS rank, term, n, n_before FROM r WHERE rn <= 10"""
+
 STREAMING_LATE_ARRIVALS_SQL = """WITH r AS (
   SELECT logged_at, max(logged_at) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
   FROM term_lines WHERE logged_at IS NOT NULL)

@@ -35,6 +35,17 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def scan_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``[line_id, line]``: every line with a ``line_id`` that sorts as the lines stand in the files.
+
+    Files count in the order of their names. A long file is read in several pieces;
+    ``line_id`` holds the file, where the piece starts and the row's number in it.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(path).select(place.alias("line_id"), F.col("value").alias("line"))
+
+
 def scan_delimited(spark: SparkSession, path: str, schema: list[tuple[str, str]], sep: str = "\t",
                    on_bad: str = "fail") -> DataFrame:
     """Split lines on ``sep`` (trailing empty fields dropped) into typed columns.

@@ -151,23 +151,23 @@ def test_resume_reuses_complete_count_table_and_rebuilds_partial(spark, scratch)
         ["x\t2", "y\t1", "z\t1"]
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_split_join_equals_plain_join(spark):
     left = spark.createDataFrame([("h", f"n{i}") for i in range(3)] + [("c", "m")], "id string, name string")
     right = spark.createDataFrame([("h", str(i)) for i in range(50)] + [("c", "z"), ("q", "w")],
                                   "id string, v string")
-    salted = inner_join(left, right, "id", rows_per_salt=4)
+    split = inner_join(left, right, "id", rows_per_block=4)
     plain = left.join(right, "id")
-    assert sorted(map(tuple, salted.select("id", "name", "v").collect())) == \
+    assert sorted(map(tuple, split.select("id", "name", "v").collect())) == \
         sorted(map(tuple, plain.select("id", "name", "v").collect()))
 
 
-def test_salted_pairs_equal_unsalted(spark):
+def test_split_pairs_equal_unsplit(spark):
     rows = [("hub", f"p{i}") for i in range(40)] + [("p1", "p2"), ("p2", "p3"), ("p3", "p3")]
     adj = adjacency(spark.createDataFrame(rows, "src string, dst string"))
-    salted = common_friend_pairs(adj, rows_per_salt=3)
-    plain = common_friend_pairs(adj, rows_per_salt=10_000)
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    assert salted.count() == sum(d * (d - 1) for d in [r.degree for r in
+    split = common_friend_pairs(adj, rows_per_block=3)
+    plain = common_friend_pairs(adj, rows_per_block=10_000)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    assert split.count() == sum(d * (d - 1) for d in [r.degree for r in
                                                        adj.groupBy("person").agg(F.count("*").alias("degree")).collect()])
 
 
@@ -224,9 +224,9 @@ def test_lookup_and_semi_joins_fall_back_to_shuffle_beyond_the_size_check(spark)
         sorted(i for i in range(40) if i % 4 != 3)
 
 
-def test_salted_join_spreads_copies_of_one_hot_row(spark):
+def test_split_join_spreads_copies_of_one_hot_row(spark):
     # A third of the right side is copies of one row with the hot key.
     right = spark.createDataFrame([("h", "x")] * 60 + [(f"k{i}", "y") for i in range(120)], "id string, v string")
     left = spark.createDataFrame([("h", "n1"), ("h", "n2"), ("k1", "m")], "id string, name string")
-    salted = inner_join(left, right.repartition(6), "id", rows_per_salt=10)
-    assert salted.count() == 2 * 60 + 1
+    split = inner_join(left, right.repartition(6), "id", rows_per_block=10)
+    assert split.count() == 2 * 60 + 1

@@ -30,6 +30,8 @@ CASES = {
     "friend_triangle_counts": (friends.friend_triangle_counts, friends.FRIEND_TRIANGLE_COUNTS_SQL),
     "friend_link_quarantine": (friends.friend_link_quarantine, friends.FRIEND_LINK_QUARANTINE_SQL),
     "new_friendships_per_day": (friends.new_friendships_per_day, friends.NEW_FRIENDSHIPS_PER_DAY_SQL),
+    "friend_suggestion_backtest": (friends.friend_suggestion_backtest, friends.FRIEND_SUGGESTION_BACKTEST_SQL),
+    "daily_rising_terms": (terms.daily_rising_terms, terms.DAILY_RISING_TERMS_SQL),
     "top_10_terms": (terms.top_10_terms, terms.TOP_10_TERMS_SQL),
     "term_frequency_table": (terms.term_frequency_table, terms.TERM_FREQUENCY_TABLE_SQL),
     "bottom_10_terms": (terms.bottom_10_terms, terms.BOTTOM_10_TERMS_SQL),

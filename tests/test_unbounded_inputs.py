@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import graph
+from ledgerline.operators import graph, skew
 from ledgerline.operators.joins import inner_join
 from ledgerline.plans import friends, text_pairs
 from ledgerline.streaming import incremental, jobs
@@ -46,7 +46,15 @@ def test_a_row_nine_days_late_counts_in_its_hour(spark, scratch):
 
 def test_every_hot_key_is_split(spark):
     rows = spark.range(3000).select((F.col("id") % 30).alias("k"), F.col("id").alias("v"))
-    assert inner_join(rows, rows.withColumnRenamed("v", "w"), "k", rows_per_salt=10).count() == 30 * 100 * 100
+    assert inner_join(rows, rows.withColumnRenamed("v", "w"), "k", rows_per_block=10).count() == 30 * 100 * 100
+
+
+def test_no_join_group_grows_with_a_hot_key(spark):
+    for size in (2_000, 8_000):
+        left = spark.range(size).select(F.lit("hub").alias("k"), "id")
+        sizes = left.groupBy("k").agg(F.count("id").alias("_left")).withColumn("_right", F.col("_left"))
+        for side in skew.in_blocks(left, left, skew.block_plan(sizes, "k", 500), "k"):
+            assert side.groupBy("k", *skew.BLOCKS).count().agg(F.max("count")).first()[0] < 700
 
 
 def test_a_batch_sent_again_after_a_later_one_changes_nothing(spark, scratch):
