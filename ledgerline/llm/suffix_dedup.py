@@ -12,6 +12,10 @@ its shorter substrings, and equal passages have equal names. A first exchange of
 names alone finds those that occur in more than one document; only text around
 such names is exchanged for the suffix arrays. Texts stay in compressed parts of
 bounded size, which the results are brought back to.
+
+A very common passage would fill its bucket with the text around all its places.
+Such a bucket is cut into slices with levels of their own. Only the first document
+with each suffix in a slice is still open then, and the slices compare those.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.packed import flat_bytes, text_parts
@@ -34,6 +38,8 @@ LENGTH = 50
 NAME_BYTES = 24
 # Text bytes for each of the buckets that names are dealt to.
 BUCKET_BYTES = 4 << 20
+# Stretches of text that a slice of a bucket gets; most buckets hold fewer.
+SLICE_STRETCHES = 1 << 19
 # Suffixes that are gathered before they get a suffix array.
 BATCH_SUFFIXES = 1 << 18
 
@@ -129,32 +135,38 @@ def _rows(packed: bytes) -> pa.RecordBatch:
 
 
 def _names_by_bucket(blocks: DataFrame, buckets: int) -> DataFrame:
-    """``(bucket, part, names)``: the different names of each part's passages, as sorted 32-bit values."""
-    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("names", pa.binary())])
+    """``(bucket, part, names, stretches)``: the different names of each part's passages, as sorted
+    32-bit values, and how many stretches of text have them."""
+    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("names", pa.binary()), ("stretches", pa.int64())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, packed in zip(batch.column("part").to_pylist(), batch.column("rows")):
-                _, names = _passage_names(*flat_bytes(_rows(packed.as_py()).column("text")))
-                names = np.unique(names[np.diff(names, prepend=names[:1] + np.uint64(1)) != 0])
-                found = [(b, part, np.unique(names[s].astype(np.uint32)).tobytes()) for b, s in _by_bucket(_bucket_of(names, buckets))]
+                starts, names = _passage_names(*flat_bytes(_rows(packed.as_py()).column("text")))
+                new = (np.diff(names, prepend=names[:1] + np.uint64(1)) != 0) | (np.diff(starts, prepend=-2) != 1)
+                names, times = np.unique(names[new], return_counts=True)
+                found = [(b, part, np.unique(names[s].astype(np.uint32)).tobytes(), int(times[s].sum()))
+                         for b, s in _by_bucket(_bucket_of(names, buckets))]
                 if found:
                     yield _batch(found, schema)
 
-    return blocks.select("part", "rows").mapInArrow(per_task, "bucket int, part long, names binary")
+    return blocks.select("part", "rows").mapInArrow(per_task, "bucket int, part long, names binary, stretches long")
 
 
 def _names_in_other_parts(named: DataFrame) -> DataFrame:
-    """``(part, shared)``: those of a part's names that another part has too."""
+    """``(bucket, part, shared, slices)``: those of a part's names that another part has too,
+    and how many slices their bucket is cut into."""
     def per_bucket(group: pa.Table) -> pa.Table:
         lists = [np.frombuffer(x.as_py(), np.uint32) for x in group.column("names")]
         names = np.sort(np.concatenate(lists))
         twice = np.unique(names[1:][names[1:] == names[:-1]])
         found = [own[_contains(twice, own)] for own in lists]
+        slices = sum(group.column("stretches").to_pylist()) // SLICE_STRETCHES + 1
         return pa.table({"bucket": group.column("bucket"), "part": group.column("part"),
-                         "shared": pa.array([x.tobytes() for x in found], pa.binary())})
+                         "shared": pa.array([x.tobytes() for x in found], pa.binary()),
+                         "slices": pa.array([slices] * len(found), pa.int32())})
 
-    return named.groupBy("bucket").applyInArrow(per_bucket, "bucket int, part long, shared binary")
+    return named.groupBy("bucket").applyInArrow(per_bucket, "bucket int, part long, shared binary, slices int")
 
 
 def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -169,12 +181,13 @@ def _doc_ids(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _shared_text(blocks: DataFrame, buckets: int) -> DataFrame:
-    """``(bucket, part, text, sizes, starts, ids)``: stretches whose passages share a name with another document.
+    """``(bucket, slice, part, text, sizes, starts, ids)``: stretches whose passages share a name with another document.
 
     A stretch is the text of neighbouring passages with the same name;
-    ``starts`` are places in the part's text, ``ids`` the documents.
+    ``starts`` are places in the part's text, ``ids`` the documents. ``slice`` is
+    -1 where all text with these names is in one group.
     """
-    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int64()),
+    schema = pa.schema([("bucket", pa.int32()), ("slice", pa.int32()), ("part", pa.int64()),
                         *((name, pa.binary()) for name in ("text", "sizes", "starts", "ids"))])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,8 +207,10 @@ def _shared_text(blocks: DataFrame, buckets: int) -> DataFrame:
                 apart = (names[order][1:] == names[order][:-1]) & (owner[order][1:] != owner[order][:-1])
                 here = np.unique(names[order][1:][apart])  # in several documents of this part
                 keep = np.zeros(len(names), bool)
-                bucket = _bucket_of(names, buckets)
+                bucket, slices = _bucket_of(names, buckets), {}
                 for one in shared or ():
+                    if one["slices"] > 1:
+                        slices[one["bucket"]] = ((part >> 32) + 7919 * (part & 0xFFFFFFFF)) % one["slices"]
                     values = np.frombuffer(one["shared"], np.uint32)
                     mine = slice(*np.searchsorted(bucket[order], [one["bucket"], one["bucket"] + 1]))
                     keep[order[mine]] = _contains(values, names[order[mine]].astype(np.uint32))
@@ -204,12 +219,12 @@ def _shared_text(blocks: DataFrame, buckets: int) -> DataFrame:
                 sizes, ids = end[chosen] - begin[chosen], _doc_ids(rows)[owner[chosen]]
                 offsets = np.concatenate(([0], np.cumsum(sizes)))
                 text = data[np.repeat(begin[chosen] - offsets[:-1], sizes) + np.arange(offsets[-1])]
-                found = [(b, part, *_pack(text[offsets[s.start]:offsets[s.stop]], sizes[s].astype(np.int32), begin[chosen][s], ids[s]))
+                found = [(b, slices.get(b, -1), part, *_pack(text[offsets[s.start]:offsets[s.stop]], sizes[s].astype(np.int32), begin[chosen][s], ids[s]))
                          for b, s in _by_bucket(bucket[chosen])]
                 if found:
                     yield _batch(found, schema)
 
-    return blocks.mapInArrow(per_task, "bucket int, part long, text binary, sizes binary, starts binary, ids binary")
+    return blocks.mapInArrow(per_task, "bucket int, slice int, part long, text binary, sizes binary, starts binary, ids binary")
 
 
 class SuffixLevels:
@@ -269,23 +284,42 @@ def _suffix_batches(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def _repeated_passages(shared: DataFrame) -> DataFrame:
-    """``(part, first, last)``: where passages start that an earlier document has, as ranges of places."""
-    def per_bucket(group: pa.Table) -> pa.Table:
+    """``(part, first, last, place)``: where passages start that an earlier document has.
+
+    That is, ranges of places, and single places where slices had to be compared.
+    """
+    schema = pa.schema([("part", pa.int64()), ("first", pa.binary()), ("last", pa.binary()),
+                        ("place", pa.int64()), ("suffix", pa.int64()), ("id", pa.int64())])
+    below = (1 << _PLACE_BITS) - 1
+
+    def per_slice(group: pa.Table) -> pa.Table:
         index, batches = SuffixLevels(), []
         for batch in _suffix_batches(group):
             index.add(*batch[:2])
             batches.append(batch)
-        places = np.sort(np.concatenate([where[index.earliest(names) < ids] for names, ids, where in batches]))
+        parts, found, out = group.column("part").to_numpy(), [], []
+        for names, ids, where in batches:
+            repeated = index.earliest(names) < ids
+            found.append(where[repeated])
+            if group.column("slice")[0].as_py() >= 0:
+                where, nothing = where[~repeated], pa.nulls(np.count_nonzero(~repeated), pa.binary())
+                out.append(pa.RecordBatch.from_arrays(
+                    [pa.array(parts[where >> _PLACE_BITS]), nothing, nothing, pa.array(where & below),
+                     pa.array(names[~repeated].view(np.int64)), pa.array(ids[~repeated])], schema=schema))
+        places = np.sort(np.concatenate(found))
         breaks = np.flatnonzero(np.diff(places, prepend=-2, append=-2) != 1)
         first, last = places[breaks[:-1]], places[breaks[1:] - 1]
-        parts, ranges = group.column("part").to_pylist(), []
-        for number, own in _by_bucket(first >> _PLACE_BITS):
-            below = (1 << _PLACE_BITS) - 1
-            ranges.append((parts[number], *_pack(first[own] & below, last[own] & below)))
-        schema = pa.schema([("part", pa.int64()), ("first", pa.binary()), ("last", pa.binary())])
-        return pa.Table.from_batches([_batch(ranges, schema)] if ranges else [], schema)
+        ranges = [(int(parts[number]), *_pack(first[own] & below, last[own] & below), None, None, None)
+                  for number, own in _by_bucket(first >> _PLACE_BITS)]
+        return pa.Table.from_batches(out + ([_batch(ranges, schema)] if ranges else []), schema)
 
-    return shared.groupBy("bucket").applyInArrow(per_bucket, "part long, first binary, last binary")
+    found = shared.groupBy("bucket", "slice").applyInArrow(
+        per_slice, "part long, first binary, last binary, place long, suffix long, id long")
+    # Ranges are settled: they have no suffix and only pass through, spread by their part.
+    same = Window.partitionBy(F.coalesce("suffix", F.xxhash64("part", "first")))
+    return (found.withColumn("least", F.min("id").over(same))
+            .where(F.col("suffix").isNull() | (F.col("least") < F.col("id")))
+            .select("part", "first", "last", "place"))
 
 
 def _marked_blocks(docs: DataFrame) -> DataFrame:
@@ -294,9 +328,9 @@ def _marked_blocks(docs: DataFrame) -> DataFrame:
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
     shared = (_names_in_other_parts(_names_by_bucket(blocks, buckets)).where(F.length("shared") > 0)
-              .groupBy("part").agg(F.collect_list(F.struct("bucket", "shared")).alias("shared")))
+              .groupBy("part").agg(F.collect_list(F.struct("bucket", "shared", "slices")).alias("shared")))
     candidates = _shared_text(blocks.select("part", "rows").join(shared, "part", "left"), buckets)
-    found = _repeated_passages(candidates).groupBy("part").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    found = _repeated_passages(candidates).groupBy("part").agg(F.collect_list(F.struct("first", "last", "place")).alias("found"))
     return blocks.join(found, "part", "left").select("rows", "found")
 
 
@@ -306,8 +340,9 @@ def _kept(packed: bytes, found: list[dict] | None) -> tuple[pa.RecordBatch, np.n
     data, at = flat_bytes(rows.column("text"))
     edge = np.zeros(len(data) + 1, np.int64)
     for one in found or ():
-        np.add.at(edge, _unpack(one["first"], np.int64), 1)
-        np.add.at(edge, _unpack(one["last"], np.int64) + LENGTH, -1)
+        single = one["place"] is not None
+        np.add.at(edge, one["place"] if single else _unpack(one["first"], np.int64), 1)
+        np.add.at(edge, (one["place"] if single else _unpack(one["last"], np.int64)) + LENGTH, -1)
     return rows, data, at, np.cumsum(edge[:-1]) == 0
 
 

@@ -144,6 +144,16 @@ def test_repeated_passages_equal_all_substrings(tables, odd_docs, no_docs):
     assert suffix_dedup.repeated_passage_digests(no_docs).count() == 0
 
 
+def test_slices_of_a_common_passage_find_the_same_repeats(spark, monkeypatch):
+    # Made-up texts around one passage that all of them share.
+    rows = [(i, f"{i * 7919 % 1000:>40} " + "a passage that every one of these documents has in common, word for word" + f" {i % 5:>60}")
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    want = plain_passages(texts(docs))
+    monkeypatch.setattr(suffix_dedup, "SLICE_STRETCHES", 50)
+    assert rows_of(suffix_dedup.repeated_passage_digests(docs)) == want
+
+
 def test_suffix_levels_merge_and_keep_the_smallest_id():
     rng, index, want = np.random.default_rng(3), suffix_dedup.SuffixLevels(), {}
     for batch in range(40):
