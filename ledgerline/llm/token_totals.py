@@ -8,7 +8,6 @@ all batches, so they never need a rewrite. A batch that is sent again changes no
 
 from __future__ import annotations
 
-from functools import reduce
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,10 @@ _ENTRY = "doc_id long, source string, lang string, tokenizer string, docs long,
 def _entries(spark: SparkSession, store: str) -> DataFrame:
     """The signed rows of all committed batches."""
     folders = [latest_complete(spark, f"{store}/{name}") for name in subfolders(spark, store, "batch=")]
-    written = [spark.read.schema(_ENTRY).parquet(folder) for folder in folders if folder]
-    return reduce(DataFrame.union, written, spark.createDataFrame([], _ENTRY))
+    written = [folder for folder in folders if folder]
+    if not written:
+        return spark.createDataFrame([], _ENTRY)
+    return spark.read.schema(_ENTRY).parquet(*written)  # one scan for all batches
 
 
 def commit_batch(store: str, batch: str, counted: DataFrame, deleted: DataFrame | None = None) -> bool:
