@@ -1,11 +1,12 @@
 """Finding licence notices with a positional index of rare words.
 
-Notices of known licences are indexed by word and position. In a document, the
-rarest of their words (by how many documents of the corpus have them) vote for
-a notice and for the place where it would begin; where several agree, the
-notice's key phrase must stand at its very place, and the share of its words
-found there is the score. A few short phrases are licence statements by themselves
-and are found wherever they stand.
+Each notice of a known licence has a key phrase. The rarest words of each key phrase
+(by how many documents of the corpus have them) are indexed with their position. In a
+document they vote for a notice and for the place where it would begin; where all
+agree, the whole key phrase must stand at its very place, and the share of the notice's
+words found there is the score. So a notice is found wherever its key phrase stands,
+whatever else the document says. A few short phrases are licence statements by
+themselves and are found wherever they stand.
 """
 
 from __future__ import annotations
@@ -45,9 +46,8 @@ NOTICES = [
     ("reserved", "all rights reserved", "all rights reserved"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 ]
-# Licence words that a document looks up, rarest first, and how many must agree on a notice's place.
-RARE_WORDS = 12
-AGREEING_WORDS = 3
+# Words of each key phrase that are looked up, rarest first; all must agree on the notice's place.
+RARE_WORDS = 3
 
 _BYTES = np.arange(256)
 GAPS = (_BYTES < 0x80) & ~np.isin(_BYTES, list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -73,14 +73,14 @@ def _stands_at(words: np.ndarray, owner: np.ndarray, phrase: np.ndarray) -> np.n
     return place
 
 
-def notice_words() -> np.ndarray:
-    """The hashes of all words in ``NOTICES``, in order."""
-    return np.unique(np.concatenate([_phrase(notice) for _, notice, _ in NOTICES]))
+def key_words() -> np.ndarray:
+    """The hashes of all words in the key phrases of ``NOTICES``, in order."""
+    return np.unique(np.concatenate([_phrase(key) for _, _, key in NOTICES]))
 
 
 def document_frequencies(docs: DataFrame) -> np.ndarray:
-    """For each of ``notice_words``, how many documents of the whole corpus have it."""
-    known = notice_words()
+    """For each of ``key_words``, how many documents of the whole corpus have it."""
+    known = key_words()
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(len(known), np.int64)
@@ -101,21 +101,23 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 class NoticeIndex:
-    """The notices' words with their notice and position, rarest words first."""
+    """The rarest words of each notice's key phrase, with their notice and position."""
 
     def __init__(self, frequencies: np.ndarray) -> None:
-        known = notice_words()
+        known = key_words()
         self.notices = [_phrase(notice) for _, notice, _ in NOTICES]
-        self.keys = []
-        for words, (_, _, key) in zip(self.notices, NOTICES):
+        self.keys, entries = [], []
+        for n, (words, (_, _, key)) in enumerate(zip(self.notices, NOTICES)):
             wanted = _phrase(key)
-            self.keys.append((int(_stands_at(words, np.zeros(len(words)), wanted)[0]), wanted))
-        self.known = known
-        self.rarity = np.argsort(np.argsort(frequencies, kind="stable"))
-        entries = np.array(sorted((int(np.searchsorted(known, w)), n, q) for n, words in enumerate(self.notices)
-                                  for q, w in enumerate(words)))
-        self.notice, self.position = entries[:, 1], entries[:, 2]
-        self.first = np.searchsorted(entries[:, 0], np.arange(len(known) + 1))
+            offset = int(_stands_at(words, np.zeros(len(words)), wanted)[0])
+            self.keys.append((offset, wanted))
+            rarest = np.argsort(frequencies[np.searchsorted(known, wanted)], kind="stable")[:RARE_WORDS]
+            entries += [(wanted[q], n, offset + int(q)) for q in rarest]
+        entries.sort()
+        hashes = np.array([word for word, _, _ in entries])
+        self.notice, self.position = np.array([entry[1:] for entry in entries]).T
+        self.known, first = np.unique(hashes, return_index=True)
+        self.first = np.append(first, len(entries))
 
     def find(self, words: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """``(text, notice, share of its words)`` for every notice found in the texts."""
@@ -123,16 +125,11 @@ class NoticeIndex:
         word = np.minimum(np.searchsorted(self.known, words), len(self.known) - 1)
         place = np.flatnonzero(self.known[word] == words)
         word = word[place]
-        # Of each text's different licence words only the rarest are looked up.
-        pairs, back = np.unique(owner[place] * len(self.known) + self.rarity[word], return_inverse=True)
-        text = pairs // len(self.known)
-        rank = np.arange(len(pairs)) - np.searchsorted(text, text)
-        place, word = place[rank[back] < RARE_WORDS], word[rank[back] < RARE_WORDS]
         sizes = self.first[word + 1] - self.first[word]
         entry = np.repeat(self.first[word] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         begin = np.repeat(place, sizes) - self.position[entry]
         votes, agreeing = np.unique((begin + len(words)) * len(NOTICES) + self.notice[entry], return_counts=True)
-        for vote in votes[agreeing >= AGREEING_WORDS].tolist():
+        for vote in votes[agreeing == RARE_WORDS].tolist():
             start, notice = vote // len(NOTICES) - len(words), vote % len(NOTICES)
             offset, key = self.keys[notice]
             if start + offset < 0 or start + offset + len(key) > len(words):

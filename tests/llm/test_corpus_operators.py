@@ -284,6 +284,20 @@ def test_licence_phrases_and_notices(tables, spark, odd_docs, no_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count() and licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_notices_do_not_push_each_other_out(spark):
+    # Files made up of several notices, alone and within a long text that has all their words.
+    every = [notice for _, notice, _ in licenses.NOTICES]
+    words = " ".join(sorted({word for notice in every for word in notice.split()}))
+    made = [" x ".join(every), f"{words} x {' x '.join(reversed(every))} x {words}", words]
+    made += [f"{a} x {b}" for a in every for b in every]
+    got = dict(licenses.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+               .select("doc_id", "labels").collect())
+    for i, text in enumerate(made):
+        stated = {label for label, _, key in licenses.NOTICES if f" {key} " in f" {text} "}
+        stated |= {label for phrase, label in licenses.PHRASES.items() if f" {phrase} " in f" {text} "}
+        assert got[i] == ",".join(sorted(stated))
+
+
 # URLs
 
 def test_url_rules_and_spelling(spark, tables):
