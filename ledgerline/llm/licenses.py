@@ -40,6 +40,22 @@ NOTICES = [
      "creative commons attribution sharealike"),
     ("gpl-2", "this program is licensed under the gnu general public license version 2", "gnu general public license version 2"),
     ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+              "public license as published by the free software foundation "
+              "either version 2 of the license or at your option any later version",
+     "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+              "public license as published by the free software foundation "
+              "version 2 of the license",
+     "gnu general public license as published by the free software foundation version 2"),
+    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+              "public license as published by the free software foundation "
+              "either version 3 of the license or at your option any later version",
+     "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+              "public license as published by the free software foundation "
+              "version 3 of the license",
+     "gnu general public license as published by the free software foundation version 3"),
     ("lgpl-3", "this library is licensed under the gnu lesser general public license version 3", "gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files", "permission is hereby granted free of charge to any person"),

@@ -298,6 +298,26 @@ def test_notices_do_not_push_each_other_out(spark):
         assert got[i] == ",".join(sorted(stated))
 
 
+def test_gpl_file_headers(spark):
+    header = """/*
+ * This program is free software{0} you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation{1}{2}
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */"""
+    later = " either version {} of the License, or\n * (at your option) any later version."
+    made = [header.format(";", ";", later.format(2)), header.format(":", ",", later.format(3)),
+            header.format(";", ";", " version 2 of the License."), header.format(":", ",", " version 3 of the License."),
+            header.format(":", ",", later.format(3)).replace("GNU General", "GNU Affero General")]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert rows_of(found.select("doc_id", "labels", "score")) == [
+        (0, "gpl-2", 1.0), (1, "gpl-3", 1.0), (2, "gpl-2", 1.0), (3, "gpl-3", 1.0), (4, "", 0.0)]
+
+
 # URLs
 
 def test_url_rules_and_spelling(spark, tables):
