@@ -18,8 +18,9 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline.llm.packed import text_parts
 from ledgerline.operators.components import component_stars
@@ -63,6 +64,18 @@ def _majority_bits(hashes: list[list[int]]) -> np.ndarray:
     return votes
 
 
+def _with_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """``rows`` with the ``fingerprint`` of their ``text`` in its place; it must be the last column."""
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches, "text", PART_BYTES):
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            votes = _majority_bits([_shingle_hashes(t or b"", shingle_words) for t in texts])
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:-1], pa.array(votes.view(np.int64))], [*part.schema.names[:-1], "fingerprint"])
+
+    return rows.mapInArrow(per_task, StructType([*rows.schema.fields[:-1], StructField("fingerprint", LongType())]))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, fingerprint)`` with the fingerprint's 64 bits in a signed long.
 
@@ -72,15 +85,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     have it. A null text or one without words has fingerprint zero. Rows are
     kept one for one, repeated rows and null ids included.
     """
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches, "text", PART_BYTES):
-            texts = part.column("text").cast(pa.binary()).to_pylist()
-            votes = _majority_bits([_shingle_hashes(t or b"", shingle_words) for t in texts])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(votes.view(np.int64))], ["doc_id", "fingerprint"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        per_task, "doc_id long, fingerprint long")
+    return _with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words)
 
 
 def _masks(max_bits: int, blocks: int) -> list[int]:
@@ -155,6 +160,14 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int | None
     return blocked.mapInArrow(per_task, "a long, b long").distinct()
 
 
+def _rooted(marked: DataFrame, row: Column, max_bits: int) -> DataFrame:
+    """``(fingerprint, first, root)``: the smallest ``row`` of each fingerprint, and the root of its group."""
+    prints = marked.groupBy("fingerprint").agg(F.min(row).alias("first")).checkpoint()
+    stars = component_stars(close_links(prints.select("fingerprint"), max_bits))
+    return prints.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``: each document's group of near copies.
@@ -165,11 +178,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     group too; it has a null id if it holds no other rows.
     """
     marked = fingerprints(docs, shingle_words).checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    stars = component_stars(close_links(prints.select("fingerprint"), max_bits))
-    rooted = prints.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(marked, F.col("doc_id"), max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return marked.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
@@ -178,12 +188,16 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                            max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with the smallest id of each near-duplicate group, all columns kept.
 
-    Of rows that repeat a ``doc_id`` one stays. Rows without an id cannot be told
-    apart and all stay.
+    Different texts that share a ``doc_id`` are documents of their own; of rows that
+    repeat both id and text one stays. Rows without an id cannot be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text_hash = "text_hash".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any column's name, so none has it
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    marked = _with_fingerprints(hashed.select(F.col("doc_id").cast("long"), text_hash, "text"), shingle_words)
+    known = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash))
+    first = (_rooted(marked, known, max_bits).groupBy("root").agg(F.min("first").alias("first"))
+             .where(F.col("first").isNotNull()).select("first.*"))
+    kept = hashed.join(first, ["doc_id", text_hash], "left_semi").dropDuplicates(["doc_id", text_hash])
     return kept.select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 

@@ -89,6 +89,15 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert simhash.keep_one_of_each_group(no_docs).count() == 0
 
 
+def test_different_texts_with_one_id_are_kept_apart(spark):
+    # Made-up texts: far apart unless they begin with the same letter.
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(400)) for letter in "abcd")
+    assert 0 < (plain_fingerprint(d) ^ plain_fingerprint(d + " d")).bit_count() <= 4
+    made = [(1, a), (5, a), (5, b), (5, c), (5, c), (7, b), (9, d), (9, d + " d")]
+    kept = rows_of(simhash.keep_one_of_each_group(spark.createDataFrame(made, "doc_id long, text string")))
+    assert kept[:3] == [(1, a), (5, b), (5, c)] and len(kept) == 4 and kept[3] in made[6:]
+
+
 # Byte-level BPE
 
 @pytest.fixture(scope="module")
