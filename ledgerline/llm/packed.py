@@ -46,8 +46,49 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[at[0]:at[-1]], at - at[0]
 
 
+def sections(data: np.ndarray, gaps: np.ndarray, overlap: int = 0,
+             max_bytes: int = PART_BYTES) -> Iterator[tuple[int, int, int]]:
+    """``(begin, fresh, end)``: one text in sections of about ``max_bytes`` that end between words.
+
+    After the first, a section begins with the last ``overlap`` words of those before it;
+    what is new in it starts at ``fresh``. An empty text is one empty section.
+    """
+    begin = fresh = 0
+    while True:
+        end = _next_gap(data, gaps, fresh + max_bytes)
+        yield begin, fresh, end
+        if end == len(data):
+            return
+        begin, fresh = _words_before(data, gaps, end, overlap), end
+
+
+def _next_gap(data: np.ndarray, gaps: np.ndarray, place: int, step: int = 1 << 12) -> int:
+    while place < len(data):
+        found = np.flatnonzero(gaps[data[place:place + step]])
+        if len(found):
+            return place + int(found[0])
+        place, step = place + step, 2 * step
+    return len(data)
+
+
+def _words_before(data: np.ndarray, gaps: np.ndarray, end: int, words: int, step: int = 1 << 12) -> int:
+    """Where the last ``words`` words before ``end`` begin."""
+    while words:
+        begin = max(end - step, 0)
+        inside = ~gaps[data[begin:end]]
+        starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+        if len(starts) >= words:
+            return begin + int(starts[-words])
+        if not begin:
+            return 0
+        step *= 2
+    return end
+
+
 #: For each byte, whether it is ASCII white space.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: For each byte, whether it is neither an ASCII letter or digit nor part of a non-ASCII character.
+MARKS = ~np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, 256, np.uint64)
