@@ -43,10 +43,3 @@ def group_sorted_values(df: DataFrame, first: str, second: str, values: str = "v
     if n:
         cols.append(F.count(F.lit(1)).alias(n))
     return df.groupBy(first).agg(*cols)
-
-
-def filter_group_size(df: DataFrame, key: str, member: str, min_size: int = 2,
-                      n: str = "n") -> DataFrame:
-    """Keys with at least ``min_size`` distinct members (a HAVING clause)."""
-    return (df.groupBy(key).agg(F.count_distinct(member).alias(n))
-            .where(F.col(n) >= min_size))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import component_stars
-from ledgerline.operators.skew import BLOCKS, block_plan, in_blocks
+from ledgerline.operators.skew import join_in_blocks
 
 # Friends in each of the blocks a hub's friend pairs are built from.
 DEFAULT_PAIR_ROWS_PER_BLOCK = 5_000
@@ -87,15 +87,14 @@ def common_friend_pairs(adj: DataFrame, rows_per_block: int = DEFAULT_PAIR_ROWS_
     extra_l = [F.col("degree").alias("person_degree")] if with_degrees else []
     extra_r = [F.col("degree").alias("candidate_degree")] if with_degrees else []
     sizes = by_via.groupBy("via").agg(F.count(F.lit(1)).alias("_left")).withColumn("_right", F.col("_left"))
-    left, right = in_blocks(
+    pairs = join_in_blocks(
         by_via.select("via", *via_cols, F.col("friend").alias("person"), *extra_l),
-        by_via.select("via", F.col("friend").alias("candidate"), *extra_r),
-        block_plan(sizes, "via", rows_per_block), "via")
+        by_via.select("via", F.col("friend").alias("candidate"), *extra_r), sizes, "via", rows_per_block)
     if ordered:
         keep = F.col("person") != F.col("candidate")
     else:
         keep = F.col("person") < F.col("candidate")
-    return left.join(right, ["via", *BLOCKS]).where(keep).drop(*BLOCKS)
+    return pairs.where(keep)
 
 
 def mirrored(pairs: DataFrame, a: str = "person", b: str = "candidate") -> DataFrame:

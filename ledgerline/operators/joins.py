@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.skew import BLOCKS, block_plan, in_blocks
+from ledgerline.operators.skew import join_in_blocks
 
 # Largest table broadcast to every task after a size check.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -25,21 +25,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str,
-               rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def inner_join(left: DataFrame, right: DataFrame, on: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+               sizes: DataFrame | None = None) -> DataFrame:
     """Many-to-many inner equi-join; a key with m and n rows gives m * n rows.
 
     A key with more than ``rows_per_block`` rows on either side is cut into blocks
     on both, and each pair of blocks is a join group of its own: no task gets
     more than ``rows_per_block`` squared rows of one key to write at a time. Null
-    keys never match.
+    keys never match. ``sizes`` (see ``join_in_blocks``) saves counting the keys
+    where a cheaper count is at hand.
     """
     left, right = (side.where(F.col(on).isNotNull()) for side in (left, right))
-    sizes = (left.select(on, F.lit(1).alias("_left"), F.lit(0).alias("_right"))
-             .union(right.select(on, F.lit(0), F.lit(1)))
-             .groupBy(on).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right")))
-    left, right = in_blocks(left, right, block_plan(sizes, on, rows_per_block), on)
-    return left.join(right, [on, *BLOCKS]).drop(*BLOCKS)
+    if sizes is None:
+        sizes = (left.select(on, F.lit(1).alias("_left"), F.lit(0).alias("_right"))
+                 .union(right.select(on, F.lit(0), F.lit(1)))
+                 .groupBy(on).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right")))
+    return join_in_blocks(left, right, sizes, on, rows_per_block)
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str,

@@ -94,20 +94,9 @@ def top_n_distinct(df: DataFrame, col: str, n: int = 100, rank: str | None = Non
     return top_k(kept, [F.desc(col)], n, rank)
 
 
-def sort_by_count_desc(counts: DataFrame, n: str = "n", term: str = "term") -> DataFrame:
-    """The whole frequency table, most frequent first, ties by term."""
-    return counts.orderBy(F.desc(n), F.asc(term))
-
-
-def secondary_sort(df: DataFrame, first: str, second: str, total: bool = True) -> DataFrame:
-    """Order by ``first`` then ``second``, duplicates kept.
-
-    With ``total=False`` the rows of one ``first`` share a partition and are
-    ordered inside it, the way one reducer per key range would see them.
-    """
-    if total:
-        return df.orderBy(F.asc(first), F.asc(second))
-    return df.repartition(first).sortWithinPartitions(first, second)
+def secondary_sort(df: DataFrame, first: str, second: str) -> DataFrame:
+    """Order by ``first`` then ``second``, duplicates kept."""
+    return df.orderBy(F.asc(first), F.asc(second))
 
 
 def text_pair_order(first: str, second: str, descending: bool = False) -> list[Column]:

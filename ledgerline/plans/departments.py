@@ -62,8 +62,7 @@ def employee_lookup_job(emp_lines: DataFrame, dept_lines: DataFrame, output_dir:
     """Write ``EmpJoinDep [Name=, Sex=, Age=, DepName=]`` lines and quarantine
     the invalid lines of both files with their file and line_id. An
     ``output_dir`` that exists is left alone and fails the job."""
-    if attempts.exists(emp_lines.sparkSession, output_dir):
-        raise FileExistsError(f"output folder already exists: {output_dir}")
+    attempts.require_absent(emp_lines.sparkSession, output_dir)
     emp = parse_emp_lines(emp_lines)
     dept = parse_dept_lines(dept_lines)
     bad = (emp.where(~F.col("valid")).select(F.lit("emp_lines").alias("file"), "line_id", "raw")

@@ -57,7 +57,7 @@ def friend_recommendation_hub_capped(spark: SparkSession, tables_dir: str,
     return recommend(_links(spark, tables_dir).select("src", "dst"), cap)
 
 
-def recommend_friends_job(links: DataFrame, output: str, replace: bool = True,
+def recommend_friends_job(links: DataFrame, output: str, replace: bool = False,
                           cap: int | None = None) -> str:
     """Write ``person<TAB>candidate`` lines and return the folder holding them.
 
@@ -67,14 +67,14 @@ def recommend_friends_job(links: DataFrame, output: str, replace: bool = True,
     fails before writing anything when ``output`` already exists.
     """
     spark = links.sparkSession
-    if not replace and attempts.exists(spark, output):
-        raise FileExistsError(f"output folder already exists: {output}")
+    if not replace:
+        attempts.require_absent(spark, output)
     target = attempts.fresh_attempt(output)
     write_lines(recommend(links, cap), ["person", "candidate"], target)
     return target
 
 
-def recommend_friends_text_job(spark: SparkSession, source: str, output: str, replace: bool = True) -> str:
+def recommend_friends_text_job(spark: SparkSession, source: str, output: str, replace: bool = False) -> str:
     """``recommend_friends_job`` over tab-separated text files with two ids a line.
 
     Later fields are ignored, as are lines with fewer than two; ids are not trimmed.
@@ -217,8 +217,8 @@ def link_scores(links: DataFrame, cutoff: str = TRAINING_CUTOFF, inner_days: int
     linked in it. The model is learned from the training graph alone: features
     from links before ``cutoff - inner_days``, labels from the links between
     that instant and ``cutoff``. A logistic regression over the pair features
-    gives ``score`` (the probability of a link). If the earlier links hold no pair
-    to learn from, ``score`` rises with the number of shared friends. ``label``
+    gives ``score`` (the probability of a link). If the earlier links hold no pairs of
+    both labels to learn from, ``score`` rises with the number of shared friends. ``label``
     (1 when linked after ``cutoff``) is attached only after scoring.
     """
     from pyspark.ml.classification import LogisticRegression
@@ -233,7 +233,7 @@ def link_scores(links: DataFrame, cutoff: str = TRAINING_CUTOFF, inner_days: int
                       train_rows.where(F.col("added_at") >= inner_at))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     current, later = pair_features(train_rows), used.where(F.col("added_at") >= at)
-    if inner.isEmpty():
+    if inner.select("label").distinct().count() < 2:
         shared = F.col("n_common") / (F.col("n_common") + 1)
         return _labelled(graph.mirrored(current.select("person", "candidate", "n_common", shared.alias("score"))), later)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50).fit(assemble.transform(inner))

@@ -80,8 +80,7 @@ def top_values_text_job(spark: SparkSession, source: str, output: str, n: int =
     writes, ``drop`` and ``null`` leave the line out. An ``output`` that exists is
     left alone and fails the job.
     """
-    if attempts.exists(spark, output):
-        raise FileExistsError(f"output folder already exists: {output}")
+    attempts.require_absent(spark, output)
     # Stored first, so that every line has been read before anything is written.
     values = scan_longs(spark, source, on_bad).checkpoint()
     top = top_n_distinct(values, "value", n, rank="rank").coalesce(1).sortWithinPartitions("rank")

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import bucket_of, compare_pairs
 from ledgerline.operators.aggregates import group_sorted_values
-from ledgerline.operators.ordering import top_k_per_group, with_position
+from ledgerline.operators.joins import lookup_join
+from ledgerline.operators.ordering import secondary_sort, top_k_per_group, with_position
 from ledgerline.plans.sql_text import int_sql
+from ledgerline.sources import attempts
 from ledgerline.sources.parsers import parse_pair_lines as parse_lines
 from ledgerline.sources.parsers import valid_pairs
 from ledgerline.sources.sinks import write_lines, write_quarantine, write_sorted_buckets
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.text_files import scan_int_pairs, scan_ordered_lines
 
 # Line ids per chunk when comparing each line with the previous valid one.
 ORDER_CHECK_CHUNK = 1_000_000
@@ -43,7 +46,7 @@ def secondary_sort_job(lines: DataFrame, output_dir: str) -> None:
     order) and the quarantine of invalid lines."""
     parsed = parse_lines(lines)
     write_quarantine(parsed.where(~F.col("valid")).select("line_id", "raw"), f"{output_dir}/quarantine")
-    ordered = parsed.where(F.col("valid")).select("first", "second").orderBy("first", "second")
+    ordered = secondary_sort(parsed.where(F.col("valid")).select("first", "second"), "first", "second")
     write_lines(ordered, ["first", "second"], f"{output_dir}/sorted")
 
 
@@ -58,6 +61,28 @@ def pair_bucket_job(lines: DataFrame, output: str, n: int = 3) -> None:
     write_sorted_buckets(valid_pairs(lines), "first", "second", n, output)
 
 
+def pair_bucket_text_job(spark: SparkSession, source: str, output_dir: str, n: int = 3) -> None:
+    """Sort the integer pairs of text files into one file for each of ``n`` buckets that has any.
+
+    The files lie in ``buckets/bucket=<b>`` folders, ordered by first, then second; all
+    lines of one first number share a file. Lines that hold no pair go to ``quarantine``. An
+    ``output_dir`` that exists is left alone and fails the job.
+    """
+    attempts.require_absent(spark, output_dir)
+    pairs = scan_int_pairs(spark, source, on_bad="null")
+    write_quarantine(pairs.where(~F.col("valid")).select("value"), f"{output_dir}/quarantine")
+    write_sorted_buckets(pairs.where("valid"), "first", "second", n, f"{output_dir}/buckets")
+
+
+def read_buckets(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``[bucket, pos, line]``: the lines that ``pair_bucket_text_job`` wrote, by their number in their file."""
+    lines = scan_ordered_lines(spark, f"{output_dir}/buckets").withColumn(
+        "bucket", F.regexp_extract("line_id.file", r"/bucket=(\d+)/", 1).cast("int"))
+    numbered = with_position(lines, [F.asc("bucket"), F.asc("line_id")])
+    first = numbered.groupBy("bucket").agg(F.min("pos").alias("_first"))
+    return lookup_join(numbered, first, "bucket").select("bucket", (F.col("pos") - F.col("_first") + 1).alias("pos"), "line")
+
+
 def pair_value_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per first value: all second values ascending, duplicates kept, and their number."""
     pairs = valid_pairs(_lines(spark, tables_dir))

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import field, split_fields
+from ledgerline.operators.aggregates import distinct_keys
 from ledgerline.operators.joins import bounded_broadcast, inner_join, semi_join
 from ledgerline.plans.sql_text import split_sql
-from ledgerline.sources.parsers import leading_key, route_by_path, route_semi_join_lines, SEMI_JOIN_RULES
+from ledgerline.sources import attempts
+from ledgerline.sources.parsers import (leading_key, route_by_path, route_semi_join_lines, routed_key_sizes,
+                                        SEMI_JOIN_RULES)
 from ledgerline.sources.sinks import write_lines, write_quarantine
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.text_files import scan_routed_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +60,8 @@ def reduced_join(csv_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     short = filtered.where(F.col("n_fields") < 3).select("path", "line_no", F.col("k").alias("key"))
     usable_big = filtered.where(F.col("n_fields") >= 3).select(
         "k", F.col("f2").alias("b1"), F.col("f3").alias("b2"), "path", "line_no")
-    rows = inner_join(usable_small, usable_big, "k").select("k", "a1", "a2", "b1", "b2")
+    sizes = routed_key_sizes(csv_lines, ",", SEMI_JOIN_RULES, "k", "small", "big")
+    rows = inner_join(usable_small, usable_big, "k", sizes=sizes).select("k", "a1", "a2", "b1", "b2")
     return rows, short
 
 
@@ -78,6 +83,15 @@ def semi_join_job(csv_lines: DataFrame, output_dir: str) -> None:
     write_lines(rows, ["k", "a1", "a2", "b1", "b2"], f"{output_dir}/joined")
 
 
+def semi_join_text_job(spark: SparkSession, source: str, output_dir: str) -> None:
+    """``semi_join_job`` over a mixed folder of comma-separated text files, told apart by their paths.
+
+    An ``output_dir`` that exists is left alone and fails the job.
+    """
+    attempts.require_absent(spark, output_dir)
+    semi_join_job(scan_routed_lines(spark, source, SEMI_JOIN_RULES), output_dir)
+
+
 def _keyed(csv_lines: DataFrame) -> DataFrame:
     """Non-empty routed lines with the text before their first comma as key,
     and fields 2 and 3 after dropping trailing empty fields."""
@@ -92,7 +106,7 @@ def _keyed(csv_lines: DataFrame) -> DataFrame:
 def small_side_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct first fields of the small side's lines; a line of commas only has none."""
     small, _ = _sides(_lines(spark, tables_dir))
-    return small.where(F.col("key").isNotNull()).select("key").distinct()
+    return distinct_keys(small.where(F.col("key").isNotNull()), "key")
 
 
 def big_side_semi_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ from ledgerline.functions.text import parse_integer, trim_control
 from ledgerline.operators.joins import inner_join, union_tagged
 from ledgerline.operators.ordering import top_k
 from ledgerline.plans.sql_text import int_sql, split_sql, trim_sql
-from ledgerline.sources.parsers import route_stat_lines
+from ledgerline.sources import attempts
+from ledgerline.sources.parsers import route_stat_lines, routed_key_sizes, STAT_RULES
 from ledgerline.sources.sinks import write_lines
 from ledgerline.sources.tables import read_table
+from ledgerline.sources.text_files import scan_routed_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +37,8 @@ def sides(stat_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def joined(stat_lines: DataFrame) -> DataFrame:
     """``[id, name, statyear, num]``: one row per pair of an a line and a b line with equal id."""
     a, b = sides(stat_lines)
-    return inner_join(a, b, "id").select("id", "name", "statyear", "num")
+    sizes = routed_key_sizes(stat_lines, "\t", STAT_RULES, "id", "a", "b")
+    return inner_join(a, b, "id", sizes=sizes).select("id", "name", "statyear", "num")
 
 
 def route_stat_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +58,15 @@ def reduce_side_join_job(stat_lines: DataFrame, output: str) -> None:
     write_lines(rows, ["id", value], output)
 
 
+def reduce_side_join_text_job(spark: SparkSession, source: str, output: str) -> None:
+    """``reduce_side_join_job`` over a mixed folder of text files, told apart by their paths.
+
+    An ``output`` that exists is left alone and fails the job.
+    """
+    attempts.require_absent(spark, output)
+    reduce_side_join_job(scan_routed_lines(spark, source, STAT_RULES), output)
+
+
 def tagged_stat_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both tables stacked as ``(id, source, payload)``; selecting a source recovers it."""
     routed = route_stat_lines(_lines(spark, tables_dir))

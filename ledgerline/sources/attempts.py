@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` exists; for jobs to call before they write anything."""
+    if exists(spark, path):
+        raise FileExistsError(f"output folder already exists: {path}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a completely written Spark output (its _SUCCESS marker)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

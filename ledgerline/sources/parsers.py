@@ -240,6 +240,16 @@ def leading_key(line: Column, sep: str) -> Column:
     return F.substring_index(line, sep, 1)
 
 
+def routed_key_sizes(lines: DataFrame, sep: str, rules: list[tuple[str, str]], key: str, left: str, right: str) -> DataFrame:
+    """``(key, _left, _right)``: the lines on each of two sides by the text before the first separator.
+
+    Counts every line of a side, short ones included, without splitting any into fields.
+    """
+    side = route_by_path(F.col("path"), rules)
+    return (lines.where(side.isNotNull()).groupBy(leading_key(F.col("line"), sep).alias(key))
+            .agg(F.count_if(side == left).alias("_left"), F.count_if(side == right).alias("_right")))
+
+
 # ---------------------------------------------------------------- search terms
 
 def term_of(value: Column | str) -> Column:

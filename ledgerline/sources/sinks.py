@@ -55,16 +55,6 @@ def write_quarantine(rows: DataFrame, path: str, mode: str = "errorifexists") ->
     rows.write.mode(mode).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    return attempts.exists(spark, path)
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a completely written Spark output (its _SUCCESS marker)."""
-    return attempts.is_complete(spark, path)
-
-
 def stage_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Save an intermediate table below ``path`` and continue from the saved copy, which is kept.
 

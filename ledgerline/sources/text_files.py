@@ -84,11 +84,14 @@ def scan_longs(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFram
 
 
 def scan_int_pairs(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFrame:
-    """``[first: int, second: int]``: two whitespace-separated integers; a missing token is 0."""
+    """``[first: int, second: int]``: two whitespace-separated integers; a missing token is 0.
+
+    With ``on_bad="null"`` there are also ``valid`` and the whole line as ``value``.
+    """
     lines = scan_lines(spark, path).withColumn("line_id", F.lit(None).cast("bigint"))
     parsed = parsers.parse_pair_lines(lines, "value", "line_id").withColumnRenamed("raw", "value")
     parsed = _apply_on_bad(parsed, F.col("valid"), on_bad, "pair")
-    return parsed.select("first", "second")
+    return parsed.select("first", "second", *(["valid", "value"] if on_bad == "null" else []))
 
 
 def scan_tagged_files(spark: SparkSession, path: str, rules: list[tuple[str, str]]) -> DataFrame:
@@ -101,3 +104,12 @@ def scan_tagged_files(spark: SparkSession, path: str, rules: list[tuple[str, str
              .select("value", F.col("_metadata.file_path").alias("file_path")))
     tagged = lines.select(route_by_path(F.col("file_path"), rules).alias("source"), "file_path", "value")
     return tagged.where(F.col("source").isNotNull())
+
+
+def scan_routed_lines(spark: SparkSession, path: str, rules: list[tuple[str, str]]) -> DataFrame:
+    """``[path, line_no, line]``: the lines of a mixed folder that ``rules`` route, as the line parsers take them.
+
+    ``line_no`` orders the lines of one file as they stand there; it isn't their number.
+    """
+    return scan_tagged_files(spark, path, rules).select(
+        F.col("file_path").alias("path"), F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgerline.plans import departments, friends, numbers, terms
+from ledgerline.plans import departments, friends, numbers, pairs, semi_join, stat_join, terms
 from ledgerline.sources.text_files import scan_ordered_lines
 from ledgerline.streaming import incremental
 
@@ -36,11 +36,11 @@ def test_lines_keep_their_order_when_a_file_is_read_in_pieces(spark, scratch):
 def test_friends_from_text_to_text(spark, scratch):
     source = write(scratch, "in", "a\tb\tlater\r\nb\tc\rb\ta\nalone\n\tb\n")
     friends.recommend_friends_text_job(spark, source, f"{scratch}/out")
-    friends.recommend_friends_text_job(spark, source, f"{scratch}/out")
+    friends.recommend_friends_text_job(spark, source, f"{scratch}/out", replace=True)
     newest = friends.recommendations_folder(spark, f"{scratch}/out")
     assert lines(spark, newest) == ["\ta", "\tc", "a\t", "a\tc", "c\t", "c\ta"]
     with pytest.raises(FileExistsError):
-        friends.recommend_friends_text_job(spark, source, f"{scratch}/out", replace=False)
+        friends.recommend_friends_text_job(spark, source, f"{scratch}/out")
     assert friends.recommendations_folder(spark, f"{scratch}/out") == newest
 
 
@@ -67,6 +67,48 @@ def test_last_department_line_names_the_employees(spark, scratch):
         departments.employee_lookup_text_job(spark, staff, units, f"{scratch}/out")
 
 
+def test_mixed_folder_joins_from_text_to_text(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    write(f"{scratch}/in", "tb_a", "1\tNorth\r\n1\tNorte\n\n2\n3\tWest\n")
+    write(f"{scratch}/in", "tb_b/2010", "1\t2010\t5\textra\r1\t2010\t5\n2\t2010\t\n 1\t2010\t7\n")
+    write(f"{scratch}/in", "notes", "1\t2010\t9\n")
+    stat_join.reduce_side_join_text_job(spark, f"{scratch}/in", f"{scratch}/out")
+    assert lines(spark, f"{scratch}/out") == ["1\t Norte 2010 5"] * 2 + ["1\t North 2010 5"] * 2
+    with pytest.raises(FileExistsError):
+        stat_join.reduce_side_join_text_job(spark, f"{scratch}/in", f"{scratch}/out")
+
+
+def test_comma_folder_joins_from_text_to_text(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    write(f"{scratch}/in", "a.txt.d", "k1,Ann,\"gold\"\r\nk1,Al\nk2,Bo,tin\n\n k3,Cy,tin\n")
+    write(f"{scratch}/in", "b.txt.d", "k1,7,open,more\nk1,8\nk3,9,open\nk9\n")
+    write(f"{scratch}/in", "other", "k1,7,open\n")
+    semi_join.semi_join_text_job(spark, f"{scratch}/in", f"{scratch}/out")
+    assert lines(spark, f"{scratch}/out/joined") == ["k1\tAnn\t\"gold\"\t7\topen"]
+    short = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert sorted((os.path.basename(os.path.dirname(r.path)), r.key) for r in short) == [("a.txt.d", "k1"), ("b.txt.d", "k1")]
+    with pytest.raises(FileExistsError):
+        semi_join.semi_join_text_job(spark, f"{scratch}/in", f"{scratch}/out")
+
+
+def test_pairs_go_to_one_ordered_file_per_bucket(spark, scratch):
+    source = write(scratch, "in", "".join(f"{i % 7 - 3}\t{-i}\r\n" for i in range(60)) + "\n  \n5 x\n9999999999\n4\n4 4 four\n")
+    pairs.pair_bucket_text_job(spark, source, f"{scratch}/out")
+    kept = [(i % 7 - 3, -i) for i in range(60)] + [(0, 0), (0, 0), (4, 0), (4, 4)]
+    want = {b: [f"{a}\t{c}" for a, c in sorted(kept) if abs(a * 127) % 3 == b] for b in range(3)}
+    got = {}
+    for row in pairs.read_buckets(spark, f"{scratch}/out").orderBy("bucket", "pos").collect():
+        got.setdefault(row.bucket, []).append(row.line)
+        assert row.pos == len(got[row.bucket])
+    assert got == want
+    for bucket in want:
+        files = os.listdir(f"{scratch}/out/buckets/bucket={bucket}")
+        assert sum(name.startswith("part-") for name in files) == 1
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()) == ["5 x", "9999999999"]
+    with pytest.raises(FileExistsError):
+        pairs.pair_bucket_text_job(spark, source, f"{scratch}/out")
+
+
 def test_folded_counts_stay_exact(spark, scratch):
     first, second, third = (spark.createDataFrame([(t,) for t in batch], "value string") for batch in ("aab", "bc", "a"))
     incremental.compact_term_counts(spark, scratch)

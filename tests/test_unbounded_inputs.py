@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import graph, skew
-from ledgerline.operators.joins import inner_join
+from ledgerline.operators.joins import inner_join, semi_join_reduced
 from ledgerline.plans import friends, text_pairs
 from ledgerline.streaming import incremental, jobs
 
@@ -53,10 +54,51 @@ def test_no_join_group_grows_with_a_hot_key(spark):
     for size in (2_000, 8_000):
         left = spark.range(size).select(F.lit("hub").alias("k"), "id")
         sizes = left.groupBy("k").agg(F.count("id").alias("_left")).withColumn("_right", F.col("_left"))
-        for side in skew.in_blocks(left, left, skew.block_plan(sizes, "k", 500), "k"):
+        for side in skew.in_blocks(left, left, skew.hot_keys(sizes, "k", 500), "k"):
             assert side.groupBy("k", *skew.BLOCKS).count().agg(F.max("count")).first()[0] < 700
 
 
+@pytest.fixture()
+def long_plan(spark, monkeypatch):
+    """Look up every hot key by shuffle, without merging the small partitions of a test."""
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_long_plan_brings_no_hot_key_together(spark, long_plan):
+    rows = spark.range(8_000).select((F.col("id") % 2).alias("k"), "id")
+    sizes = rows.groupBy("k").agg(F.count("id").alias("_left")).withColumn("_right", F.col("_left"))
+    for side in skew.in_blocks(rows, rows, skew.hot_keys(sizes, "k", 1_000), "k"):
+        # The lookup leaves each row where its slice was read.
+        per_task = side.where("_left_block = _right_block").groupBy("k", F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < 2_000
+        assert side.groupBy("k", *skew.BLOCKS).count().agg(F.max("count")).first()[0] < 1_300
+
+
+def test_results_stay_the_same_with_a_long_plan(spark, long_plan):
+    rows = spark.range(900).select((F.col("id") % 3).alias("k"), "id")
+    others = rows.withColumnRenamed("id", "other")
+    plain = sorted(map(tuple, rows.join(others, "k").collect()))
+    assert sorted(map(tuple, inner_join(rows, others, "k", rows_per_block=50).collect())) == plain
+    assert sorted(map(tuple, semi_join_reduced(rows, others, "k", rows_per_block=50).collect())) == plain
+    links = spark.createDataFrame([(f"{i % 7}", f"{i % 31}") for i in range(300)], "src string, dst string")
+    adj = graph.adjacency(links)
+    few, many = (sorted(map(tuple, graph.friend_pairs(adj, rows_per_block=n).collect())) for n in (3, 5_000))
+    assert few == many and few
+
+
+def test_pairs_are_scored_by_shared_friends_when_no_one_was_linked_in_the_week_before(spark):
+    at = dt.datetime(2026, 3, 1)
+    links = spark.createDataFrame([(a, b, at) for a, b in ("ab", "bc", "cd", "da", "de", "ef")],
+                                  "src string, dst string, added_at timestamp")
+    scores = {(r.person, r.candidate): r.score for r in friends.link_scores(links).collect()}
+    assert scores["a", "c"] > scores["a", "e"] > 0
+
+
 def test_a_batch_sent_again_after_a_later_one_changes_nothing(spark, scratch):
     first = spark.createDataFrame([("a", "b")], "src string, dst string")
     second = spark.createDataFrame([("b", "c")], "src string, dst string")
