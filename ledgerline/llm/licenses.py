@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packed import MARKS, flat_bytes, span_hashes, text_parts, word_spans
+from ledgerline.llm.packed import MARKS, flat_bytes, text_parts, word_hashes
 from ledgerline.sources.tables import read_table
 
 # Phrases that state a licence by themselves, with its label.
@@ -68,9 +68,7 @@ RARE_WORDS = 3
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all texts' words in order, A-Z lower-cased, and the words of each text."""
-    data, at = flat_bytes(texts)
-    starts, ends, counts = word_spans(data, at, MARKS)
-    return span_hashes(data, starts, ends, fold_case=True), counts
+    return word_hashes(*flat_bytes(texts), MARKS, fold_case=True)
 
 
 def _phrase(text: str) -> np.ndarray:

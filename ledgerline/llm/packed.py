@@ -28,6 +28,7 @@ def text_parts(batches: Iterable[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start, before = stop, int(ends[stop - 1])
+    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +124,28 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def word_hashes(data: np.ndarray, at: np.ndarray, gaps: np.ndarray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, counts)``: hashes of all texts' words in order, and how many each text has.
+
+    Memory beyond the text itself is 8 bytes for each word: one long text is hashed in sections.
+    """
+    if len(at) != 2:
+        starts, ends, counts = word_spans(data, at, gaps)
+        return span_hashes(data, starts, ends, fold_case), counts
+    found = []
+    for _, fresh, end in sections(data, gaps):
+        starts, ends, _ = word_spans(data[fresh:end], np.array([0, end - fresh]), gaps)
+        found.append(span_hashes(data[fresh:end], starts, ends, fold_case))
+    return np.concatenate(found), np.array([sum(map(len, found))])
+
+
+def count_bytes(data: np.ndarray, at: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """For each text, how many of its bytes ``kind[byte]`` marks."""
+    if len(at) == 2:
+        return np.array([sum(np.count_nonzero(kind[data[i:i + PART_BYTES]]) for i in range(0, len(data), PART_BYTES))])
+    return np.diff(np.append(0, np.cumsum(kind[data]))[at])
+
+
 _POWERS: dict[int, np.ndarray] = {}
 
 

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerline.llm.packed import text_parts
+from ledgerline.llm.packed import SPACES, flat_bytes, sections, text_parts
 from ledgerline.operators.components import component_stars
+from ledgerline.operators.joins import inner_join
 from ledgerline.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -37,8 +38,7 @@ BLOCK_ROWS = 1024
 BUCKET_ROWS = 16
 
 
-def _shingle_hashes(text: bytes, n: int) -> list[int]:
-    words = text.lower().split()
+def _shingle_hashes(words: list[bytes], n: int) -> list[int]:
     if not words:
         return []
     joined = b" ".join(words)
@@ -49,27 +49,45 @@ def _shingle_hashes(text: bytes, n: int) -> list[int]:
     return [digest(joined[a:b], HASH_SEED) for a, b in zip(starts.tolist(), last.tolist())]
 
 
-def _majority_bits(hashes: list[list[int]]) -> np.ndarray:
-    """The 64-bit majority vote of each list; an empty list gives zero."""
+def _ones(hashes: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """How many hashes of each list have each of the 64 bits, and the size of each list."""
     sizes = np.fromiter(map(len, hashes), np.int64, len(hashes))
-    votes = np.zeros(len(hashes), np.uint64)
+    ones = np.zeros((len(hashes), 64), np.int64)
     full = np.flatnonzero(sizes)
     if len(full):
         flat = np.fromiter((h for one in hashes for h in one), np.uint64, int(sizes.sum()))
         bits = np.unpackbits(flat.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-        starts = (np.cumsum(sizes) - sizes)[full]
-        ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
-        packed = np.packbits(2 * ones > sizes[full, None], axis=1)
-        votes[full] = packed.view(">u8").ravel()
-    return votes
+        ones[full] = np.add.reduceat(bits, (np.cumsum(sizes) - sizes)[full], axis=0, dtype=np.int64)
+    return ones, sizes
+
+
+def _long_text_ones(text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the shingles of one text, a section at a time."""
+    ones, size = np.zeros((1, 64), np.int64), np.zeros(1, np.int64)
+    for begin, _, end in sections(text, SPACES, n - 1, PART_BYTES):
+        words = text[begin:end].tobytes().lower().split()
+        if len(words) >= n or end - begin == len(text):
+            more, count = _ones([_shingle_hashes(words, n)])
+            ones, size = ones + more, size + count
+    return ones, size
+
+
+def _majority_bits(texts: pa.Array, n: int) -> np.ndarray:
+    """The 64-bit majority vote of each text's shingles; none give zero."""
+    data, at = flat_bytes(texts)
+    if len(texts) == 1:
+        ones, sizes = _long_text_ones(data, n)
+    else:
+        whole = data.tobytes().lower()
+        ones, sizes = _ones([_shingle_hashes(whole[a:b].split(), n) for a, b in zip(at.tolist(), at[1:].tolist())])
+    return np.packbits(2 * ones > sizes[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def _with_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
     """``rows`` with the ``fingerprint`` of their ``text`` in its place; it must be the last column."""
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches, "text", PART_BYTES):
-            texts = part.column("text").cast(pa.binary()).to_pylist()
-            votes = _majority_bits([_shingle_hashes(t or b"", shingle_words) for t in texts])
+            votes = _majority_bits(part.column("text"), shingle_words)
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[:-1], pa.array(votes.view(np.int64))], [*part.schema.names[:-1], "fingerprint"])
 
@@ -180,8 +198,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     marked = fingerprints(docs, shingle_words).checkpoint()
     rooted = _rooted(marked, F.col("doc_id"), max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    # A large group shares one root, and many copies one fingerprint.
+    known = inner_join(rooted.select("fingerprint", "root"), smallest, "root").select("fingerprint", "component_id")
+    return inner_join(marked, known, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

@@ -36,6 +36,8 @@ from ledgerline.sources.tables import read_table
 LENGTH = 50
 # Bytes of the substrings whose smallest hash names a passage.
 NAME_BYTES = 24
+# Text bytes whose hashes are in memory at a time.
+HASH_BYTES = 1 << 18
 # Text bytes for each of the buckets that names are dealt to.
 BUCKET_BYTES = 4 << 20
 # Stretches of text that a slice of a bucket gets; most buckets hold fewer.
@@ -81,8 +83,26 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
+def _stretches(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(first, last, names)``: neighbouring passages of one document with the same name, by where they start."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for begin in range(0, len(data) - LENGTH + 1, HASH_BYTES):
+        low = np.searchsorted(at, begin, side="right") - 1
+        high = np.searchsorted(at, begin + HASH_BYTES)
+        end = min(begin + HASH_BYTES + LENGTH - 1, len(data))
+        starts, names = _passage_names(data[begin:end], at[low:high + 1] - begin)
+        new = np.flatnonzero((np.diff(names, prepend=names[:1] + np.uint64(1)) != 0) | (np.diff(starts, prepend=-2) != 1))
+        if len(new):
+            found.append((starts[new] + begin, starts[np.append(new[1:], len(starts)) - 1] + begin, names[new]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _passage_names(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(starts, names)`` of all passages that lie in one document."""
+    """``(starts, names)`` of all passages that lie in ``data`` and in one document.
+
+    Documents may begin before ``data`` and end after it.
+    """
+    at = np.clip(at, 0, len(data))
     sizes = np.maximum(np.diff(at) - LENGTH + 1, 0)
     if not sizes.any():
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -142,9 +162,7 @@ def _names_by_bucket(blocks: DataFrame, buckets: int) -> DataFrame:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, packed in zip(batch.column("part").to_pylist(), batch.column("rows")):
-                starts, names = _passage_names(*flat_bytes(_rows(packed.as_py()).column("text")))
-                new = (np.diff(names, prepend=names[:1] + np.uint64(1)) != 0) | (np.diff(starts, prepend=-2) != 1)
-                names, times = np.unique(names[new], return_counts=True)
+                names, times = np.unique(_stretches(*flat_bytes(_rows(packed.as_py()).column("text")))[2], return_counts=True)
                 found = [(b, part, np.unique(names[s].astype(np.uint32)).tobytes(), int(times[s].sum()))
                          for b, s in _by_bucket(_bucket_of(names, buckets))]
                 if found:
@@ -195,14 +213,10 @@ def _shared_text(blocks: DataFrame, buckets: int) -> DataFrame:
             for part, packed, shared in zip(*(batch.column(c).to_pylist() for c in ("part", "rows", "shared"))):
                 rows = _rows(packed)
                 data, at = flat_bytes(rows.column("text"))
-                starts, names = _passage_names(data, at)
-                if not len(starts):
+                begin, last, names = _stretches(data, at)
+                if not len(begin):
                     continue
-                owner = np.searchsorted(at, starts, side="right") - 1
-                new = np.flatnonzero((np.diff(names, prepend=names[:1] + np.uint64(1)) != 0)
-                                     | (np.diff(owner, prepend=-1) != 0))
-                begin, end = starts[new], starts[np.append(new[1:], len(starts)) - 1] + LENGTH
-                names, owner = names[new], owner[new]
+                owner, end = np.searchsorted(at, begin, side="right") - 1, last + LENGTH
                 order = np.argsort(names, kind="stable")
                 apart = (names[order][1:] == names[order][:-1]) & (owner[order][1:] != owner[order][:-1])
                 here = np.unique(names[order][1:][apart])  # in several documents of this part
@@ -338,12 +352,17 @@ def _kept(packed: bytes, found: list[dict] | None) -> tuple[pa.RecordBatch, np.n
     """A part's rows, its text's bytes and offsets, and which bytes stay."""
     rows = _rows(packed)
     data, at = flat_bytes(rows.column("text"))
-    edge = np.zeros(len(data) + 1, np.int64)
-    for one in found or ():
-        single = one["place"] is not None
-        np.add.at(edge, one["place"] if single else _unpack(one["first"], np.int64), 1)
-        np.add.at(edge, (one["place"] if single else _unpack(one["last"], np.int64)) + LENGTH, -1)
-    return rows, data, at, np.cumsum(edge[:-1]) == 0
+    ranges = [(np.array([one["place"]]),) * 2 if one["place"] is not None
+              else (_unpack(one["first"], np.int64), _unpack(one["last"], np.int64)) for one in found or ()]
+    keep = np.ones(len(data), bool)
+    if ranges:
+        first, last = (np.concatenate(x) for x in zip(*ranges))
+        order = np.argsort(first)
+        first, upto = first[order], np.maximum.accumulate(last[order]) + LENGTH
+        apart = np.flatnonzero(first[1:] > upto[:-1])
+        for a, b in zip(first[np.append(0, apart + 1)].tolist(), upto[np.append(apart, len(upto) - 1)].tolist()):
+            keep[a:b] = False
+    return rows, data, at, keep
 
 
 def repeated_passage_digests(docs: DataFrame) -> DataFrame:
