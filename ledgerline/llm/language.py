@@ -17,20 +17,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.packed import PART_BYTES, flat_bytes
 from ledgerline.operators.ordering import top_k_per_group
 from ledgerline.sources.tables import read_table
 
-# The bounded sample that a language is learned from: pieces of labelled documents.
+# The bounded sample that a language is learned from: at most so many labelled documents with so many bytes in all.
 SAMPLE_ROWS = 64
-SAMPLE_CHARS = 256
+SAMPLE_BYTES = 1 << 15
 # Labelled documents with this remainder of CRC-32 of their id are held out from learning.
 FOLDS, HELD_OUT_FOLD = 5, 0
-# A text is parsed in stretches of this many bytes; phrases end at their borders.
-STRETCH_BYTES = 256
+# A text is parsed in stretches of this many bytes at the same time. Phrases end at their borders,
+# which adds at most one phrase to the hundreds of a stretch.
+STRETCH_BYTES = 4096
 UNDETERMINED = "und"
 
 
@@ -40,19 +41,20 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(fold == HELD_OUT_FOLD, F.lit(True))
 
 
-def labelled_samples(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """For every ``lang``, pieces of ``rows`` of its documents that aren't held out.
+def labelled_samples(docs: DataFrame, rows: int = SAMPLE_ROWS, max_bytes: int = SAMPLE_BYTES) -> dict[str, bytes]:
+    """For every ``lang``, the whole texts of some of its documents that aren't held out.
 
-    At most ``rows * chars`` characters per language reach the driver. A
-    longer document gives a piece from the place that a hash of its text names.
+    Documents are drawn by a hash until ``rows`` or ``max_bytes`` are reached; longer
+    ones than ``max_bytes`` are not drawn. That much per language reaches the driver at most.
     """
-    room = F.greatest(F.char_length("text") - chars, F.lit(0)) + 1
-    pieces = docs.where(~is_held_out() & F.col("lang").isNotNull() & (F.col("text") != "")).select(
-        F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("lot"),
-        F.substring("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(chars)).alias("piece"))
+    size = F.octet_length("text")
+    labelled = docs.where(~is_held_out() & F.col("lang").isNotNull() & (size > 0) & (size <= max_bytes)).select(
+        F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("lot"), "text")
+    drawn = top_k_per_group(labelled, ["lang"], [F.col("lot"), F.col("text")], rows)
+    upto = F.sum(size).over(Window.partitionBy("lang").orderBy("rank"))
     samples: dict[str, list[str]] = {}
-    for row in top_k_per_group(pieces, ["lang"], [F.col("lot"), F.col("piece")], rows).collect():
-        samples.setdefault(row["lang"], []).append(row["piece"])
+    for row in drawn.withColumn("upto", upto).where(F.col("upto") <= max_bytes).collect():
+        samples.setdefault(row["lang"], []).append(row["text"])
     return {lang: "\n".join(sorted(samples[lang])).encode() for lang in sorted(samples)}
 
 
@@ -175,8 +177,15 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def documents_with_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with ``lang`` set to it; all columns kept."""
-    named = docs.withColumn("lang", language_of(labelled_samples(docs))["lang_pred"])
+    """The documents whose language can be told, with ``lang`` set to it; all columns kept.
+
+    Without a labelled document to learn from no language can be told: then all
+    documents with a letter stay, ``lang`` as it is.
+    """
+    samples = labelled_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = docs.withColumn("lang", language_of(samples)["lang_pred"])
     return named.where(F.col("lang") != UNDETERMINED)
 
 

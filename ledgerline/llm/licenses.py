@@ -27,40 +27,40 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
+
+
+def _gnu_notices(label: str, kind: str, version: str) -> list[tuple[str, str, str]]:
+    """The one-line notice of a GNU licence and the headers of files under it, with or without later versions."""
+    name, publisher = f"gnu {kind} public license", "as published by the free software foundation"
+    header = f"is free software you can redistribute it and or modify it under the terms of the {name} {publisher}"
+    return [
+        (label, f"this work is licensed under the {name} version {version}", f"{name} version {version}"),
+        (label, f"{header} version {version} of the license", f"{name} {publisher} version {version}"),
+        (label, f"{header} either version {version} of the license or at your option any later version",
+         f"{name} {publisher} either version {version}"),
+    ]
+
+
 # Licence label, notice, and the phrase in it that must be there.
 NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
             "provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
-     "creative commons attribution 4 0"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
-     "creative commons attribution noncommercial"),
-    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-     "creative commons attribution sharealike"),
-    ("gpl-2", "this program is licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-              "public license as published by the free software foundation "
-              "either version 2 of the license or at your option any later version",
-     "gnu general public license as published by the free software foundation either version 2"),
-    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-              "public license as published by the free software foundation "
-              "version 2 of the license",
-     "gnu general public license as published by the free software foundation version 2"),
-    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-              "public license as published by the free software foundation "
-              "either version 3 of the license or at your option any later version",
-     "gnu general public license as published by the free software foundation either version 3"),
-    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-              "public license as published by the free software foundation "
-              "version 3 of the license",
-     "gnu general public license as published by the free software foundation version 3"),
-    ("lgpl-3", "this library is licensed under the gnu lesser general public license version 3", "gnu lesser general public license"),
+    *_gnu_notices("gpl-2", "general", "2"), *_gnu_notices("gpl-3", "general", "3"),
+    *_gnu_notices("lgpl-2.1", "lesser general", "2 1"), *_gnu_notices("lgpl-3", "lesser general", "3"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files", "permission is hereby granted free of charge to any person"),
     ("reserved", "all rights reserved", "all rights reserved"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1", "mozilla public license version 1 1"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2", "this file is subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2 0"),
+    # Creative Commons licences by their conditions, each with its versions.
+    *((label, f"this work is licensed under a creative commons attribution {conditions}{version} license",
+       f"creative commons attribution {conditions}{version[:3]}")
+      for label, conditions in (("cc-by", ""), ("cc-by-nc", "noncommercial "), ("cc-by-nc-nd", "noncommercial noderivatives "),
+                                ("cc-by-nc-sa", "noncommercial sharealike "), ("cc-by-nd", "noderivatives "),
+                                ("cc-by-sa", "sharealike "))
+      for version in ("4 0 international", "3 0 unported", "2 0 generic")),
 ]
 # Words of each key phrase that are looked up, rarest first; all must agree on the notice's place.
 RARE_WORDS = 3

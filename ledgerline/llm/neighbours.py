@@ -24,9 +24,10 @@ from ledgerline.sources.tables import read_table
 NEIGHBOURS = 20
 DIRECTIONS = 8
 LEAF_ROWS = 128
-# Vectors in a shard and queries that search it in one task, on average.
+# Vectors in a shard and queries that search it in one task, on average. Vectors are sent once for each
+# QUERY_ROWS queries.
 SHARD_ROWS = 16_384
-QUERY_ROWS = 1_024
+QUERY_ROWS = 16_384
 # Standard normal quantile of the chance (0.99) to have met a nearer vector before stopping.
 STOP_QUANTILE = 2.326
 
@@ -103,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         value = F.col("embedding").cast("array<double>")
         finite = F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
         return rows.select(F.col("vec_id").cast("long"), value.alias("embedding")).where(
-            F.col("vec_id").isNotNull() & finite & F.exists(value, lambda x: x != 0))
+            F.col("vec_id").isNotNull() & finite & F.exists(value, lambda x: x != 0)).distinct()
 
     known, asked = usable(vectors), usable(queries)
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))

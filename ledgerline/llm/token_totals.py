@@ -1,9 +1,11 @@
 """Token totals by source, language and tokenizer version, kept current by signed changes.
 
-A store is a folder with one sub-folder for each committed batch. A batch holds
-signed rows: new documents count up, deleted ones down, and a revised document
-takes back what the store has for it before it counts anew. Totals are sums over
-all batches, so they never need a rewrite. A batch that is sent again changes nothing.
+A store is a folder of committed batches. A batch changes the totals by signed sums: new
+documents count up, deleted ones down, and a revised document takes back what the store
+has for it before it counts anew. Sums are additive, so the totals add up one small table
+per batch and never look at documents again. Beside its sums a batch keeps its signed
+document rows, which only later revisions and deletes of the same documents read.
+A batch that is sent again changes nothing.
 """
 
 from __future__ import annotations
@@ -13,22 +15,31 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.bpe import RANKS_FILE, read_ranks, token_count
-from ledgerline.session import run_folder
+from ledgerline.llm.bpe import token_count
 from ledgerline.sources.attempts import fresh_attempt, latest_complete, subfolders
-from ledgerline.sources.tables import read_table
 
 GROUP = ["source", "lang", "tokenizer"]
-_ENTRY = "doc_id long, source string, lang string, tokenizer string, docs long, tokens long"
+_SUMS = "source string, lang string, tokenizer string, docs long, tokens long"
 
 
-def _entries(spark: SparkSession, store: str) -> DataFrame:
-    """The signed rows of all committed batches."""
-    folders = [latest_complete(spark, f"{store}/{name}") for name in subfolders(spark, store, "batch=")]
-    written = [folder for folder in folders if folder]
-    if not written:
-        return spark.createDataFrame([], _ENTRY)
-    return spark.read.schema(_ENTRY).parquet(*written)  # one scan for all batches
+def _committed(spark: SparkSession, store: str) -> list[str]:
+    """The folder of sums of every committed batch."""
+    folders = [latest_complete(spark, f"{store}/sums/{name}") for name in subfolders(spark, f"{store}/sums", "batch=")]
+    return [folder for folder in folders if folder]
+
+
+def _documents_of(sums: str) -> str:
+    """Where a batch keeps the document rows that its sums were made from."""
+    before, _, batch = sums.rpartition("/sums/")
+    return f"{before}/documents/{batch}"
+
+
+def _read(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
 
 
 def commit_batch(store: str, batch: str, counted: DataFrame, deleted: DataFrame | None = None) -> bool:
@@ -38,9 +49,9 @@ def commit_batch(store: str, batch: str, counted: DataFrame, deleted: DataFrame
     revised documents, ``deleted`` the ``doc_id`` and ``tokenizer`` of those to take out. What
     the store has for these documents is taken back first. Rows that repeat an id within a
     batch all count; rows without an id can be added but not revised. Null tokens count
-    as none. A batch becomes visible only when it is completely written.
+    as none. The sums are written last; with them the batch is committed. A store takes one batch at a time.
     """
-    spark, folder = counted.sparkSession, f"{store}/batch={quote(batch, safe='')}"
+    spark, folder = counted.sparkSession, f"{store}/sums/batch={quote(batch, safe='')}"
     if latest_complete(spark, folder):
         return False
     new = counted.select(F.col("doc_id").cast("long"), *GROUP, F.lit(1).cast("long").alias("docs"),
@@ -48,17 +59,19 @@ def commit_batch(store: str, batch: str, counted: DataFrame, deleted: DataFrame
     touched = new.select("doc_id", "tokenizer")
     if deleted is not None:
         touched = touched.union(deleted.select(F.col("doc_id").cast("long"), "tokenizer"))
-    before = (_entries(spark, store).join(touched.distinct(), ["doc_id", "tokenizer"], "left_semi")
-              .groupBy("doc_id", *GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
+    entry = f"doc_id long, {_SUMS}"
+    known = _read(spark, entry, [_documents_of(sums) for sums in _committed(spark, store)])
+    before = (_summed(known.join(touched.distinct(), ["doc_id", "tokenizer"], "left_semi"), ["doc_id", *GROUP])
               .where(F.col("docs") != 0).withColumns({"docs": -F.col("docs"), "tokens": -F.col("tokens")}))
-    new.unionByName(before).write.parquet(fresh_attempt(folder))
+    sums = fresh_attempt(folder)
+    new.unionByName(before).write.parquet(_documents_of(sums))
+    _summed(_read(spark, entry, [_documents_of(sums)]), GROUP).write.parquet(sums)
     return True
 
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """``(source, lang, tokenizer, docs, tokens)`` over everything committed so far."""
-    return (_entries(spark, store).groupBy(*GROUP).agg(F.sum("docs").alias("docs"), F.sum("tokens").alias("tokens"))
-            .where(F.col("docs") != 0))
+    return _summed(_read(spark, _SUMS, _committed(spark, store)), GROUP).where(F.col("docs") != 0)
 
 
 def count_tokens(docs: DataFrame, ranks: bytes, tokenizer: str) -> DataFrame:
@@ -67,10 +80,3 @@ def count_tokens(docs: DataFrame, ranks: bytes, tokenizer: str) -> DataFrame:
     A null text has no tokens. Rows are kept one for one.
     """
     return docs.select("doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), token_count(ranks).alias("tokens"))
-
-
-def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals of the ``documents`` table, committed to a new store as one batch."""
-    store = run_folder(spark, "token-totals")
-    commit_batch(store, "documents", count_tokens(read_table(spark, tables_dir, "documents"), read_ranks(), RANKS_FILE))
-    return token_totals(spark, store)

@@ -32,6 +32,22 @@ def rows_of(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_long_texts_are_read_in_sections(spark):
+    """Long texts give what the plain versions do."""
+    rng = random.Random(8)
+    vocabulary = [rng.choice(("é", "x", "Yz")) * rng.randint(1, 5) + str(i) for i in range(40_000)]
+    long = " ".join(rng.choices(vocabulary, k=400_000)) + "\nsame line\nsame line\n# under the MIT license"
+    docs = spark.createDataFrame([(1, long), (2, long[3_000_000:3_000_400] + "!")], "doc_id long, text string").repartition(2)
+    assert {r.doc_id: r.fingerprint % 2**64 for r in simhash.fingerprints(docs).collect()} == {i: plain_fingerprint(t) for i, t in texts(docs)}
+    counts = docs.where("doc_id = 1").select(quality.text_counts().alias("c")).first().c
+    words = re.findall(SPACE, long)
+    assert (counts.n_words, counts.word_chars, counts.n_symbols, counts.n_dup_lines) == (len(words), sum(map(len, words)), 1, 1)
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert found[1].n_base == 1 and found[1].first_word == found[1].n_words - 4
+    removed = {r.doc_id: r.n_removed for r in suffix_dedup.repeated_passage_digests(docs).collect()}
+    assert removed == {1: 0, 2: len(long[3_000_000:3_000_400].encode())}
+
+
 # SimHash
 
 def plain_fingerprint(text, n=4):
@@ -231,6 +247,11 @@ def test_texts_without_letters_are_undetermined(odd_docs, no_docs):
     assert language.identify_languages(no_docs).count() == 0
 
 
+def test_documents_stay_when_no_language_can_be_learned(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert rows_of(language.documents_with_language(docs)) == [(1, "some text", None)]
+
+
 def test_phrases_are_longest_matches():
     counts = language.phrase_counts(language.pa.array(["abcabc", "xxx", "", None]), (b"zabcz",))
     assert counts[:, 0].tolist() == [2, 4, 0, 0]
@@ -327,8 +348,32 @@ def test_gpl_file_headers(spark):
         (0, "gpl-2", 1.0), (1, "gpl-3", 1.0), (2, "gpl-2", 1.0), (3, "gpl-3", 1.0), (4, "", 0.0)]
 
 
+def test_every_version_and_variant_has_its_own_label(spark):
+    lesser = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    made = {
+        lesser.format("2.1"): "lgpl-2.1", lesser.format("3"): "lgpl-3",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)": "mpl-1.1",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        commons.format(" 4.0 International"): "cc-by", commons.format("-NonCommercial 3.0 Unported"): "cc-by-nc",
+        commons.format("-NonCommercial-NoDerivatives 4.0 International"): "cc-by-nc-nd",
+        commons.format("-NonCommercial-ShareAlike 4.0 International"): "cc-by-nc-sa",
+        commons.format("-NoDerivatives 4.0 International"): "cc-by-nd", commons.format("-ShareAlike 3.0 Unported"): "cc-by-sa"}
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == list(made.values())
+
+
 # URLs
 
+def test_urls_differ_by_their_query_alone(spark):
+    # Made-up addresses: what a rule allowed has short queries, what one blocked has long ones.
+    rows = [f"http://a{i}.com/?page={i}" for i in range(300)] + [f"http://a{i}.net/es/?session=QQ{i}QQ" for i in range(300)]
+    rows += ["http://b.org/?page=77", "http://b.org/?session=QQ77QQ"]
+    got = urls.judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")).where("page_id >= 600")
+    assert [r.verdict for r in got.orderBy("page_id").collect()] == ["allow", "block"]
+
+
 def test_url_rules_and_spelling(spark, tables):
     made = [(1, "http://COM/"), (2, None), (3, "x://a.example.com/en/x?y"), (4, "http://www.example.com/en/"), (5, "foo"),
             (6, "a://b://c/d"), (7, "http://x.com?q#"), (8, "http://telecom/")]
@@ -359,6 +404,8 @@ def test_neighbours_equal_brute_force(spark):
         scores[i] = -np.inf
         hits.append(np.mean(np.isin(np.lexsort((np.arange(640), -scores))[:20], got[i])))
     assert set(got) == set(range(0, 640, 20)) and np.mean(hits) >= 0.95
+    repeated = spark.createDataFrame(vectors[:100] + [vectors[7]] * 25, "vec_id long, embedding array<double>")
+    assert neighbours.nearest_neighbours(repeated, repeated.where("vec_id = 0")).count() == 20
     assert neighbours.nearest_neighbours(table.limit(0), table).count() == 0
 
 
