@@ -26,7 +26,7 @@ from ledgerline.sources.tables import read_table
 
 # The bounded sample that a language is learned from: at most so many labelled documents with so many bytes in all.
 SAMPLE_ROWS = 64
-SAMPLE_BYTES = 1 << 15
+SAMPLE_BYTES = 1 << 14
 # Labelled documents with this remainder of CRC-32 of their id are held out from learning.
 FOLDS, HELD_OUT_FOLD = 5, 0
 # A text is parsed in stretches of this many bytes at the same time. Phrases end at their borders,
@@ -109,15 +109,14 @@ def _automata(samples: tuple[bytes, ...]) -> tuple[np.ndarray, int, np.ndarray,
         start = np.full(width, 2 * row + 1)
         for symbol, state in moves[0].items():
             start[symbol] = 2 * (row + state * width) + 1
-        table = np.tile(start, (len(moves), 1))
+        table = np.tile(start.astype(np.int32), (len(moves), 1))
         table[:, -1] = 2 * (row + np.arange(len(moves)) * width)
         for state, known in enumerate(moves):
             table[state, list(known)] = [2 * (row + target * width) for target in known.values()]
         tables.append(table.ravel())
         starts.append(row)
         row += table.size
-    small = np.int32 if 2 * row < 2**31 else np.int64
-    return symbol_of.astype(small), width - 1, np.concatenate(tables).astype(small), np.array(starts, small)
+    return symbol_of.astype(np.int32), width - 1, np.concatenate(tables), np.array(starts, np.int32)
 
 
 def phrase_counts(texts: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:

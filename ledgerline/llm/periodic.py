@@ -27,6 +27,8 @@ from ledgerline.llm.packed import SPACES, flat_bytes, sections, text_parts
 
 MIN_WORDS = 24
 MIN_REPEATS = 3
+# Text that is searched at a time, unless a single text is longer.
+PART_BYTES = 1 << 19
 
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 
@@ -124,7 +126,7 @@ def periodic_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int
     has no runs and collapses to an empty one. Rows are kept one for one.
     """
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches, "text"):
+        for part in text_parts(batches, "text", PART_BYTES):
             data, at = flat_bytes(part.column("text"))
             texts, numbered, first = [data[a:b] for a, b in zip(at.tolist(), at[1:].tolist())], [], 0
             for text in texts:

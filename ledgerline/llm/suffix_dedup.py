@@ -154,6 +154,12 @@ def _rows(packed: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed).read_next_batch()
 
 
+def _each_row(batch: pa.RecordBatch, *columns: str) -> Iterator[list]:
+    """The values of some columns row by row, so that only one row's text is copied at a time."""
+    for row in range(batch.num_rows):
+        yield [batch.column(column)[row].as_py() for column in columns]
+
+
 def _names_by_bucket(blocks: DataFrame, buckets: int) -> DataFrame:
     """``(bucket, part, names, stretches)``: the different names of each part's passages, as sorted
     32-bit values, and how many stretches of text have them."""
@@ -210,7 +216,7 @@ def _shared_text(blocks: DataFrame, buckets: int) -> DataFrame:
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, packed, shared in zip(*(batch.column(c).to_pylist() for c in ("part", "rows", "shared"))):
+            for part, packed, shared in _each_row(batch, "part", "rows", "shared"):
                 rows = _rows(packed)
                 data, at = flat_bytes(rows.column("text"))
                 begin, last, names = _stretches(data, at)
@@ -375,7 +381,7 @@ def repeated_passage_digests(docs: DataFrame) -> DataFrame:
     """
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, found in zip(batch.column("rows").to_pylist(), batch.column("found").to_pylist()):
+            for packed, found in _each_row(batch, "rows", "found"):
                 rows, data, at, keep = _kept(packed, found)
                 out = []
                 for a, b in zip(at, at[1:]):
@@ -397,7 +403,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, found in zip(batch.column("rows").to_pylist(), batch.column("found").to_pylist()):
+            for packed, found in _each_row(batch, "rows", "found"):
                 rows, data, at, keep = _kept(packed, found)
                 texts = [None if null else data[a:b][keep[a:b]].tobytes().decode(errors="ignore")
                          for null, a, b in zip(rows.column("text").is_null().to_pylist(), at, at[1:])]
