@@ -16,18 +16,33 @@ from ledgerline.session import run_folder
 from ledgerline.sources.tables import read_table
 
 
+ROWS_AT_A_TIME = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def pass_fewer_rows(spark: SparkSession) -> None:
+    """Let tasks pass 1,000 documents at a time to Python, unless the session already differs from Spark's 10,000.
+
+    Whole documents are large rows, and a task holds what it passes several times over.
+    """
+    if int(spark.conf.get(ROWS_AT_A_TIME)) == 10_000:
+        spark.conf.set(ROWS_AT_A_TIME, "1000")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set ``lang`` to the language found in the text; documents without one go."""
+    pass_fewer_rows(spark)
     return language.documents_with_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    pass_fewer_rows(spark)
     return simhash.keep_one_of_each_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, and count the characters anew."""
+    pass_fewer_rows(spark)
     return suffix_dedup.without_repeated_passages(docs).withColumn(
         "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -39,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the mix; one row of token counts and digests for each document in it."""
+    pass_fewer_rows(spark)
     ranks = bpe.read_ranks()
     return bpe.token_digests(bpe.encode_documents(docs, ranks), ranks)
 
@@ -53,7 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the last one's result."""
+    """Apply all stages to the ``documents`` table and return the last one's result.
+
+    Documents with a null or empty text, or one without a letter, go in the first stage, and
+    repeated rows in the second; an empty table gives no rows. Without any ``lang`` to learn
+    from, all texts with a letter stay.
+    """
     docs, folder = read_table(spark, tables_dir, "documents"), run_folder(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{number}")

@@ -31,6 +31,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 512
+# Text whose ids are in memory as Python numbers at a time.
+PART_BYTES = 1 << 19
 # Characters past its end that can change where a pre-token ends ("'r" may become "'re").
 LOOKAHEAD = 2
 
@@ -108,7 +110,7 @@ def stitch(chunks: list[tuple[list[int], list, list]]) -> list[int] | None:
 
 def _encode_long(long: DataFrame, ranks: bytes, chunk: int, overlap: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches, "text"):
+        for part in text_parts(batches, "text", PART_BYTES):
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
                 name = hashlib.sha256(text.encode()).digest()
                 for number, start in enumerate(range(0, len(text), chunk)):
@@ -122,7 +124,7 @@ def _encode_long(long: DataFrame, ranks: bytes, chunk: int, overlap: int) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        for part in text_parts(batches, "text"):
+        for part in text_parts(batches, "text", PART_BYTES):
             done = [encode_chunk(encoding, text, chunk, overlap) for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*(part.column(c) for c in ("doc_id", "name", "number")),
@@ -162,7 +164,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, chunk_chars: int = CHUNK_CHA
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
-        for part in text_parts(batches, "text"):
+        for part in text_parts(batches, "text", PART_BYTES):
             ids = [encoding.encode_ordinary(text) for text in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, _IDS)], ["doc_id", "ids"])
 
