@@ -123,7 +123,7 @@ def test_core_numbers_of_chains_hubs_and_loners(spark):
     links = [("self", "self"), ("", "a"), ("a", "")] + [(f"c{i}", f"c{i + 1}") for i in range(12)]
     links += [("hub", f"h{i}") for i in range(50)] + [(f"h{a}", f"h{b}") for a in range(6) for b in range(a)]
     df = spark.createDataFrame(links + [(None, "x")], "src string, dst string")
-    for friends_per_slice in (3, 1000):
-        got = core_numbers(adjacency(df), friends_per_slice).collect()
+    for friends_per_slice, max_broadcast_rows in ((3, 0), (3, 20), (1000, 1000)):
+        got = core_numbers(adjacency(df), friends_per_slice, max_broadcast_rows).collect()
         assert {r.person: r.core for r in got} == expected_cores(links)
     assert core_numbers(adjacency(df.limit(0))).count() == 0
