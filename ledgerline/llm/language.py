@@ -162,7 +162,8 @@ def language_of(samples: dict[str, bytes], text: str = "text") -> Column:
             score[some] = 1 - least / cost[np.arange(len(some)), order[:, 1]] if len(learned) > 1 else 1
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    judged = F.arrow_udf(judge, "lang_pred string, score double")
+    # Declared non-deterministic, or a filter on the result would have every text judged twice.
+    judged = F.arrow_udf(judge, "lang_pred string, score double").asNondeterministic()
     return judged(F.col(text), F.col(text).rlike(r"\p{L}"))
 
 

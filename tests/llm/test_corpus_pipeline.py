@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerline.llm import language
 
 
 @pytest.fixture()
@@ -41,3 +42,8 @@ def test_odd_and_empty_tables_pass_through(run, odd_docs):
 
 def test_an_empty_table_gives_no_rows(run, no_docs):
     assert run(no_docs).count() == 0
+
+
+def test_each_text_is_judged_once(documents):
+    plan = language.documents_with_language(documents)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [") == 1
