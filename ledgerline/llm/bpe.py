@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packed import text_parts
+from ledgerline.llm.packed import text_parts, then_release
 from ledgerline.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -188,7 +188,7 @@ def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks)
-        for batch in batches:
+        for batch in then_release(batches):
             texts = [b"".join([table[i] for i in ids or ()]) for ids in _id_lists(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
 
@@ -212,7 +212,7 @@ def token_digests(tokens: DataFrame, ranks: bytes) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks)
         decimal = [str(i) for i in range(len(table))]
-        for batch in batches:
+        for batch in then_release(batches):
             counts, names, texts = [], [], []
             for ids in _id_lists(batch):
                 counts.append(len(ids))

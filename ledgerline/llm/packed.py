@@ -8,12 +8,31 @@ exposes a text column of a part as one byte array with offsets.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 PART_BYTES = 2 << 20
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks and wait beside those of the next stage, each
+    with up to 90 MB that its arrays no longer need.
+    """
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
+def then_release(batches: Iterable) -> Iterator:
+    """The same batches; freed memory goes back after the last."""
+    yield from batches
+    release_memory()
 
 
 def text_parts(batches: Iterable[pa.RecordBatch], column: str,
@@ -28,7 +47,7 @@ def text_parts(batches: Iterable[pa.RecordBatch], column: str,
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start, before = stop, int(ends[stop - 1])
-    pa.default_memory_pool().release_unused()  # Python workers outlive their tasks
+    release_memory()
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

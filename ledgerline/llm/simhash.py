@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerline.llm.packed import SPACES, flat_bytes, sections, text_parts
+from ledgerline.llm.packed import SPACES, flat_bytes, sections, text_parts, then_release
 from ledgerline.operators.components import component_stars
 from ledgerline.operators.joins import inner_join
 from ledgerline.sources.tables import read_table
@@ -166,7 +166,7 @@ def close_links(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int | None
                .agg(F.collect_list("fingerprint").alias("prints")).where(F.size("prints") > 1).select("prints"))
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in then_release(batches):
             lists = batch.column("prints")
             values, at = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
             links = [_spanning_links(values[a:b].view(np.uint64), max_bits) for a, b in zip(at, at[1:])]

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.packed import flat_bytes, text_parts
+from ledgerline.llm.packed import flat_bytes, release_memory, text_parts, then_release
 from ledgerline.sources.tables import read_table
 
 LENGTH = 50
@@ -166,7 +166,7 @@ def _names_by_bucket(blocks: DataFrame, buckets: int) -> DataFrame:
     schema = pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("names", pa.binary()), ("stretches", pa.int64())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in then_release(batches):
             for part, packed in zip(batch.column("part").to_pylist(), batch.column("rows")):
                 names, times = np.unique(_stretches(*flat_bytes(_rows(packed.as_py()).column("text")))[2], return_counts=True)
                 found = [(b, part, np.unique(names[s].astype(np.uint32)).tobytes(), int(times[s].sum()))
@@ -181,6 +181,7 @@ def _names_in_other_parts(named: DataFrame) -> DataFrame:
     """``(bucket, part, shared, slices)``: those of a part's names that another part has too,
     and how many slices their bucket is cut into."""
     def per_bucket(group: pa.Table) -> pa.Table:
+        release_memory()  # of the bucket before
         lists = [np.frombuffer(x.as_py(), np.uint32) for x in group.column("names")]
         names = np.sort(np.concatenate(lists))
         twice = np.unique(names[1:][names[1:] == names[:-1]])
@@ -215,7 +216,7 @@ def _shared_text(blocks: DataFrame, buckets: int) -> DataFrame:
                         *((name, pa.binary()) for name in ("text", "sizes", "starts", "ids"))])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in then_release(batches):
             for part, packed, shared in _each_row(batch, "part", "rows", "shared"):
                 rows = _rows(packed)
                 data, at = flat_bytes(rows.column("text"))
@@ -313,6 +314,7 @@ def _repeated_passages(shared: DataFrame) -> DataFrame:
     below = (1 << _PLACE_BITS) - 1
 
     def per_slice(group: pa.Table) -> pa.Table:
+        release_memory()  # of the slice before
         index, batches = SuffixLevels(), []
         for batch in _suffix_batches(group):
             index.add(*batch[:2])
@@ -380,7 +382,7 @@ def repeated_passage_digests(docs: DataFrame) -> DataFrame:
     with equal ids leave each other alone, and a null id comes after all others.
     """
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in then_release(batches):
             for packed, found in _each_row(batch, "rows", "found"):
                 rows, data, at, keep = _kept(packed, found)
                 out = []
@@ -402,7 +404,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents of which nothing is left go, as do characters that a cut splits.
     """
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in then_release(batches):
             for packed, found in _each_row(batch, "rows", "found"):
                 rows, data, at, keep = _kept(packed, found)
                 texts = [None if null else data[a:b][keep[a:b]].tobytes().decode(errors="ignore")
