@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import utc_day
 from ledgerline.operators import graph
+from ledgerline.operators.communities import communities
 from ledgerline.operators.cores import core_numbers
 from ledgerline.operators.graph import adjacency, common_friend_pairs, degrees
 from ledgerline.operators.ordering import top_k, top_k_per_group
@@ -325,6 +326,11 @@ def friend_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core_numbers(_adj(spark, tables_dir))
 
 
+def friend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everyone's community: a group with many friendships inside and few to others."""
+    return communities(_adj(spark, tables_dir))
+
+
 def hops_from_person(spark: SparkSession, tables_dir: str, source: str = "3141592") -> DataFrame:
     """Friendship distance from ``source`` to everyone reachable."""
     return graph.hops_from(_adj(spark, tables_dir), source)
