@@ -36,3 +36,9 @@ def test_pairs_are_the_same_in_any_cut(spark, cut):
     fresh = per_pair(adj, F.sort_array(F.collect_list("via")).alias("common"), ordered=False, new_only=True, **cut).collect()
     assert {(r.person, r.candidate): r.common for r in fresh} == {
         (a, b): sorted(v) for (a, b), v in common.items() if a < b and b not in sets[a]}
+
+
+def test_more_pairs_mean_more_tasks(spark):
+    adj = adjacency(spark.createDataFrame(LINKS, "src string, dst string"))
+    few, many = (mutual_friend_counts(adj, pairs_per_task=n).rdd.getNumPartitions() for n in (10_000, 20))
+    assert many > 2 * few
