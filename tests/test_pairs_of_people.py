@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.graph import adjacency, mutual_friend_counts, pair_jaccard, per_pair
+from ledgerline.plans.friends import suggestions
 
 # Ids made up for the test; some hold the characters that packed lists use themselves.
 ODD = ["", "a\nb", "a\x1b", "a\x1b1b", "a\x1b2", "\n", "7", "71", " 7", "é"]
@@ -38,6 +39,14 @@ def test_pairs_are_the_same_in_any_cut(spark, cut):
         (a, b): sorted(v) for (a, b), v in common.items() if a < b and b not in sets[a]}
 
 
+def test_suggestions_leave_out_friends(spark):
+    sets = friend_sets()
+    got = suggestions(adjacency(spark.createDataFrame(LINKS, "src string, dst string")), 3).collect()
+    for person in sets:
+        others = [(-len(sets[person] & sets[c]), c.encode(), c) for c in sets if c != person and c not in sets[person] and sets[person] & sets[c]]
+        assert [r.candidate for r in sorted(got, key=lambda r: r.rank) if r.person == person] == [c for *_, c in sorted(others)[:3]]
+
+
 def test_more_pairs_mean_more_tasks(spark):
     adj = adjacency(spark.createDataFrame(LINKS, "src string, dst string"))
     few, many = (mutual_friend_counts(adj, pairs_per_task=n).rdd.getNumPartitions() for n in (10_000, 20))
