@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.graph import adjacency, mutual_friend_counts, pair_jaccard, per_pair
 from ledgerline.plans.friends import suggestions
+from ledgerline.streaming import incremental
 
 # Ids made up for the test; some hold the characters that packed lists use themselves.
 ODD = ["", "a\nb", "a\x1b", "a\x1b1b", "a\x1b2", "\n", "7", "71", " 7", "é"]
@@ -51,3 +52,14 @@ def test_more_pairs_mean_more_tasks(spark):
     adj = adjacency(spark.createDataFrame(LINKS, "src string, dst string"))
     few, many = (mutual_friend_counts(adj, pairs_per_task=n).rdd.getNumPartitions() for n in (10_000, 20))
     assert many > 2 * few
+
+
+def test_stored_counts_hold_each_pair_once(spark, scratch):
+    batches = [LINKS[::2], LINKS[1::2], LINKS[:20]]
+    for at, batch in enumerate(batches):
+        incremental.merge_friend_batch(spark, spark.createDataFrame(batch, "src string, dst string"), scratch, f"b{at}", 7)
+    stored = incremental.BatchLog(spark, f"{scratch}/counts").read(incremental.COUNT_DELTA_SCHEMA)
+    assert stored.where("person >= candidate").count() == 0
+    sets = friend_sets()
+    assert {(r.person, r.candidate): r.n_common for r in incremental.friend_count_table(spark, scratch).collect()} == {
+        (a, b): len(sets[a] & sets[b]) for a, b in permutations(sets, 2) if sets[a] & sets[b]}
