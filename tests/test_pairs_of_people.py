@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.graph import adjacency, mutual_friend_counts, pair_jaccard, per_pair
+from ledgerline.plans import friends
 from ledgerline.plans.friends import suggestions
 from ledgerline.streaming import incremental
 
@@ -54,6 +55,15 @@ def test_more_pairs_mean_more_tasks(spark):
     assert many > 2 * few
 
 
+def test_link_model_learns_from_every_pair_in_few_rows(spark):
+    days = [(a, b, f"2026-03-{1 + i % 20:02d} 12:00:00") for i, (a, b) in enumerate(LINKS) if b is not None]
+    links = spark.createDataFrame(days, "src string, dst string, at string").select("src", "dst", F.col("at").cast("timestamp").alias("added_at"))
+    inner_at = F.lit("2026-03-15 00:00:00").cast("timestamp")
+    pairs = friends.pair_features(links.where(F.col("added_at") < inner_at)).count()
+    rows = friends._training_rows(links, inner_at).collect()
+    assert sum(r.pairs for r in rows) == pairs and len(rows) < pairs
+
+
 def test_stored_counts_hold_each_pair_once(spark, scratch):
     batches = [LINKS[::2], LINKS[1::2], LINKS[:20]]
     for at, batch in enumerate(batches):
