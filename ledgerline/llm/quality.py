@@ -1,14 +1,15 @@
 """Text quality from document statistics, judged by rules and boosted trees.
 
 Counts over the words and lines of each whole text feed two fixed rules and a
-small ensemble of gradient-boosted trees. The trees are learned from a bounded
-sample of labelled documents and flattened into arrays, so that a task scores
-all its documents at once. For features that can only speak against a text, such
+small ensemble of gradient-boosted trees. The trees are learned from all labelled
+documents: tasks add up what a split needs to know about their share of them. They are
+flattened into arrays, so that a task scores all its documents at once. For features that can only speak against a text, such
 as its share of symbols, a higher value never raises the score.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -102,13 +103,40 @@ class Trees(NamedTuple):
         return 1 / (1 + np.exp(-total))
 
 
-def _best_split(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, signs: list[int], n_bins: int,
-                calm: float) -> tuple[int, int] | None:
+class Growing(NamedTuple):
+    """Trees while they are learned; the last one has no values yet. Splits are bins: larger ones go right."""
+
+    feature: np.ndarray  # tree x inner node
+    split: np.ndarray  # tree x inner node
+    value: np.ndarray  # finished tree x leaf
+    bias: float
+
+
+def _reached(bins: np.ndarray, feature: np.ndarray, split: np.ndarray, inner: int) -> np.ndarray:
+    """The node at which each row arrives after a tree's first ``inner`` nodes."""
+    node = np.zeros(bins.shape[1], np.int16)
+    for i in range(inner):
+        node = np.where(node == i, (bins[feature[i]] > split[i]) + np.int16(2 * i + 1), node)
+    return node
+
+
+def _sums(bins: np.ndarray, good: np.ndarray, grown: Growing, level: int, n_bins: int) -> np.ndarray:
+    """Slope and curve of the loss, added up for each feature, node of the last tree's ``level`` and bin."""
+    total = np.full(len(good), grown.bias)
+    for feature, split, value in zip(grown.feature, grown.split, grown.value):
+        total += value[_reached(bins, feature, split, len(feature)) - len(feature)]
+    chance = 1 / (1 + np.exp(-total))
+    first = 2 ** level - 1
+    place = (_reached(bins, grown.feature[-1], grown.split[-1], first).astype(np.int64) - first) * n_bins
+    return np.array([[np.bincount(place + column, weight, (first + 1) * n_bins).reshape(-1, n_bins) for column in bins]
+                     for weight in (good - chance, chance * (1 - chance))])
+
+
+def _best_split(slope: np.ndarray, curve: np.ndarray, signs: list[int], calm: float) -> tuple[int, int] | None:
     """The feature and bin whose split lowers the loss most, among those that keep to the signs."""
     best, found = 1e-6, None
     for feature, sign in enumerate(signs):
-        g = np.cumsum(np.bincount(bins[:, feature], slope, n_bins))
-        h = np.cumsum(np.bincount(bins[:, feature], curve, n_bins))
+        g, h = np.cumsum(slope[feature]), np.cumsum(curve[feature])
         left, right = g[:-1] / (h[:-1] + calm), (g[-1] - g[:-1]) / (h[-1] - h[:-1] + calm)
         gain = g[:-1] * left + (g[-1] - g[:-1]) * right - g[-1] ** 2 / (h[-1] + calm)
         gain[(right - left) * sign < 0] = 0
@@ -117,47 +145,64 @@ def _best_split(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, signs: l
     return found
 
 
-def fit_trees(features: np.ndarray, good: np.ndarray, signs: list[int], trees: int = 40, depth: int = 3,
-              rate: float = 0.2, n_bins: int = 64, calm: float = 1.0) -> Trees:
-    """Trees for the chance that a row is ``good``, monotone in each feature with a sign.
+def grow_trees(sums: Callable[[Growing, int, int], np.ndarray], cuts: list[np.ndarray], share: float, signs: list[int],
+               trees: int = 40, depth: int = 3, rate: float = 0.2, calm: float = 1.0) -> Trees:
+    """Trees for the chance that a row is good, monotone in each feature with a sign.
 
-    Splits lie between quantiles of the features. Below a split on a feature
-    with a sign, values stay on their side of the middle between its halves.
+    ``sums`` gives ``_sums`` over all rows, ``cuts`` the values between each feature's bins and ``share``
+    the share of good rows. Below a split on a feature with a sign, values stay on their side of the
+    middle between its halves.
     """
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, n_bins)[1:-1])) for column in features.T]
-    bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, features.T)], axis=1)
-    share = np.clip(good.mean(), 1e-3, 1 - 1e-3)
-    bias, inner = float(np.log(share / (1 - share))), 2 ** depth - 1
-    total, made = np.full(len(good), bias), []
-    for _ in range(trees):
-        chance = 1 / (1 + np.exp(-total))
-        slope, curve = good - chance, chance * (1 - chance)
-        feature, threshold, value = np.zeros(inner, np.int64), np.full(inner, np.inf), np.zeros(2 ** depth)
-        nodes = {0: (np.arange(len(good)), -np.inf, np.inf)}
-        for node in range(inner):
-            rows, low, high = nodes.pop(node)
-            split = _best_split(bins[rows], slope[rows], curve[rows], signs, n_bins, calm)
-            goes_right = np.zeros(len(rows), bool)
-            bounds = [(low, high), (low, high)]
-            if split:
-                feature[node], threshold[node] = split[0], cuts[split[0]][split[1]]
-                goes_right = bins[rows, split[0]] > split[1]
-                if signs[split[0]]:
-                    halves = [np.clip(slope[r].sum() / (curve[r].sum() + calm), low, high)
-                              for r in (rows[~goes_right], rows[goes_right])]
-                    middle = sum(halves) / 2
-                    bounds = [(low, middle), (middle, high)][::signs[split[0]]]
-            for side, (least, most) in enumerate(bounds):
-                nodes[2 * node + 1 + side] = (rows[goes_right == side], least, most)
-        for node, (rows, low, high) in nodes.items():
-            value[node - inner] = rate * np.clip(slope[rows].sum() / (curve[rows].sum() + calm), low, high)
-            total[rows] += value[node - inner]
-        made.append((feature, threshold, value))
-    return Trees(*(np.stack(x) for x in zip(*made)), bias)
-
-
-# Labelled documents that the trees are learned from at most.
-SAMPLE_ROWS = 20_000
+    share = np.clip(share, 1e-3, 1 - 1e-3)
+    inner, n_bins = 2 ** depth - 1, max(map(len, cuts)) + 1
+    grown = Growing(np.zeros((0, inner), np.int64), np.zeros((0, inner), np.int64), np.zeros((0, inner + 1)),
+                    float(np.log(share / (1 - share))))
+    threshold = np.full((trees, inner), np.inf)
+    for tree in range(trees):
+        grown = grown._replace(feature=np.append(grown.feature, np.zeros((1, inner), np.int64), axis=0),
+                               split=np.append(grown.split, np.full((1, inner), n_bins), axis=0))
+        bounds, value = {0: (-np.inf, np.inf)}, np.zeros(inner + 1)
+        for level in range(depth):
+            slopes, curves = sums(grown, level, n_bins)
+            for at in range(2 ** level):
+                node, slope, curve = 2 ** level - 1 + at, slopes[:, at], curves[:, at]
+                low, high = bounds[node]
+                feature, last = _best_split(slope, curve, signs, calm) or (0, n_bins)
+                halves = [np.clip(slope[feature, part].sum() / (curve[feature, part].sum() + calm), low, high)
+                          for part in (slice(last + 1), slice(last + 1, None))]
+                sides = [(low, high), (low, high)]
+                if last < n_bins:
+                    grown.feature[-1, node], grown.split[-1, node], threshold[tree, node] = feature, last, cuts[feature][last]
+                    if signs[feature]:
+                        middle = sum(halves) / 2
+                        sides = [(low, middle), (middle, high)][::signs[feature]]
+                for side in (0, 1):
+                    child = 2 * node + 1 + side
+                    bounds[child] = sides[side]
+                    if child >= inner:
+                        value[child - inner] = rate * np.clip(halves[side], *sides[side])
+        grown = grown._replace(value=np.append(grown.value, [value], axis=0))
+    return Trees(grown.feature, threshold, grown.value, grown.bias)
+
+
+def _binned(features: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """The bin of each value, feature x row."""
+    return np.stack([np.searchsorted(c, column) for c, column in zip(cuts, features.T)]).astype(np.uint8)
+
+
+# Quantiles of a feature between which splits lie.
+QUANTILES = np.linspace(0, 1, 64)[1:-1].tolist()
+
+
+def fit_trees(features: np.ndarray, good: np.ndarray, signs: list[int], **settings) -> Trees:
+    """``grow_trees`` for rows that are at hand as arrays."""
+    cuts = [np.unique(np.quantile(column, QUANTILES)) for column in features.T]
+    bins = _binned(features, cuts)
+    return grow_trees(lambda *state: _sums(bins, good, *state), cuts, good.mean(), signs, **settings)
+
+
+# Labelled documents, of 9 bytes each, that one task adds up.
+ROWS_PER_TASK = 500_000
 # The share of good labelled documents that the trees may reject at most.
 GOOD_REJECTED = 0.002
 
@@ -170,21 +215,51 @@ def _features(counts: dict[str, np.ndarray]) -> np.ndarray:
                      counts["n_digits"] / chars, np.log1p(counts["n_words"])], axis=1)
 
 
-def learn_quality(counted: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[Trees, float] | None:
-    """Trees and the lowest score to keep, from at most ``sample_rows`` labelled documents.
+def _from_counts(work: Callable[[np.ndarray], pa.Array], kind: str) -> Column:
+    """A column made from the features of the rows' ``COUNTS``."""
+    def make(*columns: pa.Array) -> pa.Array:
+        return work(_features(dict(zip(COUNTS, (c.to_numpy() for c in columns)))))
+
+    return F.arrow_udf(make, kind)(*COUNTS)
+
+
+def _score(trees: Trees) -> Column:
+    return _from_counts(lambda features: pa.array(trees.score(features)), "double")
+
+
+def learn_quality(counted: DataFrame, labels: DataFrame) -> tuple[Trees, float] | None:
+    """Trees and the lowest score to keep, from every labelled document.
 
     ``counted`` has ``doc_id`` and the columns ``COUNTS``, ``labels`` has ``doc_id``
     and ``quality`` (1 good, 0 bad). None if the labels don't hold both kinds.
     """
-    known = labels.where(F.col("quality").isNotNull()).select("doc_id", "quality")
-    chosen = counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    sample = chosen.coalesce(1).toPandas()  # tasks send their candidates to one task, not to the driver
-    good = (sample["quality"].to_numpy() > 0).astype(float)
-    if len(set(good)) < 2:
+    known = labels.where(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") > 0).cast("double").alias("good"))
+    names = [f"f{i}" for i in range(len(FEATURES))]
+    features = _from_counts(lambda table: pa.StructArray.from_arrays([pa.array(c) for c in table.T], names),
+                            ", ".join(f"{name} double" for name in names))
+    rated = counted.join(known, "doc_id").select(*COUNTS, "good", features.alias("features")).checkpoint()
+    n, share, *quantiles = rated.agg(F.count(F.lit(1)), F.avg("good"), *(
+        F.percentile_approx(f"features.{name}", QUANTILES, 10_000) for name in names)).first()
+    if not n or share in (0, 1):
         return None
-    features = _features({name: sample[name].to_numpy() for name in COUNTS})
-    trees = fit_trees(features, good, list(FEATURES.values()))
-    return trees, min(0.5, float(np.quantile(trees.score(features[good > 0]), GOOD_REJECTED)))
+    cuts = [np.unique(q) for q in quantiles]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = _binned(np.stack([column.to_numpy() for column in batch.column("features").flatten()], axis=1), cuts)
+            good = batch.column("good").to_numpy().astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"bins": [bins.tobytes()], "good": [good.tobytes()]})
+
+    packed = (rated.select("features", "good").coalesce(n // ROWS_PER_TASK + 1)
+              .mapInArrow(pack, "bins binary, good binary").checkpoint().rdd)
+
+    def sums(*state) -> np.ndarray:
+        return packed.map(lambda rows: _sums(
+            np.frombuffer(rows.bins, np.uint8).reshape(len(cuts), -1), np.frombuffer(rows.good, np.uint8), *state)).treeReduce(np.add)
+
+    trees = grow_trees(sums, cuts, share, list(FEATURES.values()))
+    least = rated.where("good > 0").agg(F.percentile_approx(_score(trees), GOOD_REJECTED, 100_000)).first()[0]
+    return trees, min(0.5, least)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -201,11 +276,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     score, least = F.lit(None).cast("double"), 0.0
     if learned:
         trees, least = learned
-
-        def rate(*columns: pa.Array) -> pa.Array:
-            return pa.array(trees.score(_features(dict(zip(COUNTS, (c.to_numpy() for c in columns))))))
-
-        score = F.arrow_udf(rate, "double")(*COUNTS)
+        score = _score(trees)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return counted.withColumn("score", score).select(
         "doc_id", *COUNTS[:5], failed.alias("base_failed"),

@@ -299,6 +299,17 @@ def test_trees_keep_to_their_signs():
     assert np.mean((trees.score(features) > 0.5) == good) > 0.8
 
 
+def test_trees_learn_from_every_labelled_document(spark):
+    """Documents made up for the test: one in 7 is bad, and only those have symbols."""
+    counted = spark.range(40_000).selectExpr(
+        "id AS doc_id", "100L AS n_words", "500L AS word_chars", "if(id % 7 = 0, 90L, 0L) AS n_symbols", "0L AS n_dup_lines",
+        "0L AS n_repeat_words", "id % 11 AS n_capitals", "0L AS n_marks", "id % 5 AS n_digits")
+    labels = counted.selectExpr("doc_id", "if(n_symbols > 0, 0, 1) AS quality")
+    trees, least = quality.learn_quality(counted, labels)
+    bad = len(range(0, 40_000, 7))
+    assert trees.bias == pytest.approx(np.log((40_000 - bad) / bad), rel=1e-9) and 0 < least <= 0.5
+
+
 # Licences
 
 def test_licence_phrases_and_notices(tables, spark, odd_docs, no_docs):
