@@ -60,9 +60,11 @@ def friend_recommendation_hub_capped(spark: SparkSession, tables_dir: str,
 
 
 def recommend_friends_job(links: DataFrame, output: str, replace: bool = False,
-                          cap: int | None = None) -> str:
+                          cap: int | None = None, compression: str = "none") -> str:
     """Write ``person<TAB>candidate`` lines and return the folder holding them.
 
+    ``compression`` is the codec of the text files; there are far more lines than links.
+
     Each run writes a fresh ``attempt=...`` folder below ``output``; with
     ``replace`` it supersedes earlier runs (``recommendations_folder`` finds
     the newest complete one, nothing is deleted). Without ``replace`` the job
@@ -72,17 +74,22 @@ def recommend_friends_job(links: DataFrame, output: str, replace: bool = False,
     if not replace:
         attempts.require_absent(spark, output)
     target = attempts.fresh_attempt(output)
-    write_lines(recommend(links, cap), ["person", "candidate"], target)
+    # The fastest level of gzip takes no longer than writing plain text.
+    write_lines(recommend(links, cap), ["person", "candidate"], target,
+                **{"compression": compression, "zlib.compress.level": "BEST_SPEED"})
     return target
 
 
-def recommend_friends_text_job(spark: SparkSession, source: str, output: str, replace: bool = False) -> str:
+def recommend_friends_text_job(spark: SparkSession, source: str, output: str, replace: bool = False,
+                               compression: str = "gzip") -> str:
     """``recommend_friends_job`` over tab-separated text files with two ids a line.
 
     Later fields are ignored, as are lines with fewer than two; ids are not trimmed.
+    The output is compressed text, which Spark, Hadoop and ``zcat`` read as it is;
+    ``compression="none"`` writes plain files.
     """
     links = scan_delimited(spark, source, [("src", "string"), ("dst", "string")], on_bad="drop")
-    return recommend_friends_job(links, output, replace)
+    return recommend_friends_job(links, output, replace, compression=compression)
 
 
 def recommendations_folder(spark: SparkSession, output: str) -> str | None:

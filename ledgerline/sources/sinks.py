@@ -15,14 +15,16 @@ def _text(c: Column | str) -> Column:
 
 
 def write_lines(df: DataFrame, cols: list[Column | str], path: str, sep: str = "\t",
-                mode: str = "errorifexists") -> None:
+                mode: str = "errorifexists", **options: str) -> None:
     """Write one text line per row: the columns joined by ``sep``; null prints as ``null``.
 
+    ``options`` are those of Spark's text writer, such as ``compression``.
+
     ``mode`` is Spark's save mode; the default ``errorifexists`` fails before
     writing anything when the folder exists. Jobs that replace earlier output
     write a fresh attempt folder instead (see ``attempts``).
     """
-    df.select(F.concat_ws(sep, *[_text(c) for c in cols]).alias("value")).write.mode(mode).text(path)
+    df.select(F.concat_ws(sep, *[_text(c) for c in cols]).alias("value")).write.mode(mode).options(**options).text(path)
 
 
 def write_key_value(df: DataFrame, key: Column | str, value: Column | str, path: str,

@@ -44,6 +44,16 @@ def test_friends_from_text_to_text(spark, scratch):
     assert friends.recommendations_folder(spark, f"{scratch}/out") == newest
 
 
+def test_recommendations_take_far_less_space_than_their_text(spark, scratch):
+    source = write(scratch, "in", "".join(f"hub\t{1_000_000 + 37 * i}\n" for i in range(300)))
+    folder = friends.recommend_friends_text_job(spark, source, f"{scratch}/out")
+    written = lines(spark, folder)
+    assert len(written) == 300 * 299
+    assert sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder)) < sum(len(line) + 1 for line in written) / 3
+    plain = friends.recommend_friends_text_job(spark, source, f"{scratch}/plain", compression="none")
+    assert lines(spark, plain) == written
+
+
 def test_largest_numbers_from_text_to_text(spark, scratch):
     source = write(scratch, "in", " 007\n+7\n-3\nseven\n\n12\n")
     for on_bad in ("drop", "null"):
