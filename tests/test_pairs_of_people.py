@@ -55,6 +55,12 @@ def test_more_pairs_mean_more_tasks(spark):
     assert many > 2 * few
 
 
+def test_a_task_counts_half_a_million_pairs_at_most(spark):
+    people = 3200
+    adj = adjacency(spark.range(people).select(F.lit("hub").alias("src"), F.col("id").cast("string").alias("dst")))
+    assert mutual_friend_counts(adj).rdd.getNumPartitions() >= people ** 2 / 2 / 500_000
+
+
 def test_link_model_learns_from_every_pair_in_few_rows(spark):
     days = [(a, b, f"2026-03-{1 + i % 20:02d} 12:00:00") for i, (a, b) in enumerate(LINKS) if b is not None]
     links = spark.createDataFrame(days, "src string, dst string, at string").select("src", "dst", F.col("at").cast("timestamp").alias("added_at"))
