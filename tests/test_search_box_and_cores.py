@@ -8,10 +8,12 @@ import unicodedata
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from compare import data_root
+from ledgerline.operators import cores
 from ledgerline.operators.cores import core_numbers
 from ledgerline.operators.graph import adjacency
 from ledgerline.plans import friends, search_box
@@ -127,3 +129,16 @@ def test_core_numbers_of_chains_hubs_and_loners(spark):
         got = core_numbers(adjacency(df), friends_per_slice, max_broadcast_rows).collect()
         assert {r.person: r.core for r in got} == expected_cores(links)
     assert core_numbers(adjacency(df.limit(0))).count() == 0
+
+
+def test_only_estimates_that_fell_are_sent():
+    # A triangle of the places 0, 1 and 2 with a chain 2, 3, 4 at it.
+    links = np.array([(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1), (2, 3), (3, 2), (3, 4), (4, 3)])
+    lists = cores._friend_lists((links[:, 0], links[:, 1]))
+    estimates, inbox, sent = cores._first_estimates(np.array([2, 2, 3, 2, 1]), 3, 10), [], []
+    while not sent or sent[-1]:
+        [(_, (estimates, inbox))] = cores._round(0, [(0, part) for part in (lists, estimates, *(m for _, m in inbox))], 1)
+        sent.append(sum(int(np.abs(n).sum()) for _, (_, _, n) in inbox))
+    assert estimates[1].tolist() == [2, 2, 2, 1, 1]
+    # All ten links once, then those of the places 2 and 3; each takes one count away and adds one.
+    assert sent == [20, 10, 0]
