@@ -118,6 +118,7 @@ def per_pair(adj: DataFrame, *columns: Column, ordered: bool = True, with_degree
     With ``added``, a boolean column of ``adj``, only shared friends count of whom at least one of the two is a friend by such a row.
 
     Pairs are not shuffled one by one. Each person gets the packed friend list of each friend,
+    straight from the grouping that makes the list unless it must be split,
     and the task that unpacks a person's lists counts their pairs. The number of tasks grows with
     the pairs, so that a task needs no more memory for a larger graph. People with
     more than ``rows_per_block`` friends are split by candidate, as are their own lists.
@@ -132,23 +133,33 @@ def per_pair(adj: DataFrame, *columns: Column, ordered: bool = True, with_degree
         item = F.concat(item, F.lit(_DEGREE), F.col("degree").cast("string"))
     around = known.select(F.col("person").alias("via"), item.alias("item"), *via_cols,
                           (F.col(added) if added else F.lit(True)).alias("added"))
-    left, right, keys, own, hot = around, around, ["via"], ["person"], None
+    lists = [F.sort_array(F.collect_list("item")).alias("items"),
+             *([F.sort_array(F.collect_list(F.when(F.col("added"), F.col("item")))).alias("items_added")] if added else [])]
+    own, hot = ["person"], None
     if (most or 0) > rows_per_block:
         hot = hot_keys(sizes.select(F.col("person").alias("via"), F.col("degree").alias("_left"), F.col("degree").alias("_right")),
                        "via", rows_per_block)
-        left, right = in_blocks(left, right, hot, "via")
+        left, right = in_blocks(around, around, hot, "via")
         keys, own = ["via", *BLOCKS], ["person", "part"]
-    lists = right.repartition(list_tasks, *keys).groupBy(*keys).agg(
-        F.sort_array(F.collect_list("item")).alias("items"),
-        *([F.sort_array(F.collect_list(F.when(F.col("added"), F.col("item")))).alias("items_added")] if added else []))
-    rows = left.repartition(list_tasks, *keys).join(lists, keys).withColumn("person", _name(F.col("item")))
+        rows = left.repartition(list_tasks, *keys).join(right.repartition(list_tasks, *keys).groupBy(*keys).agg(*lists), keys)
+        rows = rows.withColumn("friends", F.lit(False))
+    else:
+        # One grouping gives the list, those who get it and, to leave out friends, the list's owner.
+        members = F.collect_list(F.struct("item", "added", *via_cols, F.lit(False).alias("friends")))
+        if new_only:
+            owner = F.struct(_packed(F.col("via")).alias("item"), F.lit(True).alias("added"),
+                             *(F.first(name).alias(name) for name in via_cols), F.lit(True).alias("friends"))
+            members = F.concat(members, F.array(owner))
+        rows = (around.repartition(list_tasks, "via").groupBy("via").agg(*lists, members.alias("members"))
+                .select("via", "items", *(["items_added"] if added else []), F.inline("members")))
+    rows = rows.withColumn("person", _name(F.col("item")))
     if added:
         rows = rows.withColumn("items", F.when(F.col("added"), F.col("items")).otherwise(F.col("items_added")))
     if not ordered:
         rows = rows.withColumn("items", F.filter("items", lambda other: _name(other) > F.col("person")))
     about = {"via": F.col("via"), **{name: F.col(name) for name in via_cols}, "person_degree": _degree(F.col("item"))}
-    rows = rows.select("person", "items", *(value.alias(name) for name, value in about.items()), F.lit(False).alias("friends"))
-    if new_only:
+    rows = rows.select("person", "items", *(value.alias(name) for name, value in about.items()), "friends")
+    if new_only and hot is not None:
         links = adj if ordered else adj.where("person < friend")
         rows = rows.unionByName(links.select("person", F.array(_packed(F.col("friend"))).alias("items"), F.lit(True).alias("friends")),
                                 allowMissingColumns=True)

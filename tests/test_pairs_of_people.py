@@ -49,6 +49,13 @@ def test_suggestions_leave_out_friends(spark):
         assert [r.candidate for r in sorted(got, key=lambda r: r.rank) if r.person == person] == [c for *_, c in sorted(others)[:3]]
 
 
+def test_friend_lists_are_handed_out_without_a_join(spark, capsys):
+    adj = adjacency(spark.createDataFrame(LINKS, "src string, dst string"))
+    per_pair(adj, F.count(F.lit(1)).alias("n_common"), new_only=True).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Join" not in plan and "Union" not in plan
+
+
 def test_more_pairs_mean_more_tasks(spark):
     adj = adjacency(spark.createDataFrame(LINKS, "src string, dst string"))
     few, many = (mutual_friend_counts(adj, pairs_per_task=n).rdd.getNumPartitions() for n in (10_000, 20))
