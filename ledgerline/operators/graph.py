@@ -38,13 +38,17 @@ def usable_links(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         F.col(src).alias("src"), F.col(dst).alias("dst"))
 
 
-def symmetrize(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Every usable row in both directions, repeats kept (UNION ALL in one scan)."""
+def symmetrize(links: DataFrame, src: str = "src", dst: str = "dst", self_links_once: bool = False) -> DataFrame:
+    """Every usable row in both directions, repeats kept (UNION ALL in one scan).
+
+    With ``self_links_once`` a row that links someone to themselves isn't turned round.
+    """
     used = usable_links(links, src, dst)
-    both = F.array(
-        F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
-        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
-    )
+    there = F.struct(F.col("src").alias("src"), F.col("dst").alias("dst"))
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = F.array(there, back)
+    if self_links_once:
+        both = F.when(F.col("src") == F.col("dst"), F.array(there)).otherwise(both)
     return used.select(F.inline(both))
 
 
@@ -52,10 +56,11 @@ def adjacency(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame
     """Distinct directed pairs ``(person, friend)`` of the undirected graph.
 
     Repeated and reversed rows collapse; copies are removed inside each task
-    before the shuffle.
+    before the shuffle. Each pair of people is shuffled once and turned round afterwards.
     """
-    return symmetrize(links, src, dst).select(
-        F.col("src").alias("person"), F.col("dst").alias("friend")).distinct()
+    used = usable_links(links, src, dst)
+    pairs = used.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    return symmetrize(pairs, self_links_once=True).select(F.col("src").alias("person"), F.col("dst").alias("friend"))
 
 
 def degrees(adj: DataFrame) -> DataFrame:

@@ -130,10 +130,11 @@ def suggestion_backtest(links: DataFrame, cut: str, k: int = 10) -> DataFrame:
     """
     used = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & F.col("added_at").isNotNull())
     at = F.to_utc_timestamp(F.lit(cut).cast("timestamp_ntz"), "UTC")
-    later = (adjacency(used.where(F.col("added_at") >= at))
-             .select("person", F.col("friend").alias("candidate"), F.lit(1).alias("_hit")))
+    pair = ["person_a", "person_b"]
+    later = graph.unordered_pairs(used.where(F.col("added_at") >= at)).select(*pair).distinct().withColumn("_hit", F.lit(1))
     ranked = suggestions(adjacency(used.where(F.col("added_at") < at)), k)
-    per_rank = ranked.join(later, ["person", "candidate"], "left").groupBy("rank").agg(
+    suggested = graph.unordered_pairs(ranked, "person", "candidate").select(*pair, "rank")
+    per_rank = suggested.join(later, pair, "left").groupBy("rank").agg(
         F.count(F.lit(1)).alias("suggestions"), F.count("_hit").alias("hits"))
     return per_rank.withColumn("hit_rate", F.col("hits") / F.col("suggestions"))
 

@@ -49,6 +49,22 @@ def test_suggestions_leave_out_friends(spark):
         assert [r.candidate for r in sorted(got, key=lambda r: r.rank) if r.person == person] == [c for *_, c in sorted(others)[:3]]
 
 
+def test_friends_are_turned_round_after_the_shuffle(spark):
+    links = spark.createDataFrame([*LINKS, *LINKS[:30], *((b, a) for a, b in LINKS), (None, None)], "src string, dst string")
+    adj = adjacency(links)
+    assert sorted(map(tuple, adj.collect())) == sorted((a, b) for a, found in friend_sets().items() for b in found)
+    plan = adjacency(spark.range(9).selectExpr("string(id) AS src", "string(id % 3) AS dst"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange") and "Generate" not in plan[plan.index("Exchange"):]
+
+
+def test_suggestions_that_came_true_in_either_direction(spark):
+    # Made up: b and c share a; so do b and d, and c and d. Later b meets d three times and c meets no one new.
+    rows = [("a", "b", 1), ("c", "a", 1), ("a", "d", 1), ("d", "b", 9), ("b", "d", 9), ("d", "b", 9), ("c", "c", 9), ("c", None, 9), ("b", "c", None)]
+    links = spark.createDataFrame(rows, "src string, dst string, day int").selectExpr("src", "dst", "timestamp(make_date(2026, 3, day)) AS added_at")
+    found = friends.suggestion_backtest(links, "2026-03-05 00:00:00").orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 3, 1, 1 / 3), (2, 3, 1, 1 / 3)]
+
+
 def test_friend_lists_are_handed_out_without_a_join(spark, capsys):
     adj = adjacency(spark.createDataFrame(LINKS, "src string, dst string"))
     per_pair(adj, F.count(F.lit(1)).alias("n_common"), new_only=True).explain()
