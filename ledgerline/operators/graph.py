friend_recommendation_hub_capped: plan one pass over the links

Symptom: For 27 MB of links the query wrote 291 MB of shuffles and read 423 MB.
Evidence: It read 1.7 M links three times. One pass looked for friend lists too long for a join block, although the cap of 1,000 friends keeps every list far below the 5,000 of a block; the join with everyone under the cap also sorted nearly all people.
Fix: The pair expansion is told the cap and leaves out that pass when the cap fits a block. People above the cap are removed, rather than everyone else looked up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 791 s, shuffle 3.02 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 503 -> 411 MB; at 6 GB of input CPU 6243 -> 3795 s, shuffle 19.83 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 0.81 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 839 -> 1007 MB; with hot keys, at 1 GB of input CPU 1151 -> 890 s, shuffle 3.02 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 28 -> 34 s, peak JVM execution memory of a task 503 -> 411 MB.

@@ -76,7 +76,7 @@ def neighbor_sets(adj: DataFrame) -> DataFrame:
 
 
 def common_friend_pairs(adj: DataFrame, rows_per_block: int = DEFAULT_PAIR_ROWS_PER_BLOCK,
-                        ordered: bool = True) -> DataFrame:
+                        ordered: bool = True, most_friends: int | None = None) -> DataFrame:
     """``(via, person, candidate)`` for pairs of different friends of ``via``.
 
     With ``ordered`` every ordered pair is a row, so a person ``via`` with
@@ -84,10 +84,13 @@ def common_friend_pairs(adj: DataFrame, rows_per_block: int = DEFAULT_PAIR_ROWS_
     ``person < candidate`` are built (half the rows), for callers that mirror afterwards.
 
     Friend lists longer than ``rows_per_block`` are cut into blocks of that size and
-    every pair of blocks is a join group of its own.
+    every pair of blocks is a join group of its own. If nobody has more than
+    ``most_friends`` friends and that many fit a block, the lists aren't counted first.
     """
     by_via = adj.select(F.col("person").alias("via"), F.col("friend"))
     sizes = by_via.groupBy("via").agg(F.count(F.lit(1)).alias("_left")).withColumn("_right", F.col("_left"))
+    if most_friends is not None and most_friends <= rows_per_block:
+        sizes = sizes.limit(0)
     pairs = join_in_blocks(by_via.select("via", F.col("friend").alias("person")),
                            by_via.select("via", F.col("friend").alias("candidate")), sizes, "via", rows_per_block)
     return pairs.where(F.col("person") != F.col("candidate") if ordered else F.col("person") < F.col("candidate"))

@@ -43,9 +43,9 @@ def recommend(links: DataFrame, cap: int | None = None) -> DataFrame:
     """
     adj = adjacency(links)
     if cap is not None:
-        small = degrees(adj).where(F.col("degree") <= cap).select("person")
-        adj = adj.join(small, "person", "left_semi")
-    return graph.friend_pairs(adj)
+        hubs = degrees(adj).where(F.col("degree") > cap).select("person")
+        adj = adj.join(hubs, "person", "left_anti")
+    return graph.friend_pairs(adj, most_friends=cap)
 
 
 def friend_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,3 +102,17 @@ def test_stored_counts_hold_each_pair_once(spark, scratch):
     sets = friend_sets()
     assert {(r.person, r.candidate): r.n_common for r in incremental.friend_count_table(spark, scratch).collect()} == {
         (a, b): len(sets[a] & sets[b]) for a, b in permutations(sets, 2) if sets[a] & sets[b]}
+
+
+def test_capped_recommendation_reads_no_links_before_it_runs(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(link):
+        read.add(1)
+        return link
+
+    links = spark.sparkContext.parallelize([*LINKS, *LINKS[:9], (None, "p1")], 2).map(counted)
+    capped = friends.recommend(spark.createDataFrame(links, "src string, dst string"), cap=6)
+    assert read.value == 0
+    few = [found for found in friend_sets().values() if len(found) <= 6]
+    assert sorted(map(tuple, capped.collect())) == sorted(pair for found in few for pair in permutations(found, 2))
