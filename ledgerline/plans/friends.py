@@ -6,6 +6,7 @@ A row links both people both ways; ids are compared exactly as stored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,11 @@ def recommend(links: DataFrame, cap: int | None = None) -> DataFrame:
     number of common friends. With ``cap``, people with more than ``cap``
     friends introduce no one.
     """
-    adj = adjacency(links)
+    return _introductions(adjacency(links), cap)
+
+
+def _introductions(adj: DataFrame, cap: int | None) -> DataFrame:
+    """``recommend`` from the distinct friends of everyone."""
     if cap is not None:
         hubs = degrees(adj).where(F.col("degree") > cap).select("person")
         adj = adj.join(hubs, "person", "left_anti")
@@ -74,9 +79,14 @@ def recommend_friends_job(links: DataFrame, output: str, replace: bool = False,
     if not replace:
         attempts.require_absent(spark, output)
     target = attempts.fresh_attempt(output)
-    # The fastest level of gzip takes no longer than writing plain text.
-    write_lines(recommend(links, cap), ["person", "candidate"], target,
-                **{"compression": compression, "zlib.compress.level": "BEST_SPEED"})
+    # Friends are counted before they are paired: both take them from disk instead of reading the links twice.
+    adj = adjacency(links).repartition("person").persist(StorageLevel.DISK_ONLY)
+    try:
+        # The fastest level of gzip takes no longer than writing plain text.
+        write_lines(_introductions(adj, cap), ["person", "candidate"], target,
+                    **{"compression": compression, "zlib.compress.level": "BEST_SPEED"})
+    finally:
+        adj.unpersist()
     return target
 
 

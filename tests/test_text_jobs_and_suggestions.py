@@ -44,6 +44,20 @@ def test_friends_from_text_to_text(spark, scratch):
     assert friends.recommendations_folder(spark, f"{scratch}/out") == newest
 
 
+def test_recommending_reads_the_links_once(spark, scratch):
+    read, kept = spark.sparkContext.accumulator(0), len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def counted(link):
+        read.add(1)
+        return link
+
+    links = spark.sparkContext.parallelize([("a", "b"), ("b", "c"), ("b", "a"), ("c", "c"), ("d", None)], 2).map(counted)
+    folder = friends.recommend_friends_job(spark.createDataFrame(links, "src string, dst string"), f"{scratch}/out")
+    assert lines(spark, folder) == ["a\tc", "b\tc", "c\ta", "c\tb"]
+    assert read.value == 5
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == kept
+
+
 def test_recommendations_take_far_less_space_than_their_text(spark, scratch):
     source = write(scratch, "in", "".join(f"hub\t{1_000_000 + 37 * i}\n" for i in range(300)))
     folder = friends.recommend_friends_text_job(spark, source, f"{scratch}/out")
